@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import day_gap, percent_change, signed_usd_amount, utc_day
+from ledgerlens.operators.staging import STAGED_INVOICES_SQL
 from ledgerlens.schemas import FACT_COLUMNS, USD
 
 
@@ -192,3 +193,67 @@ select organization_id, balance_date, daily_balance_change_usd, daily_invoices_c
          as balance_change_percentage
 from prev
 """
+
+
+# The staged invoices and the daily balance fact as SQL over a view ``invoices``.
+
+DAILY_BALANCES_SQL = daily_balances_sql(STAGED_INVOICES_SQL)
+
+# Every staged invoice with its signed USD amount and balance day.
+INVOICE_LEDGER_USD_SQL = f"""
+select invoice_id, organization_id, cast(created_at_utc as date) as balance_date, invoice_status,
+       {SIGNED_USD_SQL} as signed_usd
+from ({STAGED_INVOICES_SQL}) s
+"""
+
+# Each organization's last fact row (a null date only when it is the only row).
+LATEST_BALANCE_SQL = f"""
+select * exclude (rn) from (
+  select *, row_number() over (partition by organization_id order by balance_date desc nulls last) as rn
+  from ({DAILY_BALANCES_SQL}) f
+) where rn = 1
+"""
+
+# Balances of every organization at the end of 2024-06-30.
+BALANCE_AS_OF_SQL = f"""
+select organization_id, balance_usd, balance_date as last_activity_date,
+       cast(date '2024-06-30' - balance_date as bigint) as days_since_activity
+from (
+  select *, row_number() over (partition by organization_id order by balance_date desc) as rn
+  from ({DAILY_BALANCES_SQL}) f
+  where organization_id is not null and balance_date <= date '2024-06-30'
+) where rn = 1
+"""
+
+# Dense daily balances up to 2024-12-31.
+CALENDAR_DAILY_BALANCES_SQL = f"""
+with f as (select * from ({DAILY_BALANCES_SQL}) x where organization_id is not null and balance_date is not null),
+firsts as (select organization_id, min(balance_date) as first_day from f group by 1),
+days as (
+  select organization_id, cast(d as date) as day
+  from firsts, generate_series(first_day, date '2024-12-31', interval 1 day) as g(d)
+  where first_day <= date '2024-12-31'
+),
+joined as (
+  select days.organization_id, days.day, f.balance_date, f.balance_usd as row_balance,
+         f.daily_balance_change_usd
+  from days left join f on f.organization_id = days.organization_id and f.balance_date = days.day
+),
+filled as (
+  select *, last_value(case when balance_date is not null then {{'b': row_balance}} end ignore nulls)
+              over (partition by organization_id order by day rows between unbounded preceding and current row) as carried
+  from joined
+),
+valued as (
+  select organization_id, day, carried.b as balance_usd,
+         case when balance_date is null then cast(0 as decimal(36,14)) else daily_balance_change_usd end as change_usd
+  from filled
+),
+prev as (
+  select *, lag(balance_usd) over (partition by organization_id order by day) as previous_day_balance_usd from valued
+)
+select organization_id, day, balance_usd, change_usd, previous_day_balance_usd,
+       round(cast(balance_usd - previous_day_balance_usd as double) / nullif(abs(cast(previous_day_balance_usd as double)), 0) * 100, 6)
+         as day_change_percentage
+from prev
+"""

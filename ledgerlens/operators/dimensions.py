@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import day_gap, portfolio_bucket
+from ledgerlens.operators.staging import STAGED_ORGANIZATIONS_SQL
 from ledgerlens.schemas import DIMENSION_COLUMNS
 
 
@@ -55,3 +56,17 @@ select organization_id, legal_entity_country_code, count_total_contracts_active,
             else 'large_portfolio' end as contract_portfolio_size
 from ({staged_orgs_sql}) s
 """
+
+
+
+# The organization dimension as of 2025-01-01, as SQL over a view ``organizations``.
+ORGANIZATION_DIMENSION_SQL = organization_dimension_sql(STAGED_ORGANIZATIONS_SQL, "2025-01-01")
+
+# The dimension reduced to one row per organization (latest creation, then most contracts).
+ONE_ROW_PER_ORGANIZATION_SQL = f"""
+select * exclude (rn) from (
+  select *, row_number() over (partition by organization_id
+            order by created_at_utc desc nulls last, count_total_contracts_active desc nulls last) as rn
+  from ({ORGANIZATION_DIMENSION_SQL}) d where organization_id is not null
+) where rn = 1
+"""

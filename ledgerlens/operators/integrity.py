@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import utc_day
-from ledgerlens.operators.staging import stage_invoices
+from ledgerlens.operators.staging import STAGED_INVOICES_SQL, STAGED_ORGANIZATIONS_SQL, stage_invoices
 from ledgerlens.schemas import STAGED_INVOICE_COLUMNS, STAGED_ORGANIZATION_COLUMNS
 
 
@@ -115,3 +115,83 @@ def payment_date_reconciliation(stg_orgs: DataFrame, staged: DataFrame) -> DataF
         .otherwise("mismatch")
     )
     return out.select("organization_id", "recorded_first", "recorded_last", "paid_first", "paid_last", status.alias("status"))
+
+
+# -- reference SQL (DuckDB dialect, over views named after the landing tables) ----------------
+
+# Invoice ids held by more than one row after sign removal.
+DUPLICATE_INVOICE_REPORT_SQL = f"""
+with r as (
+  select abs(invoice_id) as invoice_id, count(*) as rows, cast(count(distinct sign(invoice_id)) as integer) as signs
+  from invoices where invoice_id is not null group by 1 having count(*) > 1
+),
+v as (select invoice_id, count(*) as versions from (select distinct * from ({STAGED_INVOICES_SQL}) s) x group by 1)
+select r.invoice_id, r.rows, v.versions, r.signs from r join v on r.invoice_id = v.invoice_id
+"""
+
+# Invoices whose organization matches no organization, signs removed.
+ORPHAN_INVOICES_SQL = """
+select abs(invoice_id) as invoice_id, abs(organization_id) as organization_id
+from invoices
+where organization_id is not null
+  and abs(organization_id) not in (select abs(organization_id) from organizations where organization_id is not null)
+"""
+
+# Ids whose positive and negative forms both occur.
+ID_SIGN_COLLISIONS_SQL = """
+with c as (
+  select 'invoices.invoice_id' as source, invoice_id as v from invoices
+  union all select 'invoices.organization_id', organization_id from invoices
+  union all select 'organizations.organization_id', organization_id from organizations
+)
+select source, abs(v) as id, count(*) filter (where v > 0) as positive_rows, count(*) filter (where v < 0) as negative_rows
+from c where v is not null and v <> 0
+group by 1, 2
+having count(*) filter (where v > 0) > 0 and count(*) filter (where v < 0) > 0
+"""
+
+# Organization ids on several staged rows and the columns on which they disagree.
+ORGANIZATION_CONFLICTS_SQL = f"""
+with o as (select * from ({STAGED_ORGANIZATIONS_SQL}) x),
+nd as (
+  select organization_id, count(*) as rows,
+         count(distinct count_total_contracts_active) + max(case when count_total_contracts_active is null then 1 else 0 end) as n1,
+         count(distinct created_at_utc) + max(case when created_at_utc is null then 1 else 0 end) as n2,
+         count(distinct first_payment_date) + max(case when first_payment_date is null then 1 else 0 end) as n3,
+         count(distinct last_payment_date) + max(case when last_payment_date is null then 1 else 0 end) as n4,
+         count(distinct legal_entity_country_code) + max(case when legal_entity_country_code is null then 1 else 0 end) as n5
+  from o group by 1 having count(*) > 1
+),
+v as (select organization_id, count(*) as versions from (select distinct * from o) y group by 1)
+select nd.organization_id, nd.rows, v.versions,
+       list_sort(list_filter([
+         case when n1 > 1 then 'count_total_contracts_active' end,
+         case when n2 > 1 then 'created_at_utc' end,
+         case when n3 > 1 then 'first_payment_date' end,
+         case when n4 > 1 then 'last_payment_date' end,
+         case when n5 > 1 then 'legal_entity_country_code' end], lambda x: x is not null)) as conflicting_columns
+from nd join v on nd.organization_id = v.organization_id
+"""
+
+# Recorded payment dates against the UTC days of paid invoices.
+PAYMENT_DATE_RECONCILIATION_SQL = f"""
+with r as (
+  select organization_id, min(first_payment_date) as recorded_first, max(last_payment_date) as recorded_last
+  from ({STAGED_ORGANIZATIONS_SQL}) o group by 1
+),
+p as (
+  select organization_id, min(cast(created_at_utc as date)) as paid_first, max(cast(created_at_utc as date)) as paid_last
+  from ({STAGED_INVOICES_SQL}) s where invoice_status = 'paid' and organization_id is not null group by 1
+),
+j as (
+  select coalesce(r.organization_id, p.organization_id) as organization_id, recorded_first, recorded_last, paid_first, paid_last
+  from r full outer join p on r.organization_id = p.organization_id
+)
+select *,
+  case when recorded_first is null and recorded_last is null and paid_first is null and paid_last is null then 'both_null'
+       when recorded_first is null and recorded_last is null then 'no_record'
+       when paid_first is null and paid_last is null then 'no_payments'
+       when recorded_first = paid_first and recorded_last = paid_last then 'match'
+       else 'mismatch' end as status
+from j where organization_id is not null
+"""

@@ -289,3 +289,97 @@ def quarantine_invoices(staged: DataFrame) -> DataFrame:
         )
     )
     return marked.select(*staged.columns, reasons.alias("reasons"))
+
+
+# -- reference SQL (DuckDB dialect) ------------------------------------------------------
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _failures_sql(rule: Rule, model_sql: str) -> str:
+    m = f"({model_sql}) x"
+    c = rule.column
+    if rule.check_name == NOT_NULL:
+        return f"select count(*) filter (where {c} is null) from {m}"
+    if rule.check_name == EXPRESSION_IS_TRUE:
+        return f"select count(*) filter (where not ({c} {rule.expression})) from {m}"
+    if rule.check_name == ACCEPTED_VALUES:
+        return f"select count(distinct {c}) filter (where {c} is not null and {c} not in ({_sql_list(rule.accepted_values)})) from {m}"
+    cols = ", ".join(rule.columns)
+    where = f"where {c} is not null" if rule.check_name == UNIQUE else ""
+    return f"select count(*) from (select {cols} from {m} {where} group by {cols} having count(*) > 1) y"
+
+
+def quality_report_sql(rules: list[Rule], model_sql: dict[str, str]) -> str:
+    """The report of ``rules`` as one SQL statement over model queries."""
+    rows = []
+    for r in rules:
+        rows.append(
+            f"select cast({r.rule_id} as bigint) as rule_id, '{r.model_name}' as model_name, '{r.check_name}' as check_name, "
+            f"'{r.columns_text}' as columns, cast(({_failures_sql(r, model_sql[r.model_name])}) as bigint) as failures"
+        )
+    union = "\nunion all\n".join(rows)
+    return f"select *, failures = 0 as passed from ({union}) q"
+
+
+def _text_sql(c: str) -> str:
+    return f"cast({c} as varchar)"
+
+
+def violations_sql(rules: list[Rule], model_sql: dict[str, str]) -> str:
+    """One row per violation of ``rules`` as one SQL statement over model queries."""
+    parts = []
+    for r in rules:
+        m = f"({model_sql[r.model_name]}) x"
+        c = r.column
+        rid = f"cast({r.rule_id} as bigint) as rule_id"
+        if r.check_name == NOT_NULL:
+            parts.append(f"select {rid}, cast(null as varchar) as offending, cast(1 as bigint) as occurrences from {m} where {c} is null")
+        elif r.check_name == EXPRESSION_IS_TRUE:
+            parts.append(f"select {rid}, {_text_sql(c)} as offending, cast(1 as bigint) as occurrences from {m} where not ({c} {r.expression})")
+        elif r.check_name == ACCEPTED_VALUES:
+            parts.append(
+                f"select {rid}, {_text_sql(c)} as offending, count(*) as occurrences from {m} "
+                f"where {c} is not null and {c} not in ({_sql_list(r.accepted_values)}) group by {c}"
+            )
+        else:
+            cols = ", ".join(r.columns)
+            where = f"where {c} is not null" if r.check_name == UNIQUE else ""
+            text = " || '|' || ".join(f"coalesce({_text_sql(k)}, '')" for k in r.columns)
+            parts.append(f"select {rid}, {text} as offending, count(*) as occurrences from {m} {where} group by {cols} having count(*) > 1")
+    return "\nunion all\n".join(parts)
+
+
+def _model_sql() -> dict[str, str]:
+    from ledgerlens.operators.balances import DAILY_BALANCES_SQL
+    from ledgerlens.operators.dimensions import ORGANIZATION_DIMENSION_SQL
+    from ledgerlens.operators.staging import STAGED_INVOICES_SQL, STAGED_ORGANIZATIONS_SQL
+
+    return {
+        "stg__invoices": STAGED_INVOICES_SQL,
+        "stg__organizations": STAGED_ORGANIZATIONS_SQL,
+        "dim__organizations": ORGANIZATION_DIMENSION_SQL,
+        "fct__organizations_balance": DAILY_BALANCES_SQL,
+    }
+
+
+# The 34 declared data tests over the four models.
+QUALITY_REPORT_SQL = quality_report_sql(default_rules(), _model_sql())
+
+# Every violation of the 34 declared data tests.
+DATA_TEST_VIOLATIONS_SQL = violations_sql(default_rules(), _model_sql())
+
+# Staged invoices with the sorted reasons they are invalid.
+QUARANTINE_INVALID_INVOICES_SQL = f"""
+with s as (select * from ({_model_sql()["stg__invoices"]}) x),
+d as (select invoice_id from s where invoice_id is not null group by 1 having count(*) > 1)
+select s.invoice_id, s.created_at_utc,
+       list_sort(list_filter([
+         {", ".join(f"case when s.{c} is null then 'null_{c}' end" for c in INVOICE_REQUIRED)},
+         case when s.invoice_status is not null and s.invoice_status not in ({_sql_list(ACCEPTED_STATUSES)}) then 'bad_status' end,
+         case when s.invoice_amount < 0 then 'negative_amount' end,
+         case when s.invoice_fx_rate <= 0 then 'bad_fx_rate' end,
+         case when d.invoice_id is not null then 'duplicate_id' end], lambda x: x is not null)) as reasons
+from s left join d on s.invoice_id = d.invoice_id
+"""

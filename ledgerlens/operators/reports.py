@@ -19,8 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions import day_gap, month_start, percent_change, signed_usd_amount, utc_day
-from ledgerlens.operators.balances import latest_balance_per_organization
-from ledgerlens.operators.dimensions import one_row_per_organization
+from ledgerlens.operators.balances import (
+    DAILY_BALANCES_SQL,
+    LATEST_BALANCE_SQL,
+    SIGNED_USD_SQL,
+    latest_balance_per_organization,
+)
+from ledgerlens.operators.dimensions import (
+    ONE_ROW_PER_ORGANIZATION_SQL,
+    ORGANIZATION_DIMENSION_SQL,
+    one_row_per_organization,
+)
+from ledgerlens.operators.staging import STAGED_INVOICES_SQL, STAGED_ORGANIZATIONS_SQL
 from ledgerlens.schemas import USD, WIDE_USD
 
 MONEY_SUM = T.DecimalType(38, 4)
@@ -561,3 +571,322 @@ def monitor_threshold_sweep(fact: DataFrame, thresholds, start_date="2024-01-01"
         F.coalesce("breaches", F.lit(0)).cast("long").alias("breaches"),
         F.coalesce("organizations", F.lit(0)).cast("long").alias("organizations"),
     )
+
+
+# -- reference SQL (DuckDB dialect, over views named after the landing tables) ----------------
+
+_STG = STAGED_INVOICES_SQL
+_FACT = DAILY_BALANCES_SQL
+_DIM1 = ONE_ROW_PER_ORGANIZATION_SQL
+_LATEST = LATEST_BALANCE_SQL
+_SIGNED = SIGNED_USD_SQL
+
+# Fact rows with their organization's country and portfolio bucket.
+BALANCES_WITH_ORGANIZATION_SQL = f"""
+select f.organization_id, f.balance_date, f.balance_usd, f.balance_change_percentage,
+       d.legal_entity_country_code, d.contract_portfolio_size
+from ({_FACT}) f left join ({_DIM1}) d on f.organization_id = d.organization_id
+"""
+
+# Daily net change and invoices per portfolio bucket.
+BALANCE_BY_PORTFOLIO_SIZE_SQL = f"""
+select f.balance_date, d.contract_portfolio_size, count(distinct f.organization_id) as organizations,
+       cast(sum(f.daily_balance_change_usd) as decimal(38,14)) as net_change_usd,
+       cast(sum(f.daily_invoices_count) as bigint) as invoices
+from ({_FACT}) f left join ({_DIM1}) d on f.organization_id = d.organization_id
+group by 1, 2
+"""
+
+# Month-end balance and monthly net change per country.
+BALANCE_BY_COUNTRY_SQL = f"""
+with r as (
+  select f.*, d.legal_entity_country_code, cast(date_trunc('month', f.balance_date) as date) as month
+  from ({_FACT}) f left join ({_DIM1}) d on f.organization_id = d.organization_id
+),
+per_org as (
+  select legal_entity_country_code, organization_id, month,
+         arg_max_null(balance_usd, balance_date) as end_balance, sum(daily_balance_change_usd) as net
+  from r group by 1, 2, 3
+)
+select legal_entity_country_code, month, count(distinct organization_id) as organizations,
+       cast(sum(end_balance) as decimal(38,14)) as end_balance_usd, cast(sum(net) as decimal(38,14)) as net_change_usd
+from per_org group by 1, 2
+"""
+
+# USD paid, refunded, invoice count and month-end balance per organization and month.
+MONTHLY_ORGANIZATION_SUMMARY_SQL = f"""
+with s as (select *, {_SIGNED} as signed, cast(date_trunc('month', created_at_utc) as date) as month from ({_STG}) x),
+inv as (
+  select organization_id, month,
+         cast(coalesce(sum(case when invoice_status = 'paid' then signed end), 0) as decimal(38,14)) as paid_usd,
+         cast(coalesce(sum(case when invoice_status = 'refunded' then abs(signed) end), 0) as decimal(38,14)) as refunded_usd,
+         count(invoice_id) as invoices
+  from s group by 1, 2
+),
+bal as (
+  select organization_id, cast(date_trunc('month', balance_date) as date) as month,
+         arg_max_null(balance_usd, balance_date) as end_balance_usd
+  from ({_FACT}) f group by 1, 2
+)
+select inv.organization_id, inv.month, inv.paid_usd, inv.refunded_usd, inv.invoices, bal.end_balance_usd
+from inv left join bal
+  on inv.organization_id is not distinct from bal.organization_id and inv.month is not distinct from bal.month
+"""
+
+# Money received and refunded per day and payment currency.
+CURRENCY_EXPOSURE_DAILY_SQL = f"""
+select cast(created_at_utc as date) as day, payment_currency,
+       cast(coalesce(sum(case when invoice_status = 'paid' then payment_amount end), 0) as decimal(38,4)) as paid_native,
+       cast(coalesce(sum(case when invoice_status = 'refunded' then payment_amount end), 0) as decimal(38,4)) as refunded_native,
+       cast(sum(case when invoice_status = 'paid' then payment_amount * payment_fx_rate end) as decimal(38,14)) as paid_usd,
+       cast(sum(case when invoice_status = 'refunded' then payment_amount * invoice_fx_rate end) as decimal(38,14)) as refunded_usd
+from ({_STG}) s
+where invoice_status in ('paid', 'refunded') and payment_amount is not null
+group by 1, 2
+"""
+
+# FX gain or loss on paid invoices per organization and month.
+FX_GAIN_LOSS_BY_ORGANIZATION_SQL = f"""
+select organization_id, cast(date_trunc('month', created_at_utc) as date) as month, count(*) as invoices,
+       cast(sum(cast(payment_amount * payment_fx_rate as decimal(36,14)) - cast(payment_amount * invoice_fx_rate as decimal(36,14)))
+            as decimal(38,14)) as fx_gain_usd,
+       max(case when invoice_fx_rate <> 0
+                then abs(cast(payment_fx_rate as double) / cast(invoice_fx_rate as double) - 1) end) as max_rate_gap
+from ({_STG}) s
+where invoice_status = 'paid' and payment_amount is not null and invoice_fx_rate is not null and payment_fx_rate is not null
+group by 1, 2
+"""
+
+# Refunded share of what each organization paid.
+REFUND_RATIO_BY_ORGANIZATION_SQL = f"""
+with a as (
+  select organization_id,
+         count(*) filter (where invoice_status = 'paid') as paid_count,
+         count(*) filter (where invoice_status = 'refunded') as refunded_count,
+         cast(coalesce(sum(case when invoice_status = 'paid' then {_SIGNED} end), 0) as decimal(38,14)) as paid_usd,
+         cast(coalesce(sum(case when invoice_status = 'refunded' then abs({_SIGNED}) end), 0) as decimal(38,14)) as refunded_usd
+  from ({_STG}) s
+  where organization_id is not null and invoice_status in ('paid', 'refunded')
+  group by 1
+)
+select *, case when paid_usd <> 0 then round(cast(refunded_usd as double) / cast(paid_usd as double), 6) end as refund_ratio
+from a
+"""
+
+# Invoice rows per day and staged status, with shares of the day.
+STATUS_MIX_DAILY_SQL = f"""
+with c as (select cast(created_at_utc as date) as day, invoice_status, count(*) as rows from ({_STG}) s group by 1, 2)
+select day, invoice_status, rows, round(rows / sum(rows) over (partition by day), 6) as share from c
+"""
+
+# Paid invoices and USD collected per month and payment method.
+PAYMENT_METHOD_MIX_MONTHLY_SQL = f"""
+select cast(date_trunc('month', created_at_utc) as date) as month, payment_method, count(*) as invoices,
+       cast(sum(payment_amount * payment_fx_rate) as decimal(38,14)) as usd
+from ({_STG}) s where invoice_status = 'paid' group by 1, 2
+"""
+
+# Daily control totals: staged rows beside the fact.
+DAILY_CONTROL_TOTALS_SQL = f"""
+with a as (
+  select cast(created_at_utc as date) as balance_date, count(invoice_id) as staged_invoices,
+         cast(sum({_SIGNED}) as decimal(36,14)) as staged_net_usd
+  from ({_STG}) s group by 1
+),
+b as (
+  select balance_date, cast(sum(daily_invoices_count) as bigint) as fact_invoices,
+         cast(sum(daily_balance_change_usd) as decimal(36,14)) as fact_net_usd
+  from ({_FACT}) f group by 1
+)
+select coalesce(a.balance_date, b.balance_date) as balance_date, coalesce(a.staged_invoices, 0) as staged_invoices,
+       a.staged_net_usd, coalesce(b.fact_invoices, 0) as fact_invoices, b.fact_net_usd
+from a full outer join b on a.balance_date is not distinct from b.balance_date
+"""
+
+# Final fact balance against the direct sum of signed amounts per organization.
+BALANCE_RECONCILIATION_SQL = f"""
+with l as (select organization_id, balance_usd from ({_LATEST}) x),
+d as (select organization_id, cast(sum({_SIGNED}) as decimal(36,14)) as direct_sum from ({_STG}) s group by 1)
+select l.organization_id, l.balance_usd as fact_balance, d.direct_sum,
+       (l.balance_usd is not distinct from d.direct_sum) as matches
+from l left join d on l.organization_id is not distinct from d.organization_id
+"""
+
+# Runs of consecutive fact rows below zero.
+NEGATIVE_BALANCE_STREAKS_SQL = f"""
+with f as (
+  select organization_id, balance_date, balance_usd, coalesce(balance_usd < 0, false) as neg
+  from ({_FACT}) x where organization_id is not null and balance_date is not null
+),
+r as (
+  select *, sum(case when neg then 0 else 1 end) over (partition by organization_id order by balance_date
+                                                         rows between unbounded preceding and current row) as run
+  from f
+)
+select organization_id, min(balance_date) as start_date, max(balance_date) as end_date, count(*) as rows,
+       min(balance_usd) as min_balance_usd
+from r where neg group by organization_id, run
+"""
+
+# Net change over the trailing 30 days at each fact row.
+ROLLING_30_DAY_NET_FLOW_SQL = f"""
+select organization_id, balance_date,
+       cast(sum(daily_balance_change_usd) over w as decimal(38,14)) as net_30d_usd,
+       count(*) over w as active_days_30d
+from ({_FACT}) f
+where organization_id is not null and balance_date is not null
+window w as (partition by organization_id order by balance_date range between interval 29 days preceding and current row)
+"""
+
+# Daily changes against the previous 30 changes of the same organization.
+BALANCE_CHANGE_ZSCORE_SQL = f"""
+with f as (
+  select organization_id, balance_date, cast(daily_balance_change_usd as double) as x
+  from ({_FACT}) y
+  where organization_id is not null and balance_date is not null and daily_balance_change_usd is not null
+),
+s as (
+  select *, avg(x) over w as mean, stddev_pop(x) over w as sd, count(x) over w as n from f
+  window w as (partition by organization_id order by balance_date rows between 30 preceding and 1 preceding)
+)
+select organization_id, balance_date, (x - mean) / sd as zscore, abs((x - mean) / sd) > 3 as flagged
+from s where n >= 5 and sd > 0
+"""
+
+# The ten organizations with the largest latest balance.
+TOP_ORGANIZATIONS_BY_BALANCE_SQL = f"""
+select cast(row_number() over (order by balance_usd desc, organization_id) as integer) as rank,
+       organization_id, balance_usd, balance_date
+from ({_LATEST}) l
+where organization_id is not null and balance_usd is not null
+order by balance_usd desc, organization_id limit 10
+"""
+
+# Organizations without a payment for more than 90 days.
+DORMANT_ORGANIZATIONS_SQL = f"""
+with d as (select * from ({ORGANIZATION_DIMENSION_SQL}) x),
+per as (select organization_id, max(days_since_last_payment) as most, min(days_since_last_payment) as least_days
+        from d group by 1),
+pick as (
+  select d.organization_id, min(d.contract_portfolio_size) as size
+  from d join per on d.organization_id = per.organization_id and d.days_since_last_payment = per.least_days
+  group by 1
+)
+select per.organization_id, per.least_days as days_since_last_payment, pick.size as contract_portfolio_size,
+       l.balance_usd as latest_balance_usd
+from per left join pick on per.organization_id = pick.organization_id
+         left join ({_LATEST}) l on per.organization_id = l.organization_id
+where per.most > 90
+"""
+
+# Cohort retention matrix.
+ORGANIZATION_COHORT_ACTIVITY_SQL = f"""
+with c as (
+  select organization_id, cast(date_trunc('month', min(created_at_utc)) as date) as cohort
+  from ({STAGED_ORGANIZATIONS_SQL}) o where created_at_utc is not null group by 1
+),
+a as (
+  select distinct organization_id, cast(date_trunc('month', created_at_utc) as date) as activity_month
+  from ({_STG}) s where invoice_status = 'paid' and organization_id is not null and created_at_utc is not null
+),
+sizes as (select cohort, count(*) as cohort_size from c group by 1)
+select c.cohort, a.activity_month, cast(datediff('month', c.cohort, a.activity_month) as integer) as months_since,
+       count(*) as active, sizes.cohort_size
+from a join c on a.organization_id = c.organization_id join sizes on sizes.cohort = c.cohort
+group by c.cohort, a.activity_month, sizes.cohort_size
+"""
+
+# One wide row per organization.
+ORGANIZATION_ACTIVITY_SUMMARY_SQL = f"""
+with d as (
+  select organization_id, legal_entity_country_code as country, contract_portfolio_size as portfolio,
+         row_number() over (partition by organization_id
+                            order by created_at_utc desc nulls last, legal_entity_country_code asc nulls last) as rn
+  from ({ORGANIZATION_DIMENSION_SQL}) x where organization_id is not null
+),
+i as (
+  select organization_id, count(*) as invoices, count(*) filter (where invoice_status = 'paid') as paid,
+         count(*) filter (where invoice_status = 'refunded') as refunded,
+         min(created_at_utc) as first_invoice_at, max(created_at_utc) as last_invoice_at
+  from ({_STG}) s where organization_id is not null group by 1
+),
+ids as (select organization_id from d union select organization_id from i)
+select ids.organization_id, d.country, d.portfolio, coalesce(i.invoices, 0) as invoices, coalesce(i.paid, 0) as paid,
+       coalesce(i.refunded, 0) as refunded, i.first_invoice_at, i.last_invoice_at, l.balance_usd as latest_balance_usd
+from ids left join (select * from d where rn = 1) d on ids.organization_id = d.organization_id
+         left join i on ids.organization_id = i.organization_id
+         left join ({_LATEST}) l on ids.organization_id = l.organization_id
+"""
+
+# Paid or refunded invoices settled in another currency.
+CURRENCY_MISMATCH_INVOICES_SQL = f"""
+select invoice_id, organization_id, invoice_currency, payment_currency,
+       cast(invoice_amount * invoice_fx_rate as decimal(38,14)) as invoice_usd,
+       cast(payment_amount * payment_fx_rate as decimal(38,14)) as payment_usd
+from ({_STG}) s
+where invoice_status in ('paid', 'refunded') and invoice_currency is not null and payment_currency is not null
+  and invoice_currency <> payment_currency
+"""
+
+# Invoice amounts per currency in power-of-ten buckets.
+INVOICE_AMOUNT_HISTOGRAM_SQL = f"""
+with t as (select *, cast(invoice_amount as varchar) as txt from ({_STG}) s)
+select invoice_currency,
+       case when invoice_amount is null then 'null'
+            when invoice_amount < 0 then 'negative'
+            when invoice_amount = 0 then 'zero'
+            when invoice_amount >= 1 then 'e' || cast(length(split_part(txt, '.', 1)) - 1 as varchar)
+            else 'e' || cast(-(length(split_part(txt, '.', 2)) - length(ltrim(split_part(txt, '.', 2), '0')) + 1) as varchar)
+       end as bucket,
+       count(*) as rows, cast(sum(invoice_amount) as decimal(38,4)) as total
+from t group by 1, 2
+"""
+
+# Median and range of invoice rates per currency and day, with outliers.
+DAILY_FX_RATE_REFERENCE_SQL = f"""
+with r as (
+  select invoice_currency, cast(created_at_utc as date) as day, invoice_fx_rate as rate
+  from ({_STG}) s where invoice_fx_rate is not null and invoice_fx_rate > 0 and invoice_currency is not null
+),
+m as (
+  select invoice_currency, day, count(*) as rows, median(cast(rate as double)) as median_rate,
+         min(rate) as min_rate, max(rate) as max_rate
+  from r group by 1, 2
+)
+select m.invoice_currency, m.day, m.rows, m.median_rate, m.min_rate, m.max_rate,
+       count(r.rate) filter (where abs(cast(r.rate as double) - m.median_rate) > 0.1 * m.median_rate) as outliers
+from m join r on r.invoice_currency = m.invoice_currency and r.day is not distinct from m.day
+group by all
+"""
+
+# Rises above 50% after 2024-01-01 whose previous row is the preceding day.
+CALENDAR_DAY_ALERTS_SQL = f"""
+select organization_id as id, balance_date, balance_change_percentage as value, balance_change_percentage - 50 as difference
+from ({_FACT}) f
+where days_since_last_balance_change = 1 and balance_date > date '2024-01-01' and balance_change_percentage > 50
+"""
+
+# The balance monitor as a data test.
+BALANCE_THRESHOLD_TEST_SQL = f"""
+select count(*) as failures, count(*) = 0 as passed
+from ({_FACT}) f where balance_date > date '2024-01-01' and balance_change_percentage > 50
+"""
+
+# Breaches and breaching organizations per threshold.
+MONITOR_THRESHOLD_SWEEP_SQL = f"""
+with t as (select cast(unnest([10, 25, 50, 100, 200, 500, 1000]) as double) as threshold)
+select t.threshold, count(f.balance_change_percentage) as breaches, count(distinct f.organization_id) as organizations
+from t left join ({_FACT}) f
+  on f.balance_date > date '2024-01-01' and f.balance_change_percentage > t.threshold
+group by 1
+"""
+
+# Five largest rises per day after 2024-01-01.
+TOP_BREACHES_PER_DAY_SQL = f"""
+select * from (
+  select balance_date,
+         cast(row_number() over (partition by balance_date order by balance_change_percentage desc, organization_id) as integer) as rank,
+         organization_id, balance_change_percentage
+  from ({_FACT}) f where balance_date > date '2024-01-01' and balance_change_percentage > 50
+) where rank <= 5
+"""

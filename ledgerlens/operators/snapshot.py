@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.staging import STAGED_INVOICES_SQL
 from ledgerlens.schemas import STAGED_INVOICE_COLUMNS
 
 SNAPSHOT_COLUMNS = STAGED_INVOICE_COLUMNS + ("loaded_at", "batch_id")
@@ -144,3 +145,58 @@ def late_update_report(feed: DataFrame, feed_start: str = "2025-01-01") -> DataF
         F.max(lateness).alias("max_lateness_hours"),
         F.count_if(F.unix_micros(created) < start_micros).alias("before_feed"),
     )
+
+
+# -- reference SQL (DuckDB dialect, over views named after the landing tables) ----------------
+
+_STAGED_FEED_SQL = STAGED_INVOICES_SQL.replace("from invoices", "from invoice_updates")
+
+# Status history with validity intervals from the landing copy and the change feed.
+INVOICE_STATUS_HISTORY_SQL = f"""
+with ev as (
+  select distinct invoice_id, created_at_utc, invoice_status
+  from (select invoice_id, created_at_utc, invoice_status from ({STAGED_INVOICES_SQL}) a
+        union all select invoice_id, created_at_utc, invoice_status from ({_STAGED_FEED_SQL}) b) u
+  where invoice_id is not null and created_at_utc is not null
+),
+t as (select distinct invoice_id, created_at_utc from ev),
+nx as (select invoice_id, created_at_utc, lead(created_at_utc) over (partition by invoice_id order by created_at_utc) as valid_to from t)
+select ev.invoice_id, ev.created_at_utc as valid_from, ev.invoice_status, nx.valid_to, nx.valid_to is null as is_current
+from ev join nx on ev.invoice_id = nx.invoice_id and ev.created_at_utc = nx.created_at_utc
+"""
+
+# Status transitions between consecutive events.
+STATUS_TRANSITION_COUNTS_SQL = f"""
+with h as ({INVOICE_STATUS_HISTORY_SQL})
+select a.invoice_status as from_status, b.invoice_status as to_status, count(*) as transitions,
+       count(distinct a.invoice_id) as invoices
+from h a join h b on a.invoice_id = b.invoice_id and a.valid_to = b.valid_from
+group by 1, 2
+"""
+
+# Hours from the first event to the first paid event.
+TIME_TO_PAYMENT_SQL = f"""
+with h as ({INVOICE_STATUS_HISTORY_SQL}),
+g as (
+  select invoice_id, min(valid_from) as t0, min(case when invoice_status = 'paid' then valid_from end) as tp
+  from h group by 1
+),
+s as (
+  select g.invoice_id, g.t0, g.tp, min(h.invoice_status) as first_status,
+         bool_or(h.invoice_status = 'paid') as paid_at_start
+  from g join h on h.invoice_id = g.invoice_id and h.valid_from = g.t0
+  group by 1, 2, 3
+)
+select invoice_id, first_status, (epoch_us(tp) - epoch_us(t0)) / 3600000000.0 as hours
+from s where tp is not null and not coalesce(paid_at_start, false)
+"""
+
+# Lateness of feed events per load batch.
+LATE_UPDATE_REPORT_SQL = """
+with u as (select *, (epoch_us(loaded_at) - epoch_us(created_at)) / 3600000000.0 as lateness from invoice_updates)
+select batch_id, count(*) as rows, count(*) filter (where created_at is null) as no_event_time,
+       count(*) filter (where lateness > 24) as late_24h, count(*) filter (where lateness > 168) as late_7d,
+       max(lateness) as max_lateness_hours,
+       count(*) filter (where created_at < timestamptz '2025-01-01 00:00:00+00') as before_feed
+from u group by 1
+"""
