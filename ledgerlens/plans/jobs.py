@@ -461,11 +461,58 @@ def time_to_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.time_to_payment(history)
 
 
+def invoice_root_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current invoice's chain of parents resolved to its root, with depth, broken links and cycles."""
+    from ledgerlens.operators.chains import invoice_root_chain as resolve_chains
+
+    return resolve_chains(snapshot.invoice_current_snapshot(_staged(spark, data_dir)))
+
+
 def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed batch: how late events arrive."""
     return snapshot.late_update_report(read_landing(spark, data_dir, "invoice_updates"))
 
 
+# -- streaming over the change feed ---------------------------------------------------------
+
+def _maintain(spark, data_dir, job, with_balances, with_alerts):
+    from ledgerlens.sources.landing import landing_path
+    from ledgerlens.streaming.feed import maintain_feed
+
+    store = default_store(spark)
+    tables = maintain_feed(
+        spark, landing_path(data_dir, "invoices"), landing_path(data_dir, "invoice_updates"), store, job,
+        with_balances=with_balances, with_alerts=with_alerts,
+    )
+    return store, tables
+
+
+def streaming_invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed into the invoice snapshot; returns the snapshot once the feed is processed."""
+    store, tables = _maintain(spark, data_dir, "invoice_upsert", False, False)
+    return store.read(tables.snapshot)
+
+
+def streaming_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the balance fact current while the change feed streams in; returns the fact."""
+    store, tables = _maintain(spark, data_dir, "daily_balances", True, False)
+    return store.read(tables.fact)
+
+
+def streaming_balance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the current balance alerts (rises above 50% after 2024-01-01) as the feed streams in."""
+    store, tables = _maintain(spark, data_dir, "balance_alerts", True, True)
+    return store.read(tables.alerts)
+
+
+def streaming_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, exact repeats and invalid rows per load batch of the streamed change feed."""
+    from ledgerlens.sources.landing import landing_path
+    from ledgerlens.streaming.feed import count_feed_rows
+
+    return count_feed_rows(spark, landing_path(data_dir, "invoice_updates"), default_store(spark))
+
+
 # -- approximate summaries -------------------------------------------------------------------
 
 def approx_distinct_paying_orgs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
