@@ -75,6 +75,20 @@ def _models(spark, data_dir, as_of=DIMENSION_AS_OF) -> dict[str, DataFrame]:
     return model_plans.build_models(_invoices(spark, data_dir), _organizations(spark, data_dir), as_of)
 
 
+def _published_models(spark, data_dir, as_of=DIMENSION_AS_OF) -> dict[str, DataFrame]:
+    """The models with the fact and dimension published once and read back.
+
+    Jobs that evaluate many checks or monitors over the models read the
+    stored fact and dimension instead of recomputing them from the invoices
+    in every branch; both are far smaller than the invoices they summarize.
+    """
+    models = _models(spark, data_dir, as_of)
+    store = default_store(spark)
+    models[FCT_BALANCES] = store.publish(models[FCT_BALANCES], FCT_BALANCES)
+    models[DIM_ORGANIZATIONS] = store.publish(models[DIM_ORGANIZATIONS], DIM_ORGANIZATIONS)
+    return models
+
+
 def _rules(spark, data_dir):
     return rules_from_frame(read_landing(spark, data_dir, "quality_rules"))
 
@@ -130,7 +144,7 @@ def organization_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every configured data test against the four models."""
-    return report_of(_models(spark, data_dir), _rules(spark, data_dir))
+    return report_of(_published_models(spark, data_dir), _rules(spark, data_dir))
 
 
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +158,7 @@ def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_test_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failing row or value of every data test, published as ``data_test_violations``."""
-    rows = violations(_models(spark, data_dir), _rules(spark, data_dir))
+    rows = violations(_published_models(spark, data_dir), _rules(spark, data_dir))
     return default_store(spark).publish(rows, "data_test_violations")
 
 
@@ -216,14 +230,14 @@ def top_breaches_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_configured_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One digest per configured monitor against the models built from landing data."""
-    return run_monitors(_models(spark, data_dir), _monitors(spark, data_dir))
+    return run_monitors(_published_models(spark, data_dir), _monitors(spark, data_dir))
 
 
 def publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the configured monitors and append their digests to the alerts table for 2025-01-01."""
     monitors = _monitors(spark, data_dir)
     store = default_store(spark)
-    digests = store.publish(run_monitors(_models(spark, data_dir), monitors), "monitor_digests")
+    digests = store.publish(run_monitors(_published_models(spark, data_dir), monitors), "monitor_digests")
     return model_plans.publish_alerts(digests, monitors, RUN_DATE, store)
 
 
@@ -429,18 +443,20 @@ def invoice_snapshot_as_of_batch(spark: SparkSession, data_dir: str) -> DataFram
 def incremental_balance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance fact after the change feed, recomputing only the organizations it touched.
 
-    The fact over the landing snapshot is published first, as the state the
-    feed is applied to; the refreshed fact is then published as a new
-    version, replacing the old one atomically.
+    The landing snapshot and its fact are published first, as the stored
+    state the feed is applied to; the refreshed fact is then published as a
+    new version, replacing the old one atomically.
     """
-    from ledgerlens.operators.snapshot import latest_version_per_invoice
+    from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice
     from ledgerlens.plans.incremental import refresh_balances_for_changes
 
     store = default_store(spark)
-    snap = latest_version_per_invoice(snapshot.with_load_columns(_staged(spark, data_dir)))
-    base_fact = store.publish(bal.daily_balances(snap), "fct__organizations_balance_incremental")
+    name = "fct__organizations_balance_incremental"
+    snap = latest_version_per_invoice(snapshot.with_load_columns(_staged(spark, data_dir))).select(*SNAPSHOT_COLUMNS)
+    snap = store.publish(snap, "invoice_snapshot_incremental")
+    base_fact = store.publish(bal.daily_balances(snap), name)
     _, new_fact = refresh_balances_for_changes(snap, base_fact, _feed_staged(spark, data_dir))
-    return store.publish(new_fact, "fct__organizations_balance_incremental")
+    return store.publish(new_fact, name)
 
 
 def invoice_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
