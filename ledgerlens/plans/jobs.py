@@ -551,6 +551,31 @@ def approx_amount_quantiles_by_currency(spark: SparkSession, data_dir: str) -> D
     return sketches.approx_amount_quantiles_by_currency(_staged(spark, data_dir))
 
 
+# -- learned summaries ------------------------------------------------------------------------
+
+def organization_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organizations clustered into four segments by balance, payment volume, refunds and contracts."""
+    from ledgerlens.operators.learning import organization_features, organization_segments as segment
+
+    staged = _staged(spark, data_dir)
+    features = organization_features(staged, bal.daily_balances(staged), _dim(spark, data_dir))
+    return segment(features, k=4)
+
+
+def balance_change_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each organization's balance forecast for the 30 days after its last fact row."""
+    from ledgerlens.operators.learning import balance_trend_forecast
+
+    return balance_trend_forecast(_fact(spark, data_dir), horizon=30)
+
+
+def learned_balance_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows scored against a robust model of each organization's changes, with a learned threshold."""
+    from ledgerlens.operators.learning import learned_balance_anomalies as score
+
+    return score(default_store(spark).publish(_fact(spark, data_dir), FCT_BALANCES))
+
+
 # -- publishing ---------------------------------------------------------------------------------
 
 def export_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
