@@ -32,6 +32,45 @@ from s, n group by organization_id having count(*) >= 0.01 * any_value(n.n)
 """
 
 
+def _model_counts_sql() -> str:
+    parts = [
+        f"select '{name}' as relation, count(*) as row_count from ({sql}) m"
+        for name, sql in (
+            ("stg__invoices", staging.STAGED_INVOICES_SQL),
+            ("stg__organizations", staging.STAGED_ORGANIZATIONS_SQL),
+            ("dim__organizations", dimensions.ORGANIZATION_DIMENSION_SQL),
+            ("fct__organizations_balance", balances.DAILY_BALANCES_SQL),
+        )
+    ]
+    return "\nunion all\n".join(parts)
+
+
+# Rows per built relation and the data tests failing on it.
+REFRESH_MODELS_SQL = f"""
+with c as ({_model_counts_sql()}),
+q as ({quality.QUALITY_REPORT_SQL})
+select c.relation, c.row_count, coalesce(f.failed_rules, 0) as failed_rules
+from c left join (select model_name, count(*) filter (where not passed) as failed_rules from q group by 1) f
+  on c.relation = f.model_name
+"""
+
+# Rows written by each step of the daily run: models, report, digests, alerts.
+DAILY_SCHEDULED_RUN_SQL = f"""
+select 'refresh' as step, cast(sum(row_count) as bigint) as rows from ({_model_counts_sql()}) c
+union all select 'quality', (select count(*) from quality_rules)
+union all select 'monitors', (select count(*) from monitors)
+union all select 'alerts', (select count(*) from monitors)
+"""
+
+# Distinct paying organizations per day; exact while a day has few organizations.
+DISTINCT_PAYING_ORGS_DAILY_SQL = f"""
+select cast(created_at_utc as date) as day, count(distinct organization_id) as approx_organizations, count(*) as paid_rows
+from ({staging.STAGED_INVOICES_SQL}) s
+where invoice_status = 'paid' and organization_id is not null
+group by 1
+"""
+
+
 def oracle_sql() -> dict[str, str]:
     return {
         "stage_invoices": staging.STAGED_INVOICES_SQL,
@@ -88,4 +127,7 @@ def oracle_sql() -> dict[str, str]:
         "approx_heavy_hitter_organizations": HEAVY_HITTER_ORGANIZATIONS_SQL,
         "partitioned_fact_publish": PARTITIONED_FACT_PUBLISH_SQL,
         "export_model_files": EXPORTED_FACT_SQL,
+        "refresh_models": REFRESH_MODELS_SQL,
+        "daily_scheduled_run": DAILY_SCHEDULED_RUN_SQL,
+        "approx_distinct_paying_orgs_daily": DISTINCT_PAYING_ORGS_DAILY_SQL,
     }
