@@ -26,6 +26,7 @@ from ledgerlens.operators.monitor import ConfiguredMonitor, run_monitors
 from ledgerlens.operators.quality import Rule, quality_report
 from ledgerlens.operators.staging import stage_invoices, stage_organizations
 from ledgerlens.schemas import DIM_ORGANIZATIONS, FCT_BALANCES, STG_INVOICES, STG_ORGANIZATIONS
+from ledgerlens.session import input_key
 from ledgerlens.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -173,13 +174,14 @@ def daily_scheduled_run(
 ) -> DataFrame:
     """The daily job: refresh models, store the test report, run monitors, publish alerts.
 
-    Test failures do not stop monitoring.  Every output is named by the run
-    date, so starting again after a stop at any step rewrites nothing that
-    was already committed and ends with the same tables as one uninterrupted
-    run.  Returns one row per step with the rows it wrote.
+    Test failures do not stop monitoring.  Every output version is named by
+    the run date and the input files, so starting again after a stop at any
+    step rewrites nothing that was already committed and ends with the same
+    tables as one uninterrupted run, while a run over other inputs never
+    reuses them.  Returns one row per step with the rows it wrote.
     """
-    spark: SparkSession = invoices.sparkSession
-    version = f"run-{run_date}"
+    files = sorted(invoices.inputFiles()) + sorted(organizations.inputFiles())
+    version = f"run-{run_date}-{input_key(*files)}"
     refreshed = refresh_models(invoices, organizations, rules, store, as_of=run_date, version=version)
     digests = store.publish(run_monitors(refreshed.models, monitors), "monitor_digests", version=version)
     alerts = publish_alerts(digests, monitors, run_date, store, notify)
