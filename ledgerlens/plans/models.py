@@ -16,7 +16,7 @@ import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,8 +116,9 @@ def publish_alerts(
     warning and never fails the job, and no channel gives ``delivered =
     null``.  The digests are one row per configured monitor, so handing their
     messages to the notifier on the driver moves only those few rows.  The
-    alerts table is partitioned by run date and the run date's partition is
-    replaced, so rerunning a date never duplicates rows.
+    alerts table (a few rows per monitor and day) is published as a new
+    version holding the other dates' rows and this run's rows, so rerunning a
+    date replaces its rows atomically and never duplicates them.
     """
     spark = digests.sparkSession
     channels = {cm.monitor_id: cm.channel for cm in monitors}
@@ -145,19 +146,23 @@ def publish_alerts(
     )
     day = dt.date.fromisoformat(str(run_date))
     rows = digests.join(F.broadcast(meta), "monitor_id", "left").select(
-        F.col("monitor_id").cast("long"),
+        F.col("monitor_id").cast("long").alias("monitor_id"),
+        F.lit(str(day)).cast("date").alias("run_date"),
         F.col("channel"),
-        F.col("breach_count").cast("long"),
+        F.col("breach_count").cast("long").alias("breach_count"),
         F.col("message"),
         F.col("delivered"),
-        F.lit(str(day)).alias("run_date"),
     )
-    store.replace_partitions(rows, ALERTS_TABLE, ["run_date"])
+    if store.exists(ALERTS_TABLE):
+        kept = store.read(ALERTS_TABLE).where(F.col("run_date") != F.lit(str(day)).cast("date"))
+        rows = kept.unionByName(rows)
+    store.publish(rows, ALERTS_TABLE)
     return read_alerts(store, day)
 
 
 def read_alerts(store: TableStore, run_date=None) -> DataFrame:
-    alerts = store.read_partitioned(ALERTS_TABLE).withColumn("run_date", F.col("run_date").cast("date"))
+    """The alerts table, or one run date's rows of it."""
+    alerts = store.read(ALERTS_TABLE)
     if run_date is not None:
         alerts = alerts.where(F.col("run_date") == F.lit(str(run_date)).cast("date"))
     return alerts.select("monitor_id", "run_date", "channel", "breach_count", "message", "delivered")

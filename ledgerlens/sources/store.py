@@ -1,16 +1,17 @@
-"""A folder of published tables, replaced atomically.
+"""A folder of published tables, replaced atomically and never deleted in place.
 
-Every publish of a table writes a complete new version folder,
-``<root>/<table>/v<sequence>``.  Spark's commit protocol writes the
+Every publish of a table writes a complete new folder,
+``<root>/<table>/<version>.<attempt>``.  Spark's commit protocol writes the
 ``_SUCCESS`` marker only after all files of a job are in place, and readers
-take the newest version that carries it, so a reader sees either the old
-table or the new one, never a partial write; a job that dies mid-write leaves
-an unmarked folder that nobody reads.  Versions may be named by the caller
-(a streaming epoch, a run date) so that a repeated publish of the same
-version is a no-op, which makes restarts idempotent.
-
-Tables that grow by date (alerts) are instead one partitioned dataset whose
-partitions are replaced with Spark's dynamic partition overwrite.
+take the most recently committed version, so a reader sees either the old
+table or the new one, never a partial write.  A job that dies mid-write
+leaves an unmarked folder that nobody reads; the next attempt writes a new
+folder beside it instead of deleting anything.
+
+Versions may be named by the caller (a streaming epoch, a run date) so that
+publishing the same version again is a no-op, which makes restarts
+idempotent.  A table can also be read as the union of all its committed
+versions, for tables that grow by one version per epoch.
 """
 
 from __future__ import annotations
@@ -34,43 +35,54 @@ class TableStore:
 
     # -- file system helpers -------------------------------------------------
     def _path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        return jvm.org.apache.hadoop.fs.Path(path)
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
     def _fs(self, path: str):
         return self._path(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _exists(self, path: str) -> bool:
-        return bool(self._fs(path).exists(self._path(path)))
-
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    # -- versioned tables ----------------------------------------------------
-    def versions(self, name: str) -> list[str]:
-        """Committed versions of a table, in commit order (oldest first)."""
+    def _committed(self, name: str) -> dict[str, tuple[int, str]]:
+        """Committed versions: version -> (commit time, folder), first commit per version."""
         base = self.table_dir(name)
-        if not self._exists(base):
-            return []
         fs = self._fs(base)
-        found = []
+        if not fs.exists(self._path(base)):
+            return {}
+        found: dict[str, tuple[int, str]] = {}
         for status in fs.listStatus(self._path(base)):
-            child = status.getPath().getName()
-            marker = self._path(f"{base}/{child}/_SUCCESS")
-            if status.isDirectory() and child.startswith("v") and fs.exists(marker):
-                found.append((fs.getFileStatus(marker).getModificationTime(), child))
-        return [child for _, child in sorted(found)]
+            folder = status.getPath().getName()
+            if not status.isDirectory() or not folder.startswith("v"):
+                continue
+            marker = self._path(f"{base}/{folder}/_SUCCESS")
+            if not fs.exists(marker):
+                continue
+            version = folder.split(".", 1)[0]
+            stamp = fs.getFileStatus(marker).getModificationTime()
+            if version not in found or (stamp, folder) < found[version]:
+                found[version] = (stamp, folder)
+        return found
+
+    # -- versions ----------------------------------------------------------------
+    def versions(self, name: str) -> list[str]:
+        """Committed version names of a table, in commit order (oldest first)."""
+        committed = self._committed(name)
+        return [v for v, _ in sorted(committed.items(), key=lambda kv: (kv[1][0], kv[0]))]
+
+    def version_path(self, name: str, version: str) -> str | None:
+        entry = self._committed(name).get(version)
+        return f"{self.table_dir(name)}/{entry[1]}" if entry else None
 
     def current_path(self, name: str) -> str | None:
-        v = self.versions(name)
-        return f"{self.table_dir(name)}/{v[-1]}" if v else None
+        versions = self.versions(name)
+        return self.version_path(name, versions[-1]) if versions else None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
     @staticmethod
     def new_version() -> str:
-        return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return f"v{time.time_ns():020d}"
 
     def publish(
         self,
@@ -87,13 +99,15 @@ class TableStore:
         version = version or self.new_version()
         if not version.startswith("v"):
             version = "v" + version
-        path = f"{self.table_dir(name)}/{version}"
-        if not self._exists(f"{path}/_SUCCESS"):
-            writer = df.write.mode("overwrite")
+        version = version.replace(".", "_")
+        existing = self.version_path(name, version)
+        if existing is None:
+            existing = f"{self.table_dir(name)}/{version}.{uuid.uuid4().hex[:12]}"
+            writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
-        return self.spark.read.parquet(path)
+            writer.parquet(existing)
+        return self.spark.read.parquet(existing)
 
     def read(self, name: str) -> DataFrame:
         path = self.current_path(name)
@@ -102,20 +116,18 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def read_version(self, name: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.table_dir(name)}/{version}")
-
-    # -- tables replaced partition by partition ------------------------------
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Replace only the partitions present in ``df``; others stay as they are."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(f"{self.table_dir(name)}/data")
-        )
+        path = self.version_path(name, version)
+        if path is None:
+            raise FileNotFoundError(f"table {name} has no committed version {version}")
+        return self.spark.read.parquet(path)
 
-    def read_partitioned(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.table_dir(name)}/data")
+    def read_all(self, name: str) -> DataFrame:
+        """The union of every committed version (for tables kept as one version per epoch)."""
+        committed = self._committed(name)
+        if not committed:
+            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        paths = [f"{self.table_dir(name)}/{folder}" for _, folder in committed.values()]
+        return self.spark.read.parquet(*paths)
 
     # -- exports ---------------------------------------------------------------
     def new_export_dir(self, label: str) -> str:
@@ -126,7 +138,8 @@ def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of header CSV files for sharing.
 
     Decimals are written in plain notation with all scale digits, dates as
-    ``YYYY-MM-DD`` and null as an empty field.  The folder must not exist yet.
+    ``YYYY-MM-DD``, null as an empty field and strings exactly as they are.
+    The folder must not exist yet.
     """
     from pyspark.sql import functions as F
     from pyspark.sql import types as T

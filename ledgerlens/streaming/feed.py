@@ -161,8 +161,9 @@ class FeedMaintainer(_EpochWriter):
 class FeedRowCounter(_EpochWriter):
     """Counts feed rows per load batch and distinct staged row, with validity.
 
-    Each epoch replaces its own partition of a partial-count table, so a
-    replayed epoch overwrites what its first attempt wrote.
+    Each epoch publishes its partial counts as its own version of a
+    partial-count table; a replayed epoch finds its version committed and
+    writes nothing.  The result reads the union of all versions.
     """
 
     def __init__(self, store: TableStore, tables: FeedTables):
@@ -176,7 +177,7 @@ class FeedRowCounter(_EpochWriter):
             F.count(F.lit(1)).alias("n")
         )
         out = counts.select(F.col("row.batch_id").alias("batch_id"), "row", "n", "invalid", F.lit(epoch_id).alias("epoch"))
-        self.store.replace_partitions(out, self.tables.feed_rows, ["epoch"])
+        self.store.publish(out, self.tables.feed_rows, version=version_name(epoch_id + 1))
 
 
 def feed_quality_from_counts(counts: DataFrame) -> DataFrame:
@@ -246,4 +247,4 @@ def count_feed_rows(
     key = input_key(store.root, feed_path, job)
     tables = FeedTables(key)
     run_feed(spark, feed_path, FeedRowCounter(store, tables), job_checkpoint(spark, job, key), max_files_per_trigger)
-    return feed_quality_from_counts(store.read_partitioned(tables.feed_rows))
+    return feed_quality_from_counts(store.read_all(tables.feed_rows))
