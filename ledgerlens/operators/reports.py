@@ -413,7 +413,6 @@ def organization_activity_summary(dim: DataFrame, staged: DataFrame, fact: DataF
     ]
     both = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return both.groupBy("organization_id").agg(
-        F.max("attrs.legal_entity_country_code").alias("country_any"),
         F.max("attrs").alias("attrs"),
         F.coalesce(F.sum("invoices"), F.lit(0)).cast("long").alias("invoices"),
         F.coalesce(F.sum("paid"), F.lit(0)).cast("long").alias("paid"),
