@@ -38,6 +38,18 @@ def _key_is(df: DataFrame, orgs: DataFrame, how: str) -> DataFrame:
     return df.join(keys, df["organization_id"].eqNullSafe(keys["affected_org"]), how).drop("affected_org")
 
 
+def refresh_fact(fact: DataFrame, before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
+    """The fact after a snapshot moved from ``before`` to ``after`` through ``changes``.
+
+    Rows of organizations the changes did not touch are kept as they are;
+    the touched organizations' whole history is recomputed from ``after``.
+    """
+    orgs = affected_organizations(before, after, changes)
+    kept = _key_is(fact.select(*FACT_COLUMNS), orgs, "left_anti")
+    redone = daily_balances(_key_is(after, orgs, "left_semi").select(*SNAPSHOT_COLUMNS))
+    return kept.unionByName(redone)
+
+
 def refresh_balances_for_changes(
     snapshot: DataFrame, fact: DataFrame, changes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -48,10 +60,7 @@ def refresh_balances_for_changes(
     """
     base = with_load_columns(snapshot)
     merged = merge_feed(base, changes)
-    orgs = affected_organizations(base, merged, with_load_columns(changes))
-    kept = _key_is(fact.select(*FACT_COLUMNS), orgs, "left_anti")
-    redone = daily_balances(_key_is(merged, orgs, "left_semi").select(*SNAPSHOT_COLUMNS))
-    return merged, kept.unionByName(redone)
+    return merged, refresh_fact(fact, base, merged, with_load_columns(changes))
 
 
 def refresh_balances_for_feed(landing_rows: DataFrame, landing_fact: DataFrame, feed_staged: DataFrame) -> DataFrame:

@@ -505,8 +505,10 @@ def _maintain(spark, data_dir, job, with_balances, with_alerts):
 
 def streaming_invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed into the invoice snapshot; returns the snapshot once the feed is processed."""
+    from ledgerlens.streaming.feed import current_snapshot
+
     store, tables = _maintain(spark, data_dir, "invoice_upsert", False, False)
-    return store.read(tables.snapshot)
+    return current_snapshot(store, tables)
 
 
 def streaming_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:

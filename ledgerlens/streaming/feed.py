@@ -11,6 +11,13 @@ new state of every maintained table as a version numbered by the epoch:
   epoch's work always starts from the versions of the previous epoch, so a
   replay produces exactly what the first attempt would have.
 
+The invoice snapshot is kept merge-on-read: each epoch publishes only its
+own changes (reduced to one row per invoice) as a delta version, the current
+snapshot is the newest base plus the later deltas reduced per invoice, and
+every ``compact_every`` epochs a new base is written.  An epoch therefore
+writes in proportion to its batch (plus the balance fact, which is far
+smaller than the invoices), not to the whole snapshot.
+
 Late events are simply merged: the snapshot keeps the newest event per
 invoice, and every organization touched by an epoch gets its whole balance
 history recomputed, so no day is ever final.
@@ -25,9 +32,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.balances import daily_balances
 from ledgerlens.operators.quality import invoice_row_problems
-from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, merge_feed, with_load_columns
+from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, with_load_columns
 from ledgerlens.operators.staging import stage_invoices
-from ledgerlens.plans.incremental import refresh_balances_for_changes
+from ledgerlens.plans.incremental import refresh_fact
 from ledgerlens.schemas import FACT_COLUMNS, INVOICE_UPDATES_LANDING, INVOICES_LANDING
 from ledgerlens.session import checkpoint_root, input_key
 from ledgerlens.sources.store import TableStore
@@ -77,6 +84,10 @@ class FeedTables:
     def snapshot(self) -> str:
         return f"stream_{self.key}_invoice_snapshot"
 
+    @property
+    def deltas(self) -> str:
+        return f"stream_{self.key}_invoice_changes"
+
     @property
     def fact(self) -> str:
         return f"stream_{self.key}_balances"
@@ -120,14 +131,23 @@ class FeedMaintainer(_EpochWriter):
     """Keeps the invoice snapshot, the balance fact and the current alerts up to date.
 
     ``with_balances`` and ``with_alerts`` choose which tables are maintained
-    besides the snapshot.
+    besides the snapshot; ``compact_every`` sets how many epochs of changes
+    accumulate before a new snapshot base is written.
     """
 
-    def __init__(self, store: TableStore, tables: FeedTables, with_balances: bool = True, with_alerts: bool = True):
+    def __init__(
+        self,
+        store: TableStore,
+        tables: FeedTables,
+        with_balances: bool = True,
+        with_alerts: bool = True,
+        compact_every: int = 16,
+    ):
         super().__init__(store)
         self.tables = tables
         self.with_balances = with_balances or with_alerts
         self.with_alerts = with_alerts
+        self.compact_every = compact_every
 
     def initialize(self, landing_invoices: DataFrame) -> None:
         """Publish the state before any feed row: the landing snapshot and its fact."""
@@ -139,23 +159,42 @@ class FeedMaintainer(_EpochWriter):
             if self.with_alerts:
                 self.store.publish(alert_rows(fact), t.alerts, version=v)
 
+    def snapshot(self, upto: int) -> DataFrame:
+        """The snapshot after epoch number ``upto``: newest base plus later deltas, reduced."""
+        return current_snapshot(self.store, self.tables, upto)
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         t = self.tables
         number = epoch_id + 1
-        last = t.alerts if self.with_alerts else (t.fact if self.with_balances else t.snapshot)
+        last = t.alerts if self.with_alerts else (t.fact if self.with_balances else t.deltas)
         if self.committed(last, number):
             return
-        changes = stage_invoices(batch)
-        snap_prev = self.previous(t.snapshot, number)
-        if not self.with_balances:
-            self.store.publish(merge_feed(snap_prev, changes), t.snapshot, version=version_name(number))
-            return
-        fact_prev = self.previous(t.fact, number)
-        merged, fact = refresh_balances_for_changes(snap_prev, fact_prev, changes)
-        self.store.publish(merged, t.snapshot, version=version_name(number))
-        fact = self.store.publish(fact.select(*FACT_COLUMNS), t.fact, version=version_name(number))
-        if self.with_alerts:
-            self.store.publish(alert_rows(fact), t.alerts, version=version_name(number))
+        changes = latest_version_per_invoice(with_load_columns(stage_invoices(batch))).select(*SNAPSHOT_COLUMNS)
+        changes = self.store.publish(changes, t.deltas, version=version_name(number))
+        if self.with_balances:
+            before, after = self.snapshot(number - 1), self.snapshot(number)
+            fact = refresh_fact(self.previous(t.fact, number), before, after, changes)
+            fact = self.store.publish(fact.select(*FACT_COLUMNS), t.fact, version=version_name(number))
+            if self.with_alerts:
+                self.store.publish(alert_rows(fact), t.alerts, version=version_name(number))
+        if number % self.compact_every == 0:
+            self.store.publish(self.snapshot(number), t.snapshot, version=version_name(number))
+
+
+def current_snapshot(store: TableStore, tables: FeedTables, upto: int | None = None) -> DataFrame:
+    """The merged invoice snapshot after epoch number ``upto`` (default: the latest)."""
+    bases = [version_number(v) for v in store.versions(tables.snapshot)]
+    deltas = [version_number(v) for v in store.versions(tables.deltas)]
+    if upto is None:
+        upto = max(bases + deltas)
+    base = max(n for n in bases if n <= upto)
+    rows = store.read_version(tables.snapshot, version_name(base))
+    later = sorted(n for n in deltas if base < n <= upto)
+    if not later:
+        return rows
+    paths = [store.version_path(tables.deltas, version_name(n)) for n in later]
+    changes = store.spark.read.parquet(*paths).select(*SNAPSHOT_COLUMNS)
+    return latest_version_per_invoice(rows.unionByName(changes)).select(*SNAPSHOT_COLUMNS)
 
 
 class FeedRowCounter(_EpochWriter):
@@ -224,11 +263,12 @@ def maintain_feed(
     with_balances: bool,
     with_alerts: bool,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ) -> FeedTables:
     """Run (or resume) a feed job until the feed's current files are processed."""
     key = input_key(store.root, landing_path, feed_path, job)
     tables = FeedTables(key)
-    maintainer = FeedMaintainer(store, tables, with_balances, with_alerts)
+    maintainer = FeedMaintainer(store, tables, with_balances, with_alerts, compact_every)
     first = tables.alerts if with_alerts else (tables.fact if with_balances else tables.snapshot)
     if version_name(INITIAL) not in store.versions(first):
         maintainer.initialize(spark.read.schema(INVOICES_LANDING).parquet(landing_path))

@@ -16,6 +16,7 @@ from ledgerlens.streaming.feed import (
     FeedMaintainer,
     alert_rows,
     count_feed_rows,
+    current_snapshot,
     maintain_feed,
 )
 
@@ -38,16 +39,19 @@ def test_feed_maintenance_resumes_and_matches_batch(spark):
     _write_part(feed_dir, feed_table, 1, 30, "part-001.parquet")
     _write_part(feed_dir, feed_table, 31, 60, "part-002.parquet")
     args = (spark, landing_path(data, "invoices"), feed_dir, store, "balances")
-    tables = maintain_feed(*args, with_balances=True, with_alerts=True, max_files_per_trigger=1)
+    tables = maintain_feed(*args, with_balances=True, with_alerts=True, max_files_per_trigger=1, compact_every=2)
     versions_before = store.versions(tables.alerts)
+    assert len(store.versions(tables.snapshot)) == 2  # the initial base and one compaction
     # the job stops here; new files arrive and it is started again
     _write_part(feed_dir, feed_table, 61, 1000, "part-003.parquet")
-    tables = maintain_feed(*args, with_balances=True, with_alerts=True, max_files_per_trigger=1)
+    tables = maintain_feed(*args, with_balances=True, with_alerts=True, max_files_per_trigger=1, compact_every=2)
     assert len(store.versions(tables.alerts)) == len(versions_before) + 1
 
     base = with_load_columns(stage_invoices(read_landing(spark, data, "invoices")))
     merged = merge_feed(base, stage_invoices(read_landing(spark, data, "invoice_updates")))
-    assert _same(store.read(tables.snapshot), merged)
+    assert _same(current_snapshot(store, tables), merged)
+    assert _same(current_snapshot(store, tables, upto=2), merge_feed(base, stage_invoices(
+        read_landing(spark, data, "invoice_updates")).where(F.col("batch_id") <= 60)))
     assert _same(store.read(tables.fact), daily_balances(merged))
     assert _same(store.read(tables.alerts), alert_rows(daily_balances(merged)))
 
