@@ -351,7 +351,8 @@ def violations_sql(rules: list[Rule], model_sql: dict[str, str]) -> str:
     return "\nunion all\n".join(parts)
 
 
-def _model_sql() -> dict[str, str]:
+def model_sql() -> dict[str, str]:
+    """The four models as SQL over the landing views (DuckDB dialect)."""
     from ledgerlens.operators.balances import DAILY_BALANCES_SQL
     from ledgerlens.operators.dimensions import ORGANIZATION_DIMENSION_SQL
     from ledgerlens.operators.staging import STAGED_INVOICES_SQL, STAGED_ORGANIZATIONS_SQL
@@ -365,14 +366,14 @@ def _model_sql() -> dict[str, str]:
 
 
 # The 34 declared data tests over the four models.
-QUALITY_REPORT_SQL = quality_report_sql(default_rules(), _model_sql())
+QUALITY_REPORT_SQL = quality_report_sql(default_rules(), model_sql())
 
 # Every violation of the 34 declared data tests.
-DATA_TEST_VIOLATIONS_SQL = violations_sql(default_rules(), _model_sql())
+DATA_TEST_VIOLATIONS_SQL = violations_sql(default_rules(), model_sql())
 
 # Staged invoices with the sorted reasons they are invalid.
 QUARANTINE_INVALID_INVOICES_SQL = f"""
-with s as (select * from ({_model_sql()["stg__invoices"]}) x),
+with s as (select * from ({model_sql()["stg__invoices"]}) x),
 d as (select invoice_id from s where invoice_id is not null group by 1 having count(*) > 1)
 select s.invoice_id, s.created_at_utc,
        list_sort(list_filter([

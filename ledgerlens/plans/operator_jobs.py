@@ -26,8 +26,12 @@ from ledgerlens.operators.quality import (
     NOT_NULL,
     UNIQUE,
     UNIQUE_COMBINATION,
+    default_rules,
+    model_sql,
     violations,
+    violations_sql,
 )
+from ledgerlens.operators.staging import STAGED_INVOICES_SQL
 from ledgerlens.plans import jobs
 from ledgerlens.sources import read_landing, read_query
 from ledgerlens.sources.query import lower_case_columns
@@ -230,3 +234,62 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of every unique-combination test."""
     return _violations_of(spark, data_dir, UNIQUE_COMBINATION)
+
+
+# -- reference SQL (DuckDB dialect, over views named after the landing tables) ----------------
+
+_FACT_SQL = bal.DAILY_BALANCES_SQL
+
+
+def _fact_cols(*cols: str) -> str:
+    return f"select organization_id, balance_date, {', '.join(cols)} from ({_FACT_SQL}) f"
+
+
+def _violations_sql(check: str) -> str:
+    rules = [r for r in default_rules() if r.check_name == check]
+    return violations_sql(rules, model_sql())
+
+
+# Operator-level results, each derived from the model SQL.
+OPERATOR_SQL = {
+    "table_scan": "select * from invoices",
+    "materialize_view": STAGED_INVOICES_SQL,
+    "materialize_table": _FACT_SQL,
+    "normalize_keys": "select abs(invoice_id) as invoice_id, abs(parent_invoice_id) as parent_invoice_id, "
+    "abs(transaction_id) as transaction_id, abs(organization_id) as organization_id from invoices",
+    "normalize_labels": "select invoice_id, lower(status) as invoice_status, lower(currency) as invoice_currency, "
+    "lower(payment_currency) as payment_currency, lower(payment_method) as payment_method from invoices",
+    "to_utc": "select invoice_id, created_at, timezone('UTC', created_at) as created_at_utc from invoices",
+    "utc_day": "select invoice_id, cast(timezone('UTC', created_at) as date) as balance_date from invoices",
+    "signed_usd_amount": f"select invoice_id, invoice_status, {bal.SIGNED_USD_SQL} as signed_usd from ({STAGED_INVOICES_SQL}) s",
+    "portfolio_bucket": "select abs(organization_id) as organization_id, count_total_contracts_active, "
+    "case when count_total_contracts_active = 1 then 'single_contract' when count_total_contracts_active <= 5 "
+    "then 'small_portfolio' when count_total_contracts_active <= 20 then 'medium_portfolio' else 'large_portfolio' end "
+    "as contract_portfolio_size from organizations",
+    "days_since_payment": "select abs(organization_id) as organization_id, last_payment_date, "
+    "cast(date '2025-01-01' - last_payment_date as bigint) as days_since_last_payment from organizations",
+    "daily_net_change": _fact_cols("daily_balance_change_usd"),
+    "daily_invoice_count": _fact_cols("daily_invoices_count"),
+    "daily_status_counts": _fact_cols("daily_invoices_paid_count", "daily_invoices_refunded_count"),
+    "running_balance": _fact_cols("balance_usd"),
+    "previous_balance": _fact_cols("previous_balance_usd"),
+    "previous_balance_date": _fact_cols("previous_balance_date"),
+    "days_between_rows": _fact_cols("days_since_last_balance_change"),
+    "percent_change": _fact_cols("balance_change_percentage"),
+    "threshold_filter": f"select * from ({_FACT_SQL}) f where balance_change_percentage > 50",
+    "since_filter": f"select * from ({_FACT_SQL}) f where balance_date > date '2024-01-01'",
+    "excess_projection": f"select organization_id as id, balance_change_percentage as value, "
+    f"balance_change_percentage - 50 as difference from ({_FACT_SQL}) f",
+    "breach_count": f"select count(*) as breach_count from ({_FACT_SQL}) f "
+    "where balance_date > date '2024-01-01' and balance_change_percentage > 50",
+    "top_breaches": f"select cast(row_number() over (order by balance_change_percentage desc, organization_id) as integer) as position, "
+    f"organization_id as id, balance_change_percentage as value, balance_change_percentage - 50 as difference "
+    f"from ({_FACT_SQL}) f where balance_date > date '2024-01-01' and balance_change_percentage > 50 "
+    "order by balance_change_percentage desc, organization_id limit 5",
+    "lowercase_columns": "select invoice_id, status from invoices",
+    "check_not_null": _violations_sql(NOT_NULL),
+    "check_unique": _violations_sql(UNIQUE),
+    "check_accepted_values": _violations_sql(ACCEPTED_VALUES),
+    "check_expression": _violations_sql(EXPRESSION_IS_TRUE),
+    "check_unique_combination": _violations_sql(UNIQUE_COMBINATION),
+}

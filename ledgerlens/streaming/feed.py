@@ -35,7 +35,8 @@ from ledgerlens.operators.quality import invoice_row_problems
 from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, with_load_columns
 from ledgerlens.operators.staging import stage_invoices
 from ledgerlens.plans.incremental import refresh_fact
-from ledgerlens.schemas import FACT_COLUMNS, INVOICE_UPDATES_LANDING, INVOICES_LANDING
+from ledgerlens.operators.staging import STAGED_INVOICES_SQL
+from ledgerlens.schemas import ACCEPTED_STATUSES, FACT_COLUMNS, INVOICE_UPDATES_LANDING, INVOICES_LANDING
 from ledgerlens.session import checkpoint_root, input_key
 from ledgerlens.sources.store import TableStore
 
@@ -288,3 +289,25 @@ def count_feed_rows(
     tables = FeedTables(key)
     run_feed(spark, feed_path, FeedRowCounter(store, tables), job_checkpoint(spark, job, key), max_files_per_trigger)
     return feed_quality_from_counts(store.read_all(tables.feed_rows))
+
+
+# Per load batch of the feed: rows, exact repeats and invalid rows (DuckDB dialect).
+FEED_QUALITY_SQL = f"""
+with s as (
+  select *, batch_id as b from ({STAGED_INVOICES_SQL.replace("from invoices", "from invoice_updates")
+                              .replace("as created_at_utc", "as created_at_utc, loaded_at, batch_id")}) x
+),
+r as (select b, count(*) as rows from s group by 1),
+d as (select b, count(*) as distinct_rows from (select distinct * from s) y group by 1),
+i as (
+  select b, count(*) filter (where
+     invoice_id is null or transaction_id is null or organization_id is null or invoice_type is null
+     or invoice_status is null or invoice_currency is null or invoice_amount is null or invoice_fx_rate is null
+     or created_at_utc is null
+     or invoice_status not in ({", ".join(repr(v) for v in ACCEPTED_STATUSES)})
+     or invoice_amount < 0 or invoice_fx_rate <= 0) as invalid
+  from s group by 1
+)
+select r.b as batch_id, r.rows, r.rows - d.distinct_rows as repeats, i.invalid
+from r join d on r.b = d.b join i on r.b = i.b
+"""
