@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.schemas import ACCEPTED_STATUSES
+from ledgerlens.schemas import ACCEPTED_STATUSES, PORTFOLIO_SIZES
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -84,7 +84,7 @@ def rules_from_frame(rules: DataFrame) -> list[Rule]:
 # The data tests of the four models, as the model documentation declares them.
 def default_rules() -> list[Rule]:
     statuses = ACCEPTED_STATUSES
-    sizes = ("single_contract", "small_portfolio", "medium_portfolio", "large_portfolio")
+    sizes = PORTFOLIO_SIZES
     specs = [
         ("stg__organizations", UNIQUE, ("organization_id",)),
         ("stg__organizations", NOT_NULL, ("organization_id",)),
