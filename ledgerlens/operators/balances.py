@@ -56,16 +56,19 @@ def balances_from_activity(daily: DataFrame) -> DataFrame:
 
     "Previous" is the organization's preceding row, not the preceding
     calendar day.  The running sum skips null days and stays null until the
-    first non-null one.
+    first non-null one.  The previous balance is the same running sum over
+    the frame that ends one row earlier, which equals the preceding row's
+    balance (null on the first row, and while all earlier changes are null),
+    so all three columns come from one window operator over one sort.
     """
     w = _org_window()
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_balance = daily.withColumn(
-        "balance_usd", F.sum("daily_balance_change_usd").over(running).cast(USD)
-    )
-    with_previous = with_balance.select(
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    change = F.col("daily_balance_change_usd")
+    with_previous = daily.select(
         "*",
-        F.lag("balance_usd").over(w).alias("previous_balance_usd"),
+        F.sum(change).over(upto).cast(USD).alias("balance_usd"),
+        F.sum(change).over(before).cast(USD).alias("previous_balance_usd"),
         F.lag("balance_date").over(w).alias("previous_balance_date"),
     )
     return with_previous.select(
