@@ -75,3 +75,22 @@ def refresh_balances_for_feed(landing_rows: DataFrame, landing_fact: DataFrame,
     snap = latest_version_per_invoice(with_load_columns(landing_rows)).select(*SNAPSHOT_COLUMNS)
     _, new_fact = refresh_balances_for_changes(snap, daily_balances(snap), feed_staged)
     return new_fact
+
+
+def apply_feed_batch(store, table: str, feed_staged: DataFrame, batch_id: int) -> DataFrame:
+    """Apply one load batch of the staged feed to the stored snapshot ``table``.
+
+    The result is published as the snapshot version named by the batch, so
+    applying a batch that is already applied writes nothing, and batches are
+    applied in ``batch_id`` order by calling this once per batch.  The table
+    must hold an initial version (the landing snapshot) before the first
+    batch; each batch is merged onto the newest committed version.
+    """
+    version = f"v{batch_id:012d}"
+    if version in store.versions(table):
+        return store.read_version(table, version)
+    applied = [int(v[1:13]) for v in store.versions(table) if v[1:13].isdigit()]
+    if applied and max(applied) > batch_id:
+        raise ValueError(f"batch {batch_id} is older than the applied batch {max(applied)}")
+    merged = merge_feed(store.read(table), feed_staged.where(F.col("batch_id") == F.lit(batch_id)))
+    return store.publish(merged, table, version=version)
