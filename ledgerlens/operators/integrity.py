@@ -38,15 +38,19 @@ def duplicate_invoice_report(invoices: DataFrame) -> DataFrame:
 def orphan_invoices(invoices: DataFrame, organizations: DataFrame) -> DataFrame:
     """Invoice rows whose organization, sign removed, matches no organization, sign removed.
 
-    A left anti join against the distinct organization ids; adaptive execution
-    splits the hot organization's partition of the invoice side if it is
-    skewed and broadcasts the id set when it is measured small.
+    The orphan organization ids are found first between the two distinct id
+    sets (one row per organization on each side, however many invoices an
+    organization has); the invoices are then semi-joined with that set,
+    which adaptive execution broadcasts when it is measured small, so the
+    rows of a very large organization never meet in one partition.
     """
-    orgs = organizations.select(F.abs("organization_id").alias("org")).where(F.col("org").isNotNull()).distinct()
+    org_ids = organizations.select(F.abs("organization_id").alias("org")).where(F.col("org").isNotNull()).distinct()
     rows = invoices.where(F.col("organization_id").isNotNull()).select(
         F.abs("invoice_id").alias("invoice_id"), F.abs("organization_id").alias("organization_id")
     )
-    return rows.join(orgs, rows["organization_id"] == orgs["org"], "left_anti")
+    used = rows.select(F.col("organization_id").alias("org")).distinct()
+    orphan_ids = used.join(org_ids, "org", "left_anti")
+    return rows.join(orphan_ids, rows["organization_id"] == orphan_ids["org"], "left_semi")
 
 
 def id_sign_collisions(invoices: DataFrame, organizations: DataFrame) -> DataFrame:
