@@ -230,12 +230,17 @@ def daily_control_totals(staged: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def balance_reconciliation(staged: DataFrame, fact: DataFrame) -> DataFrame:
-    """Per organization: the fact's final balance against the direct sum of its signed amounts."""
+    """Per organization: the fact's final balance against the direct sum of its signed amounts.
+
+    The final balance is the one on the organization's last row in balance
+    order, where a row without a date comes last; that row's running sum
+    covers every change, so the two totals match on every row.
+    """
     direct = staged.groupBy("organization_id").agg(F.sum(signed_usd_amount()).alias("direct"))
-    latest = latest_balance_per_organization(fact).select("organization_id", "balance_usd")
-    both = latest.select(
-        "organization_id", F.col("balance_usd").alias("fact_balance"), F.lit(None).cast(WIDE_USD).alias("direct"),
-        F.lit(True).alias("in_fact"),
+    last_in_order = F.struct(F.col("balance_date").isNull(), F.col("balance_date"))
+    final = fact.groupBy("organization_id").agg(F.max_by("balance_usd", last_in_order).alias("fact_balance"))
+    both = final.select(
+        "organization_id", "fact_balance", F.lit(None).cast(WIDE_USD).alias("direct"), F.lit(True).alias("in_fact"),
     ).unionByName(
         direct.select(
             "organization_id", F.lit(None).cast(USD).alias("fact_balance"), F.col("direct").cast(WIDE_USD),
@@ -702,9 +707,14 @@ select coalesce(a.balance_date, b.balance_date) as balance_date, coalesce(a.stag
 from a full outer join b on a.balance_date is not distinct from b.balance_date
 """
 
-# Final fact balance against the direct sum of signed amounts per organization.
+# Final fact balance (last row in balance order, a null date last) against the direct sum.
 BALANCE_RECONCILIATION_SQL = f"""
-with l as (select organization_id, balance_usd from ({_LATEST}) x),
+with l as (
+  select organization_id, balance_usd from (
+    select *, row_number() over (partition by organization_id order by balance_date desc nulls first) as rn
+    from ({_FACT}) f
+  ) where rn = 1
+),
 d as (select organization_id, cast(sum({_SIGNED}) as decimal(36,14)) as direct_sum from ({_STG}) s group by 1)
 select l.organization_id, l.balance_usd as fact_balance, d.direct_sum,
        (l.balance_usd is not distinct from d.direct_sum) as matches

@@ -115,3 +115,12 @@ def test_staging_does_not_depend_on_session_zone(spark, sf001):
     utc = stage_invoices(inv).select("invoice_id", "created_at_utc").collect()
     assert sorted(ny, key=str) == sorted(utc, key=str)
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_reconciliation_matches_everywhere(spark, odd):
+    from ledgerlens.operators.reports import balance_reconciliation
+
+    staged = stage_invoices(read_landing(spark, odd, "invoices"))
+    out = balance_reconciliation(staged, daily_balances(staged))
+    assert out.count() == daily_balances(staged).select("organization_id").distinct().count()
+    assert out.where(~F.col("matches")).count() == 0
