@@ -65,3 +65,12 @@ def test_malformed_seed_fails_the_load(spark):
     org = _write(folder, "organizations", [HEADER_ORG])
     with pytest.raises(Exception):
         load_seed(spark, inv, org)["invoices"].collect()
+
+
+def test_seed_row_with_wrong_field_count_fails_the_load(spark):
+    folder = tempfile.mkdtemp(prefix="seed-")
+    # made-up seed with a row missing its last two fields
+    inv = _write(folder, "invoices", [HEADER_INV, "1,,10,5,fee,paid,usd,usd,card,1.0000,1.0000,1.0000000000"])
+    org = _write(folder, "organizations", [HEADER_ORG])
+    with pytest.raises(Exception):
+        load_seed(spark, inv, org)["invoices"].collect()
