@@ -12,13 +12,11 @@ Patterns used throughout, because they hold at any scale:
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions import day_gap, month_start, percent_change, signed_usd_amount, utc_day
+from ledgerlens.functions import month_start, signed_usd_amount, utc_day
 from ledgerlens.operators.balances import (
     DAILY_BALANCES_SQL,
     LATEST_BALANCE_SQL,
