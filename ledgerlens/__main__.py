@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files ledgerlens.zip -m ledgerlens JOB LANDING_FOLDER [--output FOLDER] [--show N]
+    spark-submit --py-files ledgerlens.zip ledgerlens/__main__.py JOB LANDING_FOLDER [--output FOLDER] [--show N]
     python -m ledgerlens JOB LANDING_FOLDER [--output FOLDER] [--show N]
 
 ``JOB`` is the name of a function in :mod:`ledgerlens.plans.jobs` or
