@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.balances import daily_balances
-from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, merge_feed, with_load_columns
+from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, merge_feed, with_load_columns
 from ledgerlens.schemas import FACT_COLUMNS
 
 
@@ -70,8 +70,6 @@ def refresh_balances_for_feed(landing_rows: DataFrame, landing_fact: DataFrame,
     is ignored in favor of the fact over that snapshot, since a fact over raw
     rows with repeated versions is not the fact of any snapshot.
     """
-    from ledgerlens.operators.snapshot import latest_version_per_invoice
-
     snap = latest_version_per_invoice(with_load_columns(landing_rows)).select(*SNAPSHOT_COLUMNS)
     _, new_fact = refresh_balances_for_changes(snap, daily_balances(snap), feed_staged)
     return new_fact
@@ -94,3 +92,33 @@ def apply_feed_batch(store, table: str, feed_staged: DataFrame, batch_id: int) -
         raise ValueError(f"batch {batch_id} is older than the applied batch {max(applied)}")
     merged = merge_feed(store.read(table), feed_staged.where(F.col("batch_id") == F.lit(batch_id)))
     return store.publish(merged, table, version=version)
+
+
+def refresh_fact_from_versions(
+    fact: DataFrame, rows_before: DataFrame, rows_after: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """Refresh ``fact`` from unreduced snapshot rows (a base plus change versions).
+
+    ``rows_before`` and ``rows_after`` hold every stored version of every
+    invoice before and after the changes; the snapshot is their reduction
+    per invoice id.  Instead of reducing them whole, this reduces only what
+    the refresh needs, which gives the same result:
+
+    * the organizations of the changed invoices come from reducing only the
+      changed invoices' rows, before and after;
+    * an invoice whose newest version belongs to an affected organization
+      has at least one row in that organization, so only invoices with such
+      a row are reduced, and the winners outside the affected set dropped.
+    """
+    ids = changes.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
+    winners = lambda rows: latest_version_per_invoice(rows.join(ids, "invoice_id", "left_semi"))
+    orgs = (
+        winners(rows_before).select("organization_id")
+        .unionByName(winners(rows_after).select("organization_id"))
+        .distinct()
+    )
+    candidates = _key_is(rows_after, orgs, "left_semi").select("invoice_id").distinct()
+    reduced = latest_version_per_invoice(rows_after.join(candidates, "invoice_id", "left_semi"))
+    redone = daily_balances(_key_is(reduced, orgs, "left_semi").select(*SNAPSHOT_COLUMNS))
+    kept = _key_is(fact.select(*FACT_COLUMNS), orgs, "left_anti")
+    return kept.unionByName(redone)

@@ -34,7 +34,7 @@ from ledgerlens.operators.balances import daily_balances
 from ledgerlens.operators.quality import invoice_row_problems
 from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, with_load_columns
 from ledgerlens.operators.staging import stage_invoices
-from ledgerlens.plans.incremental import refresh_fact
+from ledgerlens.plans.incremental import refresh_fact_from_versions
 from ledgerlens.operators.staging import STAGED_INVOICES_SQL
 from ledgerlens.schemas import ACCEPTED_STATUSES, FACT_COLUMNS, INVOICE_UPDATES_LANDING, INVOICES_LANDING
 from ledgerlens.session import checkpoint_root, input_key
@@ -173,8 +173,8 @@ class FeedMaintainer(_EpochWriter):
         changes = latest_version_per_invoice(with_load_columns(stage_invoices(batch))).select(*SNAPSHOT_COLUMNS)
         changes = self.store.publish(changes, t.deltas, version=version_name(number))
         if self.with_balances:
-            before, after = self.snapshot(number - 1), self.snapshot(number)
-            fact = refresh_fact(self.previous(t.fact, number), before, after, changes)
+            before, after = snapshot_rows(self.store, t, number - 1), snapshot_rows(self.store, t, number)
+            fact = refresh_fact_from_versions(self.previous(t.fact, number), before, after, changes)
             fact = self.store.publish(fact.select(*FACT_COLUMNS), t.fact, version=version_name(number))
             if self.with_alerts:
                 self.store.publish(alert_rows(fact), t.alerts, version=version_name(number))
@@ -182,20 +182,24 @@ class FeedMaintainer(_EpochWriter):
             self.store.publish(self.snapshot(number), t.snapshot, version=version_name(number))
 
 
-def current_snapshot(store: TableStore, tables: FeedTables, upto: int | None = None) -> DataFrame:
-    """The merged invoice snapshot after epoch number ``upto`` (default: the latest)."""
+def snapshot_rows(store: TableStore, tables: FeedTables, upto: int | None = None) -> DataFrame:
+    """Every stored row of the snapshot after epoch ``upto``: the newest base and later deltas, unreduced."""
     bases = [version_number(v) for v in store.versions(tables.snapshot)]
     deltas = [version_number(v) for v in store.versions(tables.deltas)]
     if upto is None:
         upto = max(bases + deltas)
     base = max(n for n in bases if n <= upto)
-    rows = store.read_version(tables.snapshot, version_name(base))
+    rows = store.read_version(tables.snapshot, version_name(base)).select(*SNAPSHOT_COLUMNS)
     later = sorted(n for n in deltas if base < n <= upto)
     if not later:
         return rows
     paths = [store.version_path(tables.deltas, version_name(n)) for n in later]
-    changes = store.spark.read.parquet(*paths).select(*SNAPSHOT_COLUMNS)
-    return latest_version_per_invoice(rows.unionByName(changes)).select(*SNAPSHOT_COLUMNS)
+    return rows.unionByName(store.spark.read.parquet(*paths).select(*SNAPSHOT_COLUMNS))
+
+
+def current_snapshot(store: TableStore, tables: FeedTables, upto: int | None = None) -> DataFrame:
+    """The merged invoice snapshot after epoch number ``upto`` (default: the latest)."""
+    return latest_version_per_invoice(snapshot_rows(store, tables, upto)).select(*SNAPSHOT_COLUMNS)
 
 
 class FeedRowCounter(_EpochWriter):

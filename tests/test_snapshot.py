@@ -72,3 +72,16 @@ def test_status_history_intervals(spark):
     current = h.where("is_current").groupBy("invoice_id").agg(F.max("valid_from").alias("t"))
     latest = h.groupBy("invoice_id").agg(F.max("valid_from").alias("t"))
     assert _same(current, latest)
+
+
+def test_refresh_from_unreduced_versions_equals_full_rebuild(spark):
+    from ledgerlens.plans.incremental import refresh_fact_from_versions
+
+    for folder in ("sf0.001", "odd"):
+        base, feed = _inputs(spark, folder)
+        rows_before = base.select(*SNAPSHOT_COLUMNS)
+        changes = latest_version_per_invoice(with_load_columns(feed)).select(*SNAPSHOT_COLUMNS)
+        rows_after = rows_before.unionByName(changes)
+        fact_before = daily_balances(latest_version_per_invoice(rows_before).select(*SNAPSHOT_COLUMNS))
+        refreshed = refresh_fact_from_versions(fact_before, rows_before, rows_after, changes)
+        assert _same(refreshed, daily_balances(latest_version_per_invoice(rows_after).select(*SNAPSHOT_COLUMNS)))
