@@ -444,19 +444,24 @@ def incremental_balance_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """The balance fact after the change feed, recomputing only the organizations it touched.
 
     The landing snapshot and its fact are published first, as the stored
-    state the feed is applied to; the refreshed fact is then published as a
-    new version, replacing the old one atomically.
+    state the feed is applied to.  The feed is then merged into the snapshot
+    (a new snapshot version), and the fact is refreshed for the affected
+    organizations from the stored merged snapshot; the refreshed fact
+    replaces the old one atomically.
     """
     from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice
-    from ledgerlens.plans.incremental import refresh_balances_for_changes
+    from ledgerlens.plans.incremental import refresh_fact
 
     store = default_store(spark)
     name = "fct__organizations_balance_incremental"
+    snap_name = "invoice_snapshot_incremental"
     snap = latest_version_per_invoice(snapshot.with_load_columns(_staged(spark, data_dir))).select(*SNAPSHOT_COLUMNS)
-    snap = store.publish(snap, "invoice_snapshot_incremental")
+    snap = store.publish(snap, snap_name)
     base_fact = store.publish(bal.daily_balances(snap), name)
-    _, new_fact = refresh_balances_for_changes(snap, base_fact, _feed_staged(spark, data_dir))
-    return store.publish(new_fact, name)
+    changes = latest_version_per_invoice(snapshot.with_load_columns(_feed_staged(spark, data_dir))).select(*SNAPSHOT_COLUMNS)
+    merged = latest_version_per_invoice(snap.unionByName(changes)).select(*SNAPSHOT_COLUMNS)
+    merged = store.publish(merged, snap_name)
+    return store.publish(refresh_fact(base_fact, snap, merged, changes), name)
 
 
 def invoice_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,15 @@ def test_refresh_from_unreduced_versions_equals_full_rebuild(spark):
         fact_before = daily_balances(latest_version_per_invoice(rows_before).select(*SNAPSHOT_COLUMNS))
         refreshed = refresh_fact_from_versions(fact_before, rows_before, rows_after, changes)
         assert _same(refreshed, daily_balances(latest_version_per_invoice(rows_after).select(*SNAPSHOT_COLUMNS)))
+
+
+def test_incremental_job_equals_full_rebuild(spark):
+    from ledgerlens.plans import jobs
+    from ledgerlens.sources import default_store
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    got = jobs.incremental_balance_refresh(spark, data)
+    merged = default_store(spark).read("invoice_snapshot_incremental")
+    assert _same(got, daily_balances(merged))
+    base, feed = _inputs(spark, "odd")
+    assert merged.count() == merge_feed(base, feed).count()
