@@ -7,6 +7,7 @@ from ledgerlens.functions.columns import (
     float_text,
     lower_label,
     month_start,
+    ntz_micros,
     percent_change,
     portfolio_bucket,
     signed_usd_amount,
@@ -21,6 +22,7 @@ __all__ = [
     "float_text",
     "lower_label",
     "month_start",
+    "ntz_micros",
     "percent_change",
     "portfolio_bucket",
     "signed_usd_amount",

@@ -43,6 +43,24 @@ def to_utc_wallclock(c: ColumnLike) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(c)), epoch)
 
 
+def ntz_micros(c: ColumnLike) -> Column:
+    """Microseconds from the zoneless epoch to a zoneless timestamp, without any time zone.
+
+    Casting a zoneless timestamp to an instant, or subtracting two of them,
+    goes through the session time zone, which folds or skips wall-clock
+    times around daylight-saving changes.  Days since the epoch plus the
+    clock fields of the day do not.
+    """
+    t = col_of(c)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (
+        F.hour(t).cast("long") * F.lit(3_600_000_000)
+        + F.minute(t).cast("long") * F.lit(60_000_000)
+        + (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    )
+    return days * F.lit(86_400_000_000) + clock
+
+
 def utc_day(c: ColumnLike) -> Column:
     """The calendar day of a zoneless UTC timestamp."""
     return F.to_date(col_of(c))

@@ -12,10 +12,13 @@ in any grouping, or twice, gives the same snapshot as applying them at once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions import ntz_micros
 from ledgerlens.operators.staging import STAGED_INVOICES_SQL
 from ledgerlens.schemas import STAGED_INVOICE_COLUMNS
 
@@ -85,7 +88,7 @@ def invoice_status_history(*staged: DataFrame) -> DataFrame:
     the latest time is current.
     """
     events = status_events(*staged)
-    micros = F.unix_micros(F.col("created_at_utc").cast("timestamp"))
+    micros = ntz_micros("created_at_utc")
     later = Window.partitionBy("invoice_id").orderBy(micros).rangeBetween(1, Window.unboundedFollowing)
     nxt = F.min(F.col("created_at_utc")).over(later)
     return events.select(
@@ -124,11 +127,10 @@ def time_to_payment(history: DataFrame) -> DataFrame:
         F.min(F.when(at_start, F.col("invoice_status"))).alias("first_status"),
         F.max(at_start & paid).alias("paid_at_start"),
     )
-    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
     return per_invoice.where(F.col("tp").isNotNull() & ~F.col("paid_at_start")).select(
         "invoice_id",
         "first_status",
-        ((micros("tp") - micros("t0")) / F.lit(3_600_000_000.0)).alias("hours"),
+        ((ntz_micros("tp") - ntz_micros("t0")) / F.lit(3_600_000_000.0)).alias("hours"),
     )
 
 
@@ -136,7 +138,8 @@ def late_update_report(feed: DataFrame, feed_start: str = "2025-01-01") -> DataF
     """Per load batch: how late feed events arrive relative to their event time (in hours)."""
     created = F.col("created_at")
     lateness = (F.unix_micros("loaded_at") - F.unix_micros(created)) / F.lit(3_600_000_000.0)
-    start_micros = F.unix_micros(F.to_utc_timestamp(F.lit(feed_start).cast("timestamp_ntz"), "UTC"))
+    start = dt.datetime.fromisoformat(feed_start).replace(tzinfo=dt.timezone.utc)
+    start_micros = F.lit(int(start.timestamp()) * 1_000_000)
     return feed.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(created.isNull()).alias("no_event_time"),

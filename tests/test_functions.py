@@ -12,8 +12,13 @@ from ledgerlens.operators.reports import amount_bucket
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/London"])
 def test_utc_wallclock_across_daylight_saving(spark, zone):
-    # 2024-11-03 05:30 UTC is inside New York's repeated hour; 2024-03-31 01:30 UTC inside London's gap
-    instants = [dt.datetime(2024, 11, 3, 5, 30, tzinfo=dt.timezone.utc), dt.datetime(2024, 3, 31, 1, 30, tzinfo=dt.timezone.utc)]
+    # 2024-11-03 05:30 UTC is inside New York's repeated hour, 2024-03-31 01:30 UTC inside
+    # London's skipped hour and 2024-03-10 07:30 UTC inside New York's skipped hour
+    instants = [
+        dt.datetime(2024, 11, 3, 5, 30, tzinfo=dt.timezone.utc),
+        dt.datetime(2024, 3, 31, 1, 30, tzinfo=dt.timezone.utc),
+        dt.datetime(2024, 3, 10, 7, 30, tzinfo=dt.timezone.utc),
+    ]
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
         df = spark.createDataFrame([(t,) for t in instants], "t timestamp")
@@ -56,3 +61,29 @@ def test_amount_bucket_is_exact(spark):
 def test_float_text(spark):
     df = spark.createDataFrame([(100.0,), (12.5,), (1e16,), (1e-06,), (None,)], "v double")
     assert [r[0] for r in df.select(float_text("v")).collect()] == ["100.0", "12.5", "1e+16", "1e-06", None]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_history_and_payment_times_ignore_the_session_zone(spark, zone):
+    from ledgerlens.operators.snapshot import invoice_status_history, time_to_payment
+
+    # made-up events around New York's spring-forward gap (02:00-03:00 local on 2024-03-10)
+    rows = [
+        (1, dt.datetime(2024, 3, 10, 2, 30), "open"),
+        (1, dt.datetime(2024, 3, 10, 3, 30), "paid"),
+        (1, dt.datetime(2024, 3, 10, 3, 45), "refunded"),
+    ]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        events = spark.createDataFrame(rows, "invoice_id long, created_at_utc timestamp_ntz, invoice_status string")
+        history = invoice_status_history(events)
+        ends = sorted((r["valid_from"], r["valid_to"]) for r in history.collect())
+        hours = [r["hours"] for r in time_to_payment(history).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ends == [
+        (dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 3, 30)),
+        (dt.datetime(2024, 3, 10, 3, 30), dt.datetime(2024, 3, 10, 3, 45)),
+        (dt.datetime(2024, 3, 10, 3, 45), None),
+    ]
+    assert hours == [1.0]
