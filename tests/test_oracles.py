@@ -30,3 +30,22 @@ def test_job_matches_reference_sql(spark, name, folder):
     want = con.execute(oracles.oracle_sql()[name]).fetchall()
     problems = compare_rows(got, want, ordered=name in ORDERED)
     assert not problems, "\n".join(problems)
+
+
+ZONE_SENSITIVE = [
+    "stage_invoices", "stage_organizations", "daily_balances", "threshold_monitor", "invoice_status_history",
+    "time_to_payment", "late_update_report", "currency_exposure_daily", "monthly_organization_summary",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_zone(spark, name):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = job_for(name)(spark, data_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = duck(data_dir).execute(oracles.oracle_sql()[name]).fetchall()
+    problems = compare_rows(got, want, ordered=name in ORDERED)
+    assert not problems, "\n".join(problems)
