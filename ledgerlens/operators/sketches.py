@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_start, utc_day
+from ledgerlens.session import ensure_checkpoint_dir
 
 QUANTILE_ACCURACY = 10_000  # rank error of at most 1/10000 of the group size
 
@@ -90,14 +91,15 @@ def approx_balance_quantiles(fact: DataFrame, qs=(0.01, 0.25, 0.5, 0.75, 0.99))
 def heavy_hitter_organizations(staged: DataFrame, share: float = 0.01) -> DataFrame:
     """Organizations holding at least ``share`` of all invoice rows.
 
-    Counting per organization is a partial aggregate (each task ships one
-    count per organization it saw), so the pass is exact: the reported counts
-    have zero error, inside any bound.  The total row count is one scalar
-    aggregate read before the grouped count.
+    One pass over the invoices counts rows per organization (a partial
+    aggregate: each task ships one count per organization it saw), so the
+    reported counts have zero error, inside any bound.  The counts, one row
+    per organization, are checkpointed and the total is summed from them.
     """
+    ensure_checkpoint_dir(staged.sparkSession)
     rows = staged.where(F.col("organization_id").isNotNull())
-    n = rows.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    counts = rows.groupBy("organization_id").agg(F.count(F.lit(1)).alias("approx_rows"))
+    counts = rows.groupBy("organization_id").agg(F.count(F.lit(1)).alias("approx_rows")).checkpoint()
+    n = counts.agg(F.sum("approx_rows").alias("n")).first()["n"] or 0
     return counts.where(F.col("approx_rows") >= F.lit(share * n)).select(
         "organization_id", "approx_rows", (F.col("approx_rows") / F.lit(float(n or 1))).alias("share")
     )
