@@ -97,3 +97,23 @@ def test_incremental_job_equals_full_rebuild(spark):
     assert _same(got, daily_balances(merged))
     base, feed = _inputs(spark, "odd")
     assert merged.count() == merge_feed(base, feed).count()
+
+
+def test_merge_picks_latest_event_then_latest_load(spark):
+    import datetime as dt
+
+    base, feed = _inputs(spark, "odd")
+    rows = base.unionByName(with_load_columns(feed)).where(F.col("invoice_id").isNotNull())
+    low = dt.datetime.min
+    best = {}
+    for r in rows.select("invoice_id", "created_at_utc", "loaded_at").collect():
+        key = (r["created_at_utc"] or low, r["loaded_at"] or low)
+        if r["invoice_id"] not in best or key > best[r["invoice_id"]]:
+            best[r["invoice_id"]] = key
+    merged = merge_feed(base, feed)
+    got = {
+        r["invoice_id"]: (r["created_at_utc"] or low, r["loaded_at"] or low)
+        for r in merged.select("invoice_id", "created_at_utc", "loaded_at").collect()
+    }
+    assert got == best
+    assert merged.exceptAll(rows.select(*SNAPSHOT_COLUMNS)).count() == 0
