@@ -44,21 +44,18 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _committed(self, name: str) -> dict[str, tuple[int, str]]:
-        """Committed versions: version -> (commit time, folder), first commit per version."""
+        """Committed versions: version -> (commit time, folder), first commit per version.
+
+        One glob over the commit markers lists them all in a single call.
+        """
         base = self.table_dir(name)
         fs = self._fs(base)
-        if not fs.exists(self._path(base)):
-            return {}
+        markers = fs.globStatus(self._path(f"{base}/v*/_SUCCESS")) or []
         found: dict[str, tuple[int, str]] = {}
-        for status in fs.listStatus(self._path(base)):
-            folder = status.getPath().getName()
-            if not status.isDirectory() or not folder.startswith("v"):
-                continue
-            marker = self._path(f"{base}/{folder}/_SUCCESS")
-            if not fs.exists(marker):
-                continue
+        for status in markers:
+            folder = status.getPath().getParent().getName()
             version = folder.split(".", 1)[0]
-            stamp = fs.getFileStatus(marker).getModificationTime()
+            stamp = status.getModificationTime()
             if version not in found or (stamp, folder) < found[version]:
                 found[version] = (stamp, folder)
         return found
