@@ -28,15 +28,27 @@ STATE = ["node", "hop", "dist", "root", "depth", "broken", "done"]
 
 
 def _jump(state: DataFrame) -> DataFrame:
-    """Advance unresolved pointers until no further invoice resolves."""
+    """Advance unresolved pointers until no further invoice resolves.
+
+    Resolved invoices never change again, so they are kept as append-only
+    checkpointed pieces; each round checkpoints only the (shrinking)
+    unresolved set.  The round's join pairs the unresolved set with every
+    invoice as a target; when the unresolved set is measured small, adaptive
+    execution broadcasts it instead of shuffling the targets.
+    """
+    done_pieces = [state.where(F.col("done"))]
+    active = state.where(~F.col("done")).checkpoint()
     previous = None
     while True:
-        active_count = state.where(~F.col("done")).count()
+        active_count = active.count()
         if active_count == 0 or active_count == previous:
-            return state
+            break
         previous = active_count
-        active = state.where(~F.col("done"))
-        target = state.select(
+        everything = done_pieces[0]
+        for piece in done_pieces[1:]:
+            everything = everything.unionByName(piece)
+        everything = everything.unionByName(active)
+        target = everything.select(
             F.col("node").alias("t_node"),
             F.col("hop").alias("t_hop"),
             F.col("dist").alias("t_dist"),
@@ -53,8 +65,13 @@ def _jump(state: DataFrame) -> DataFrame:
             F.when(F.col("t_done"), F.col("dist") + F.col("t_depth")).alias("depth"),
             F.when(F.col("t_done"), F.col("t_broken")).alias("broken"),
             F.col("t_done").alias("done"),
-        )
-        state = state.where(F.col("done")).unionByName(stepped).checkpoint()
+        ).checkpoint()
+        done_pieces.append(stepped.where(F.col("done")))
+        active = stepped.where(~F.col("done"))
+    out = active
+    for piece in done_pieces:
+        out = out.unionByName(piece)
+    return out
 
 
 def _initial_state(snapshot: DataFrame) -> DataFrame:
