@@ -7,7 +7,7 @@ from ledgerlens.sources.landing import (
     read_landing,
     register_landing,
 )
-from ledgerlens.sources.query import MonitoringError, read_query
+from ledgerlens.sources.query import MonitoringError, read_database_query, read_query
 from ledgerlens.sources.store import TableStore, default_store
 
 __all__ = [
@@ -17,6 +17,7 @@ __all__ = [
     "default_store",
     "landing_path",
     "load_seed",
+    "read_database_query",
     "read_landing",
     "read_query",
     "register_landing",

@@ -28,3 +28,36 @@ def read_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataF
         return lower_case_columns(df)
     except Exception as exc:
         raise MonitoringError(f"{ERROR_PREFIX}{exc}") from exc
+
+
+def read_database_query(
+    spark: SparkSession,
+    url: str,
+    sql: str,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Run ``sql`` in an external database over JDBC and return its rows, read in parallel.
+
+    With a numeric ``partition_column`` and its bounds, Spark splits the read
+    into ``num_partitions`` range queries, one per task, instead of pulling
+    every row through one connection.  Column names come back lower-cased,
+    and failures raise :class:`MonitoringError` like :func:`read_query`.
+    """
+    try:
+        reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"({sql}) q")
+        if partition_column is not None:
+            reader = (
+                reader.option("partitionColumn", partition_column)
+                .option("lowerBound", lower_bound)
+                .option("upperBound", upper_bound)
+                .option("numPartitions", num_partitions)
+            )
+        for key, value in (properties or {}).items():
+            reader = reader.option(key, value)
+        return lower_case_columns(reader.load())
+    except Exception as exc:
+        raise MonitoringError(f"{ERROR_PREFIX}{exc}") from exc
