@@ -28,3 +28,33 @@ def test_monitor_filter_reaches_the_scan(spark):
     plan = jobs.threshold_monitor(spark, data)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(amount)" in plan
     assert "GreaterThan(amount,1000000" in plan
+
+
+def _plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_digest_takes_top_k_without_sorting_all_breaches(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = _plan(jobs.balance_alert_digest(spark, data))
+    assert "TakeOrderedAndProject(limit=5" in plan
+    assert "rangepartitioning" not in plan
+
+
+def test_configured_monitors_limit_top_k_per_partition(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = _plan(jobs.run_configured_monitors(spark, data))
+    assert "WindowGroupLimit" in plan
+
+
+def test_fact_uses_one_window_operator(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    fact = jobs._fact(spark, data)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Window [") == 1
+    assert plan.count("Sort [") == 1
