@@ -94,31 +94,45 @@ def apply_feed_batch(store, table: str, feed_staged: DataFrame, batch_id: int) -
     return store.publish(merged, table, version=version)
 
 
-def refresh_fact_from_versions(
-    fact: DataFrame, rows_before: DataFrame, rows_after: DataFrame, changes: DataFrame
-) -> DataFrame:
-    """Refresh ``fact`` from unreduced snapshot rows (a base plus change versions).
+def affected_from_versions(rows_before: DataFrame, rows_after: DataFrame, changes: DataFrame) -> DataFrame:
+    """Organizations of the changed invoices before and after, from unreduced version rows.
 
-    ``rows_before`` and ``rows_after`` hold every stored version of every
-    invoice before and after the changes; the snapshot is their reduction
-    per invoice id.  Instead of reducing them whole, this reduces only what
-    the refresh needs, which gives the same result:
-
-    * the organizations of the changed invoices come from reducing only the
-      changed invoices' rows, before and after;
-    * an invoice whose newest version belongs to an affected organization
-      has at least one row in that organization, so only invoices with such
-      a row are reduced, and the winners outside the affected set dropped.
+    Only the changed invoices' rows are reduced, so the cost follows the
+    changes, not the snapshot.
     """
     ids = changes.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
     winners = lambda rows: latest_version_per_invoice(rows.join(ids, "invoice_id", "left_semi"))
-    orgs = (
+    return (
         winners(rows_before).select("organization_id")
         .unionByName(winners(rows_after).select("organization_id"))
         .distinct()
     )
+
+
+def refresh_fact_for(fact: DataFrame, rows_after: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Recompute the fact of ``orgs`` from unreduced version rows; keep everyone else's rows.
+
+    An invoice whose newest version belongs to an affected organization has
+    at least one row in that organization, so only invoices with such a row
+    are reduced, and the winners outside the affected set are dropped.
+    """
     candidates = _key_is(rows_after, orgs, "left_semi").select("invoice_id").distinct()
     reduced = latest_version_per_invoice(rows_after.join(candidates, "invoice_id", "left_semi"))
     redone = daily_balances(_key_is(reduced, orgs, "left_semi").select(*SNAPSHOT_COLUMNS))
     kept = _key_is(fact.select(*FACT_COLUMNS), orgs, "left_anti")
     return kept.unionByName(redone)
+
+
+def refresh_fact_from_versions(
+    fact: DataFrame, rows_before: DataFrame, rows_after: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """Refresh ``fact`` from unreduced snapshot rows (a base plus change versions).
+
+    ``rows_before`` and ``rows_after`` hold every stored version of every
+    invoice before and after the changes; the snapshot is their reduction
+    per invoice id.  Instead of reducing them whole, this reduces only the
+    changed invoices (to find the affected organizations) and the invoices
+    with a row in an affected organization, which gives the same result.
+    """
+    orgs = affected_from_versions(rows_before, rows_after, changes)
+    return refresh_fact_for(fact, rows_after, orgs)

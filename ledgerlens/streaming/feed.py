@@ -34,10 +34,10 @@ from ledgerlens.operators.balances import daily_balances
 from ledgerlens.operators.quality import invoice_row_problems
 from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, with_load_columns
 from ledgerlens.operators.staging import stage_invoices
-from ledgerlens.plans.incremental import refresh_fact_from_versions
+from ledgerlens.plans.incremental import affected_from_versions, refresh_fact_for
 from ledgerlens.operators.staging import STAGED_INVOICES_SQL
 from ledgerlens.schemas import ACCEPTED_STATUSES, FACT_COLUMNS, INVOICE_UPDATES_LANDING, INVOICES_LANDING
-from ledgerlens.session import checkpoint_root, input_key
+from ledgerlens.session import checkpoint_root, ensure_checkpoint_dir, input_key
 from ledgerlens.sources.store import TableStore
 
 INITIAL = 0
@@ -167,6 +167,7 @@ class FeedMaintainer(_EpochWriter):
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         t = self.tables
         number = epoch_id + 1
+        ensure_checkpoint_dir(batch.sparkSession)
         last = t.alerts if self.with_alerts else (t.fact if self.with_balances else t.deltas)
         if self.committed(last, number):
             return
@@ -174,10 +175,15 @@ class FeedMaintainer(_EpochWriter):
         changes = self.store.publish(changes, t.deltas, version=version_name(number))
         if self.with_balances:
             before, after = snapshot_rows(self.store, t, number - 1), snapshot_rows(self.store, t, number)
-            fact = refresh_fact_from_versions(self.previous(t.fact, number), before, after, changes)
+            orgs = affected_from_versions(before, after, changes).checkpoint()
+            fact = refresh_fact_for(self.previous(t.fact, number), after, orgs)
             fact = self.store.publish(fact.select(*FACT_COLUMNS), t.fact, version=version_name(number))
             if self.with_alerts:
-                self.store.publish(alert_rows(fact), t.alerts, version=version_name(number))
+                keys = orgs.select(F.col("organization_id").alias("_org"))
+                old = self.previous(t.alerts, number)
+                kept = old.join(keys, old["id"].eqNullSafe(keys["_org"]), "left_anti")
+                touched = fact.join(keys, fact["organization_id"].eqNullSafe(keys["_org"]), "left_semi")
+                self.store.publish(kept.unionByName(alert_rows(touched)), t.alerts, version=version_name(number))
         if number % self.compact_every == 0:
             self.store.publish(self.snapshot(number), t.snapshot, version=version_name(number))
 
