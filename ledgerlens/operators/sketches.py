@@ -1,8 +1,8 @@
 """Approximate summaries with mergeable sketches, for dashboards over long histories.
 
-Each one is a single aggregate whose per-partition state is bounded (HLL
-registers, quantile summaries), so it is one pass over the data with a small
-shuffle, whatever the size of the groups.
+Each reads the data once and keeps bounded state per task (HLL registers,
+quantile summaries, one partial count per key), so the shuffle stays small
+whatever the size of the groups.
 """
 
 from __future__ import annotations
