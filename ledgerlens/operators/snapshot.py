@@ -72,12 +72,18 @@ def merge_feed(snapshot: DataFrame, feed_staged: DataFrame, through_batch: int |
 
 
 def status_events(*staged: DataFrame) -> DataFrame:
-    """Distinct (invoice, event time, status) events of staged invoice sources."""
+    """Distinct (invoice, event time, status) events of staged invoice sources.
+
+    Events are hash-partitioned by invoice id once; that partitioning serves
+    both the de-duplication and every later per-invoice window, so the
+    history costs one shuffle.
+    """
     rows = None
     for df in staged:
         part = df.select("invoice_id", "created_at_utc", "invoice_status")
         rows = part if rows is None else rows.unionByName(part)
-    return rows.where(F.col("invoice_id").isNotNull() & F.col("created_at_utc").isNotNull()).distinct()
+    valid = rows.where(F.col("invoice_id").isNotNull() & F.col("created_at_utc").isNotNull())
+    return valid.repartition("invoice_id").distinct()
 
 
 def invoice_status_history(*staged: DataFrame) -> DataFrame:
