@@ -35,8 +35,9 @@ MONEY_SUM = T.DecimalType(38, 4)
 
 
 def _last(value: str | Column, order: str = "balance_date") -> Column:
+    """The value on the last date; a null date counts as the earliest, so it serves only where no other is."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.max_by(v, F.col(order))
+    return F.max_by(v, F.coalesce(F.col(order), F.lit("0001-01-01").cast("date")))
 
 
 # -- star joins with the dimension -------------------------------------------
@@ -102,7 +103,7 @@ def monthly_organization_summary(staged: DataFrame, fact: DataFrame) -> DataFram
     signed = signed_usd_amount()
     status = F.col("invoice_status")
     inv = staged.groupBy("organization_id", month_start("created_at_utc").alias("month")).agg(
-        F.sum(F.when(status == "paid", signed)).alias("paid"),
+        F.sum(F.when((status == "paid") & (signed > 0), signed)).alias("paid"),
         F.sum(F.when(status == "refunded", F.abs(signed))).alias("refunded"),
         F.count("invoice_id").alias("invoices"),
     )
@@ -607,7 +608,7 @@ with r as (
 ),
 per_org as (
   select legal_entity_country_code, organization_id, month,
-         arg_max_null(balance_usd, balance_date) as end_balance, sum(daily_balance_change_usd) as net
+         arg_max_null(balance_usd, coalesce(balance_date, date '0001-01-01')) as end_balance, sum(daily_balance_change_usd) as net
   from r group by 1, 2, 3
 )
 select legal_entity_country_code, month, count(distinct organization_id) as organizations,
@@ -620,14 +621,14 @@ MONTHLY_ORGANIZATION_SUMMARY_SQL = f"""
 with s as (select *, {_SIGNED} as signed, cast(date_trunc('month', created_at_utc) as date) as month from ({_STG}) x),
 inv as (
   select organization_id, month,
-         cast(coalesce(sum(case when invoice_status = 'paid' then signed end), 0) as decimal(38,14)) as paid_usd,
+         cast(coalesce(sum(case when invoice_status = 'paid' and signed > 0 then signed end), 0) as decimal(38,14)) as paid_usd,
          cast(coalesce(sum(case when invoice_status = 'refunded' then abs(signed) end), 0) as decimal(38,14)) as refunded_usd,
          count(invoice_id) as invoices
   from s group by 1, 2
 ),
 bal as (
   select organization_id, cast(date_trunc('month', balance_date) as date) as month,
-         arg_max_null(balance_usd, balance_date) as end_balance_usd
+         arg_max_null(balance_usd, coalesce(balance_date, date '0001-01-01')) as end_balance_usd
   from ({_FACT}) f group by 1, 2
 )
 select inv.organization_id, inv.month, inv.paid_usd, inv.refunded_usd, inv.invoices, bal.end_balance_usd

@@ -570,7 +570,7 @@ def organization_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_change_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each organization's balance forecast for the 30 days after its last fact row."""
+    """Each organization's balance forecast for the 30 days after the end of the data."""
     from ledgerlens.operators.learning import balance_trend_forecast
 
     return balance_trend_forecast(_fact(spark, data_dir), horizon=30)

@@ -112,7 +112,8 @@ def publish_alerts(
     """Append one alert row per monitor digest for ``run_date`` and deliver it.
 
     Delivery is tried only when the monitor has a channel and a notifier is
-    given; a delivery error is recorded as ``delivered = false`` with a
+    given; a monitor that failed has no message and counts as not delivered;
+    a delivery error is recorded as ``delivered = false`` with a
     warning and never fails the job, and no channel gives ``delivered =
     null``.  The digests are one row per configured monitor, so handing their
     messages to the notifier on the driver moves only those few rows.  The
@@ -123,11 +124,15 @@ def publish_alerts(
     spark = digests.sparkSession
     channels = {cm.monitor_id: cm.channel for cm in monitors}
     delivered: dict[int, bool | None] = {}
-    for row in digests.select("monitor_id", "message").collect():
+    for row in digests.select("monitor_id", "message", "error").collect():
         channel = channels.get(row["monitor_id"])
         if not channel or notify is None:
             delivered[row["monitor_id"]] = None
             continue
+        if row["message"] is None:
+            warnings.warn(f"Monitor {row['monitor_id']} failed and has nothing to send: {row['error']}", stacklevel=2)
+            delivered[row["monitor_id"]] = False
+            continue
         try:
             notify(channel, row["message"])
             delivered[row["monitor_id"]] = True
@@ -168,6 +173,13 @@ def read_alerts(store: TableStore, run_date=None) -> DataFrame:
     return alerts.select("monitor_id", "run_date", "channel", "breach_count", "message", "delivered")
 
 
+def _content_key(table: DataFrame) -> str:
+    """Changes whenever a file of ``table`` is added, removed or written again."""
+    file = F.col("_metadata")
+    files = table.select(F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"]).alias("file")).distinct()
+    return str(files.agg(F.count("*"), F.bit_xor("file")).first())
+
+
 def daily_scheduled_run(
     invoices: DataFrame,
     organizations: DataFrame,
@@ -182,11 +194,10 @@ def daily_scheduled_run(
     Test failures do not stop monitoring.  Every output version is named by
     the run date and the input files, so starting again after a stop at any
     step rewrites nothing that was already committed and ends with the same
-    tables as one uninterrupted run, while a run over other inputs never
-    reuses them.  Returns one row per step with the rows it wrote.
+    tables as one uninterrupted run, while a run with changed files, rules or
+    monitors never reuses them.  Returns one row per step with the rows it wrote.
     """
-    files = sorted(invoices.inputFiles()) + sorted(organizations.inputFiles())
-    version = f"run-{run_date}-{input_key(*files)}"
+    version = f"run-{run_date}-{input_key(_content_key(invoices), _content_key(organizations), repr(rules), repr(monitors))}"
     refreshed = refresh_models(invoices, organizations, rules, store, as_of=run_date, version=version)
     digests = store.publish(run_monitors(refreshed.models, monitors), "monitor_digests", version=version)
     alerts = publish_alerts(digests, monitors, run_date, store, notify)

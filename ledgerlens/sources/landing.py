@@ -36,20 +36,21 @@ def register_landing(spark: SparkSession, data_dir: str, tables=("invoices", "or
         read_landing(spark, data_dir, t).createOrReplaceTempView(t)
 
 
-def read_seed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_seed_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read a folder of header CSV files strictly with the declared schema.
 
     ``FAILFAST`` turns a field that does not parse as its type, or a row with
     the wrong number of fields, into a failed load instead of a null.  The
     header is checked against the schema's names.  Values are not trimmed,
-    empty fields are null, and quoted fields may span lines.
+    empty fields are null.  Quoted fields may span lines only with
+    ``multi_line``, which makes every file the work of a single task.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
