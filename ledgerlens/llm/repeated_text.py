@@ -10,6 +10,7 @@ task are cut again by longer grams, until every stretch is one string.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 from collections.abc import Iterator
 
@@ -23,8 +24,9 @@ from ledgerlens.llm.suffix_array import repeated_starts
 
 LENGTH = 200
 #: Gram lengths as shares of the string length; the last makes each string its own group.
-GRAMS = (0.16, 0.64, 0.92, 1.0)
-GROUP_BYTES = 1 << 17
+GRAMS = (0.5, 0.8, 0.95, 1.0)
+#: Small groups keep the lists of a suffix array in the CPU's cache.
+GROUP_BYTES = 1 << 14
 LARGEST_GROUP = 1 << 22
 
 _U = np.uint64
@@ -133,7 +135,11 @@ def _cut(length: int, gram: int):
 def _sort(length: int):
     def sort(group: pd.DataFrame) -> pd.DataFrame:
         group = group.groupby("stretch", as_index=False).agg({"weight": "sum", "data": "first"})
-        found = repeated_starts([bytes(x) for x in group["data"]], length)
+        gc.disable()  # many small lists and no cycles
+        try:
+            found = repeated_starts([bytes(x) for x in group["data"]], length)
+        finally:
+            gc.enable()
         rows = []
         for stretch, weight, data, starts in zip(group["stretch"], group["weight"], group["data"], found, strict=True):
             if weight > 1:

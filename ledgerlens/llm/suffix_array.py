@@ -9,6 +9,7 @@ puts every group in order.  No step renames symbols or recurses.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 
@@ -17,29 +18,43 @@ def suffix_array(symbols: Sequence[int]) -> list[int]:
     n = len(symbols)
     if n == 0:
         return []
-    group, members, below, above = _by_first_symbol(symbols)
+    group, members, below, above, size = _by_first_symbol(symbols)
     previous = [-1] * n
     # free[i + 1] leads to the nearest position <= i whose group is still to come.
     free = list(range(n + 1))
     processed: list[list[int]] = []
     current = below[0]
     while current:
-        own = [i for i in members[current] if group[i] == current]
-        members[current] = own
-        if own:
-            processed.append(own)
-            for i in own:
-                free[i + 1] = i
-            pointed: dict[int, int] = {}
-            for i in own:
-                top = free[i]
-                while free[top] != top:
-                    free[top] = top = free[free[top]]
-                free[i + 1] = top
-                previous[i] = top - 1
-                if top:
-                    pointed[top - 1] = pointed.get(top - 1, 0) + 1
-            _promote(pointed, group, members, below, above)
+        own = members[current]
+        if len(own) != size[current]:
+            own = members[current] = [i for i in own if group[i] == current]
+        processed.append(own)
+        for i in own:
+            free[i + 1] = i
+        tops = []
+        for i in own:
+            top = free[i]
+            while free[top] != top:
+                free[top] = top = free[free[top]]
+            free[i + 1] = top
+            previous[i] = top - 1
+            if top:
+                tops.append(top - 1)
+        if len(tops) == 1:
+            # The usual case, without the bookkeeping of several pointers.
+            i = tops[0]
+            old = group[i]
+            if size[old] > 1:
+                size[old] -= 1
+                group[i] = new = len(members)
+                members.append(tops)
+                size.append(1)
+                higher = above[old]
+                below.append(old)
+                above.append(higher)
+                below[higher] = above[old] = new
+        elif tops:
+            _promote(tops, group, members, below, above, size)
         current = below[current]
     return _in_order(n, processed, group, previous)
 
@@ -57,21 +72,24 @@ def _by_first_symbol(symbols):
         below[number - 1] = number
         below.append(0)
         above.append(number - 1)
-    return group, members, below, above
+    return group, members, below, above, [len(x) for x in members]
 
 
-def _promote(pointed, group, members, below, above):
+def _promote(tops, group, members, below, above, size):
     """Lift the suffixes pointed to above the rest of their groups, those with more pointers higher."""
-    if len(pointed) == 1:
-        sets = [(group[i], [i]) for i in pointed]
-    else:
-        split: dict[tuple[int, int], list[int]] = {}
-        for i, times in pointed.items():
-            split.setdefault((-times, group[i]), []).append(i)
-        sets = [(key[1], split[key]) for key in (sorted(split) if len(split) > 1 else split)]
-    for old, lifted in sets:
+    split: dict[tuple[int, int], list[int]] = {}
+    for i, times in Counter(tops).items():
+        old = group[i]
+        if size[old] > 1:
+            split.setdefault((-times, old), []).append(i)
+    for key in sorted(split) if len(split) > 1 else split:
+        old, lifted = key[1], split[key]
+        if len(lifted) == size[old]:
+            continue  # nothing would stay behind
+        size[old] -= len(lifted)
         new = len(members)
         members.append(lifted)
+        size.append(len(lifted))
         for i in lifted:
             group[i] = new
         higher = above[old]
