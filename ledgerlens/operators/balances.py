@@ -38,20 +38,23 @@ def daily_activity(staged: DataFrame, refund_rate: str = "invoice_fx_rate") -> D
 
     Null organization and null day form their own groups; a day whose signed
     amounts are all null has a null change, while one other status in the
-    same day makes it 0.
+    same day makes it 0.  ``daily_amounts_count`` is the number of signed
+    amounts that aren't null.
     """
     status = F.col("invoice_status")
+    signed = signed_usd_amount(refund_rate=refund_rate)
     return staged.groupBy(
         F.col("organization_id"), utc_day("created_at_utc").alias("balance_date")
     ).agg(
-        F.sum(signed_usd_amount(refund_rate=refund_rate)).cast(USD).alias("daily_balance_change_usd"),
+        F.sum(signed).cast(USD).alias("daily_balance_change_usd"),
         F.count("invoice_id").alias("daily_invoices_count"),
         F.count(F.when(status == "paid", F.col("invoice_id"))).alias("daily_invoices_paid_count"),
         F.count(F.when(status == "refunded", F.col("invoice_id"))).alias("daily_invoices_refunded_count"),
+        F.count(signed).alias("daily_amounts_count"),
     )
 
 
-def balances_from_activity(daily: DataFrame) -> DataFrame:
+def balances_from_activity(daily: DataFrame, *extra: str) -> DataFrame:
     """Running balance, previous row and change percentage over daily rows.
 
     "Previous" is the organization's preceding row, not the preceding
@@ -59,7 +62,8 @@ def balances_from_activity(daily: DataFrame) -> DataFrame:
     first non-null one.  The previous balance is the same running sum over
     the frame that ends one row earlier, which equals the preceding row's
     balance (null on the first row, and while all earlier changes are null),
-    so all three columns come from one window operator over one sort.
+    so all three columns come from one window operator over one sort.  Columns
+    of ``daily`` named in ``extra`` follow the fact's own.
     """
     w = _org_window()
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -75,6 +79,7 @@ def balances_from_activity(daily: DataFrame) -> DataFrame:
         *FACT_COLUMNS[:9],
         day_gap("balance_date", "previous_balance_date").alias("days_since_last_balance_change"),
         percent_change("balance_usd", "previous_balance_usd").alias("balance_change_percentage"),
+        *extra,
     )
 
 

@@ -16,10 +16,12 @@ def duplicate_invoice_report(invoices: DataFrame) -> DataFrame:
     """Invoice ids held by more than one row after sign removal.
 
     ``versions`` counts distinct staged rows (all 14 columns, nulls equal) and
-    ``signs`` the distinct raw signs.  Rows are first reduced to distinct
-    (id, staged row, sign) combinations, so exact repeats collapse before the
-    shuffle by id.
+    ``signs`` the distinct raw signs.  Ids are counted
+    alone first, so only the rows of repeated ids are compared in full.
     """
+    key = F.abs("invoice_id")
+    repeated = invoices.groupBy(key.alias("repeated_id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    invoices = invoices.join(repeated, key == repeated["repeated_id"], "left_semi")
     staged = stage_invoices(invoices, keep=("invoice_id",)).withColumn(
         "_sign", F.signum("landing_invoice_id").cast("int")
     )

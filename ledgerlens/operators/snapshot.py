@@ -4,10 +4,9 @@ Invoices are current-state records: a later event for the same invoice
 replaces the earlier one.  The winner per invoice id is the row with the
 latest ``created_at_utc`` (null loses), then the latest ``loaded_at`` (landing
 rows, with a null ``loaded_at``, count as loaded before any feed batch).
-Picking it with ``max_by`` over an ordering struct is a partial aggregate:
-repeated versions of one invoice combine before the shuffle, and the choice
-is a commutative, idempotent merge, so applying feed batches one at a time,
-in any grouping, or twice, gives the same snapshot as applying them at once.
+The choice is a commutative, idempotent merge, so applying feed batches one at
+a time, in any grouping, or twice, gives the same snapshot as applying them at
+once.
 """
 
 from __future__ import annotations
@@ -36,19 +35,19 @@ def with_load_columns(staged: DataFrame) -> DataFrame:
 def latest_version_per_invoice(rows: DataFrame) -> DataFrame:
     """One row per non-null invoice id: the latest version by event time, then load time.
 
-    The remaining columns break exact ties deterministically.
+    Rows are dealt out by invoice id and sorted once; the first of each id
+    stays.  A hash of the whole row breaks exact ties the same way each time.
     """
-    payload = [c for c in rows.columns if c != "invoice_id"]
-    order = F.struct(
-        F.col("created_at_utc"),
-        F.col("loaded_at") if "loaded_at" in rows.columns else F.lit(None).cast("timestamp"),
-        *[F.col(c) for c in payload],
-    )
+    latest = [F.col("created_at_utc").desc_nulls_last()]
+    if "loaded_at" in rows.columns:
+        latest.append(F.col("loaded_at").desc_nulls_last())
+    order = Window.partitionBy("invoice_id").orderBy(*latest, F.xxhash64(*sorted(rows.columns)))
     return (
         rows.where(F.col("invoice_id").isNotNull())
-        .groupBy("invoice_id")
-        .agg(F.max_by(F.struct(*payload), order).alias("r"))
-        .select("invoice_id", *[F.col(f"r.{c}").alias(c) for c in payload])
+        .repartition("invoice_id")
+        .withColumn("version_rank", F.row_number().over(order))
+        .where("version_rank = 1")
+        .drop("version_rank")
     )
 
 

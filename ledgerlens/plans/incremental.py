@@ -1,18 +1,18 @@
 """Incremental maintenance of the invoice snapshot and the balance fact.
 
-A change to one invoice can alter every later balance of its organization
-(and of the organization it moved away from), so the unit of recomputation
-is the organization's whole history.  The refresh therefore:
-
-1. merges the change rows into the snapshot (see :mod:`ledgerlens.operators.snapshot`);
-2. finds the affected organizations: those of the changed invoices before
-   and after the merge;
-3. recomputes the fact for those organizations only, from the merged
-   snapshot, and keeps every other organization's rows as they were.
-
-The result equals a full rebuild over the merged snapshot.  Organization
-keys are compared null-safely, so the group of invoices without an
-organization is refreshed like any other.
+The stored fact carries, besides its published columns, how many signed
+amounts each day holds.  That makes every day a set of totals that can be
+moved: a changed invoice is taken out of its old organization and day and put
+into its new ones.  A refresh therefore
+
+1. looks up the old and the new version of the changed invoices only;
+2. adds the difference to the daily totals of the organizations they touch;
+3. runs the balance window again over those organizations' days, and keeps
+   every other organization's rows as they were.
+
+The invoices themselves are never aggregated again, and the result equals a
+full rebuild over the merged snapshot.  Organization keys are compared
+null-safely, so invoices without an organization are refreshed like any other.
 """
 
 from __future__ import annotations
@@ -20,119 +20,124 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.balances import daily_balances
-from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, merge_feed, with_load_columns
-from ledgerlens.schemas import FACT_COLUMNS
+from ledgerlens.operators.balances import balances_from_activity, daily_activity
+from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, with_load_columns
+from ledgerlens.schemas import FACT_COLUMNS, USD
+from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.sources.store import TableStore
 
+DAY = ("organization_id", "balance_date")
+AMOUNTS = "daily_amounts_count"
+TOTALS = (
+    "daily_balance_change_usd",
+    "daily_invoices_count",
+    "daily_invoices_paid_count",
+    "daily_invoices_refunded_count",
+    AMOUNTS,
+)
+STORED_FACT_COLUMNS = (*FACT_COLUMNS, AMOUNTS)
 
-def affected_organizations(snapshot: DataFrame, merged: DataFrame, changes: DataFrame) -> DataFrame:
-    """Distinct organization ids (null included) of changed invoices, before and after the merge."""
-    ids = changes.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
-    before = snapshot.join(ids, "invoice_id", "left_semi").select("organization_id")
-    after = merged.join(ids, "invoice_id", "left_semi").select("organization_id")
-    return before.unionByName(after).distinct()
 
+def stored_fact(snapshot: DataFrame) -> DataFrame:
+    """The balance fact over a snapshot, with the count that later refreshes need."""
+    return balances_from_activity(daily_activity(snapshot), AMOUNTS)
 
-def _key_is(df: DataFrame, orgs: DataFrame, how: str) -> DataFrame:
-    keys = orgs.select(F.col("organization_id").alias("affected_org"))
-    return df.join(keys, df["organization_id"].eqNullSafe(keys["affected_org"]), how).drop("affected_org")
 
+def _of(df: DataFrame, orgs: DataFrame, how: str) -> DataFrame:
+    keys = orgs.select(F.col("organization_id").alias("touched_org"))
+    return df.join(keys, df["organization_id"].eqNullSafe(keys["touched_org"]), how).drop("touched_org")
 
-def refresh_fact(fact: DataFrame, before: DataFrame, after: DataFrame, changes: DataFrame) -> DataFrame:
-    """The fact after a snapshot moved from ``before`` to ``after`` through ``changes``.
 
-    Rows of organizations the changes did not touch are kept as they are;
-    the touched organizations' whole history is recomputed from ``after``.
-    """
-    orgs = affected_organizations(before, after, changes)
-    kept = _key_is(fact.select(*FACT_COLUMNS), orgs, "left_anti")
-    redone = daily_balances(_key_is(after, orgs, "left_semi").select(*SNAPSHOT_COLUMNS))
-    return kept.unionByName(redone)
-
-
-def refresh_balances_for_changes(
-    snapshot: DataFrame, fact: DataFrame, changes: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Merge staged ``changes`` into ``snapshot`` and refresh ``fact`` for affected organizations.
+def daily_moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a change of invoices from ``before`` to ``after`` adds to each organization's daily totals.
 
-    ``snapshot`` must be one row per invoice id (as the merge produces) and
-    ``fact`` the balance fact over it.  Returns ``(merged_snapshot, new_fact)``.
+    Both hold one row for each changed invoice.  The rows are checkpointed:
+    there are at most two for each change, and a refresh reads them twice.
     """
-    base = with_load_columns(snapshot)
-    merged = merge_feed(base, changes)
-    return merged, refresh_fact(fact, base, merged, with_load_columns(changes))
+    removed = daily_activity(before).select(*DAY, *[(-F.col(c)).alias(c) for c in TOTALS])
+    ensure_checkpoint_dir(before.sparkSession)
+    return removed.unionByName(daily_activity(after).select(*DAY, *TOTALS)).checkpoint()
 
 
-def refresh_balances_for_feed(landing_rows: DataFrame, landing_fact: DataFrame, feed_staged: DataFrame) -> DataFrame:
-    """The balance fact after applying a staged change feed to staged landing rows.
+def refresh_fact(fact: DataFrame, moves: DataFrame) -> DataFrame:
+    """The stored fact after its daily totals changed by ``moves``.
 
-    ``landing_rows`` are reduced to the current snapshot first; ``landing_fact``
-    is ignored in favor of the fact over that snapshot, since a fact over raw
-    rows with repeated versions is not the fact of any snapshot.
+    A day that lost its last invoice disappears, and a day left without any
+    signed amount has a null change again.
     """
-    snap = latest_version_per_invoice(with_load_columns(landing_rows)).select(*SNAPSHOT_COLUMNS)
-    _, new_fact = refresh_balances_for_changes(snap, daily_balances(snap), feed_staged)
-    return new_fact
+    orgs = moves.select("organization_id").distinct()
+    totals = (
+        _of(fact, orgs, "left_semi").select(*DAY, *TOTALS)
+        .unionByName(moves)
+        .groupBy(*DAY)
+        .agg(*[F.sum(c).alias(c) for c in TOTALS])
+        .where(F.col("daily_invoices_count") > 0)
+    )
+    change = F.when(F.col(AMOUNTS) > 0, F.col("daily_balance_change_usd")).cast(USD)
+    redone = balances_from_activity(totals.withColumn("daily_balance_change_usd", change), AMOUNTS)
+    return _of(fact.select(*STORED_FACT_COLUMNS), orgs, "left_anti").unionByName(redone)
 
 
-def apply_feed_batch(store, table: str, feed_staged: DataFrame, batch_id: int) -> DataFrame:
-    """Apply one load batch of the staged feed to the stored snapshot ``table``.
+def versions_of(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The current version in ``rows`` of each invoice that ``changes`` mention."""
+    ids = changes.select("invoice_id").distinct()
+    return latest_version_per_invoice(rows.join(ids, "invoice_id", "left_semi")).select(*SNAPSHOT_COLUMNS)
 
-    The result is published as the snapshot version named by the batch, so
-    applying a batch that is already applied writes nothing, and batches are
-    applied in ``batch_id`` order by calling this once per batch.  The table
-    must hold an initial version (the landing snapshot) before the first
-    batch; each batch is merged onto the newest committed version.
-    """
-    version = f"v{batch_id:012d}"
-    if version in store.versions(table):
-        return store.read_version(table, version)
-    applied = [int(v[1:13]) for v in store.versions(table) if v[1:13].isdigit()]
-    if applied and max(applied) > batch_id:
-        raise ValueError(f"batch {batch_id} is older than the applied batch {max(applied)}")
-    merged = merge_feed(store.read(table), feed_staged.where(F.col("batch_id") == F.lit(batch_id)))
-    return store.publish(merged, table, version=version)
 
+def batch_version(batch_id: int) -> str:
+    return f"v{batch_id:012d}"
 
-def affected_from_versions(rows_before: DataFrame, rows_after: DataFrame, changes: DataFrame) -> DataFrame:
-    """Organizations of the changed invoices before and after, from unreduced version rows.
 
-    Only the changed invoices' rows are reduced, so the cost follows the
-    changes, not the snapshot.
-    """
-    ids = changes.where(F.col("invoice_id").isNotNull()).select("invoice_id").distinct()
-    winners = lambda rows: latest_version_per_invoice(rows.join(ids, "invoice_id", "left_semi"))
-    return (
-        winners(rows_before).select("organization_id")
-        .unionByName(winners(rows_after).select("organization_id"))
-        .distinct()
-    )
+def _applied(store: TableStore, table: str) -> int | None:
+    """The last batch that the stored ``table`` holds (0: the landing rows alone), or None without a table."""
+    return max((int(v[1:]) for v in store.versions(table)), default=None)
 
 
-def refresh_fact_for(fact: DataFrame, rows_after: DataFrame, orgs: DataFrame) -> DataFrame:
-    """Recompute the fact of ``orgs`` from unreduced version rows; keep everyone else's rows.
+def _unseen(feed: DataFrame, applied: int) -> DataFrame:
+    """Feed rows after batch ``applied``; rows without a batch always count, as merging them again changes nothing."""
+    return feed.where((F.col("batch_id") > F.lit(applied)) | F.col("batch_id").isNull())
 
-    An invoice whose newest version belongs to an affected organization has
-    at least one row in that organization, so only invoices with such a row
-    are reduced, and the winners outside the affected set are dropped.
-    """
-    candidates = _key_is(rows_after, orgs, "left_semi").select("invoice_id").distinct()
-    reduced = latest_version_per_invoice(rows_after.join(candidates, "invoice_id", "left_semi"))
-    redone = daily_balances(_key_is(reduced, orgs, "left_semi").select(*SNAPSHOT_COLUMNS))
-    kept = _key_is(fact.select(*FACT_COLUMNS), orgs, "left_anti")
-    return kept.unionByName(redone)
 
+def apply_feed(store: TableStore, table: str, landing: DataFrame, feed: DataFrame) -> DataFrame:
+    """Bring the stored snapshot ``table`` up to the newest batch of the staged ``feed``.
 
-def refresh_fact_from_versions(
-    fact: DataFrame, rows_before: DataFrame, rows_after: DataFrame, changes: DataFrame
+    The first call stores the snapshot of the staged ``landing`` rows.  Each
+    version is named by the last batch it holds.  Batches up to that one are
+    skipped; all later ones are merged into the stored snapshot in one pass,
+    which gives the same table as one pass for each in ``batch_id`` order.
+    """
+    applied = _applied(store, table)
+    if applied is None:
+        first = latest_version_per_invoice(with_load_columns(landing)).select(*SNAPSHOT_COLUMNS)
+        store.publish(first, table, version=batch_version(0))
+        applied = 0
+    snapshot = store.read_version(table, batch_version(applied))
+    newest = feed.agg(F.max("batch_id")).first()[0] or 0
+    if newest <= applied:
+        return snapshot
+    merged = latest_version_per_invoice(snapshot.unionByName(with_load_columns(_unseen(feed, applied))))
+    return store.publish(merged.select(*SNAPSHOT_COLUMNS), table, version=batch_version(newest))
+
+
+def apply_feed_to_balances(
+    store: TableStore, snapshots: str, facts: str, landing: DataFrame, feed: DataFrame
 ) -> DataFrame:
-    """Refresh ``fact`` from unreduced snapshot rows (a base plus change versions).
+    """Bring the stored balance fact ``facts`` up to the newest batch of the staged ``feed``.
 
-    ``rows_before`` and ``rows_after`` hold every stored version of every
-    invoice before and after the changes; the snapshot is their reduction
-    per invoice id.  Instead of reducing them whole, this reduces only the
-    changed invoices (to find the affected organizations) and the invoices
-    with a row in an affected organization, which gives the same result.
+    The fact follows the snapshot table ``snapshots``: its versions bear the
+    same batch numbers, so a run that stopped between the two goes on from the
+    fact's own batch.  Readers see the old fact until the new one is complete.
     """
-    orgs = affected_from_versions(rows_before, rows_after, changes)
-    return refresh_fact_for(fact, rows_after, orgs)
+    snapshot = apply_feed(store, snapshots, landing, feed)
+    newest, applied = _applied(store, snapshots), _applied(store, facts)
+    if applied is None:
+        first = store.read_version(snapshots, batch_version(0))
+        store.publish(stored_fact(first), facts, version=batch_version(0))
+        applied = 0
+    fact = store.read_version(facts, batch_version(applied))
+    if applied < newest:
+        changes = _unseen(feed, applied).where(F.col("invoice_id").isNotNull())
+        old = store.read_version(snapshots, batch_version(applied))
+        moves = daily_moves(versions_of(old, changes), versions_of(snapshot, changes))
+        fact = store.publish(refresh_fact(fact, moves), facts, version=batch_version(newest))
+    return fact.select(*FACT_COLUMNS)

@@ -23,6 +23,7 @@ from ledgerlens.operators.quality import quarantine_invoices, rules_from_frame,
 from ledgerlens.operators.staging import stage_invoices as stage_inv
 from ledgerlens.operators.staging import stage_organizations as stage_org
 from ledgerlens.plans import models as model_plans
+from ledgerlens.plans.incremental import apply_feed, apply_feed_to_balances
 from ledgerlens.schemas import (
     DIM_ORGANIZATIONS,
     FACT_COLUMNS,
@@ -31,6 +32,7 @@ from ledgerlens.schemas import (
     STG_INVOICES,
     STG_ORGANIZATIONS,
 )
+from ledgerlens.session import input_key
 from ledgerlens.sources import default_store, read_landing, read_query
 from ledgerlens.sources.store import export_csv
 
@@ -81,11 +83,13 @@ def _published_models(spark, data_dir, as_of=DIMENSION_AS_OF) -> dict[str, DataF
     Jobs that evaluate many checks or monitors over the models read the
     stored fact and dimension instead of recomputing them from the invoices
     in every branch; both are far smaller than the invoices they summarize.
+    They are stored under names of their own, so a report never replaces the
+    tables that others read.
     """
     models = _models(spark, data_dir, as_of)
     store = default_store(spark)
-    models[FCT_BALANCES] = store.publish(models[FCT_BALANCES], FCT_BALANCES)
-    models[DIM_ORGANIZATIONS] = store.publish(models[DIM_ORGANIZATIONS], DIM_ORGANIZATIONS)
+    models[FCT_BALANCES] = store.publish(models[FCT_BALANCES], f"evaluated_{FCT_BALANCES}")
+    models[DIM_ORGANIZATIONS] = store.publish(models[DIM_ORGANIZATIONS], f"evaluated_{DIM_ORGANIZATIONS}")
     return models
 
 
@@ -430,9 +434,17 @@ def _merged(spark, data_dir, through_batch=None) -> DataFrame:
     return snapshot.merge_feed(base, _feed_staged(spark, data_dir), through_batch)
 
 
+def _feed_state(spark, data_dir) -> tuple[str, str]:
+    """Names of the snapshot and fact tables that follow the feed of these landing rows."""
+    landing = _invoices(spark, data_dir)
+    key = input_key(str(data_dir), model_plans.content_key(landing))
+    return f"invoice_snapshot_{key}", f"fct__organizations_balance_{key}"
+
+
 def incremental_invoice_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole change feed into the invoice snapshot and publish it as ``invoice_snapshot``."""
-    return default_store(spark).publish(_merged(spark, data_dir), "invoice_snapshot")
+    """Merge the feed batches that the stored invoice snapshot doesn't hold yet, and return the snapshot."""
+    snapshots, _ = _feed_state(spark, data_dir)
+    return apply_feed(default_store(spark), snapshots, _staged(spark, data_dir), _feed_staged(spark, data_dir))
 
 
 def invoice_snapshot_as_of_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,27 +453,11 @@ def invoice_snapshot_as_of_batch(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def incremental_balance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balance fact after the change feed, recomputing only the organizations it touched.
-
-    The landing snapshot and its fact are published first, as the stored
-    state the feed is applied to.  The feed is then merged into the snapshot
-    (a new snapshot version), and the fact is refreshed for the affected
-    organizations from the stored merged snapshot; the refreshed fact
-    replaces the old one atomically.
-    """
-    from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice
-    from ledgerlens.plans.incremental import refresh_fact
-
-    store = default_store(spark)
-    name = "fct__organizations_balance_incremental"
-    snap_name = "invoice_snapshot_incremental"
-    snap = latest_version_per_invoice(snapshot.with_load_columns(_staged(spark, data_dir))).select(*SNAPSHOT_COLUMNS)
-    snap = store.publish(snap, snap_name)
-    base_fact = store.publish(bal.daily_balances(snap), name)
-    changes = latest_version_per_invoice(snapshot.with_load_columns(_feed_staged(spark, data_dir))).select(*SNAPSHOT_COLUMNS)
-    merged = latest_version_per_invoice(snap.unionByName(changes)).select(*SNAPSHOT_COLUMNS)
-    merged = store.publish(merged, snap_name)
-    return store.publish(refresh_fact(base_fact, snap, merged, changes), name)
+    """The stored balance fact brought up to the newest feed batch, redone only for the organizations they touch."""
+    snapshots, facts = _feed_state(spark, data_dir)
+    return apply_feed_to_balances(
+        default_store(spark), snapshots, facts, _staged(spark, data_dir), _feed_staged(spark, data_dir)
+    )
 
 
 def invoice_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -580,7 +576,7 @@ def learned_balance_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows scored against a robust model of each organization's changes, with a learned threshold."""
     from ledgerlens.operators.learning import learned_balance_anomalies as score
 
-    return score(default_store(spark).publish(_fact(spark, data_dir), FCT_BALANCES))
+    return score(default_store(spark).publish(_fact(spark, data_dir), f"evaluated_{FCT_BALANCES}"))
 
 
 # -- publishing ---------------------------------------------------------------------------------
@@ -602,7 +598,7 @@ def partitioned_fact_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlens.functions import month_start
 
     store = default_store(spark)
-    fact = _fact(spark, data_dir).withColumn("month", month_start("balance_date"))
+    fact = _fact(spark, data_dir).withColumn("month", month_start("balance_date")).hint("rebalance", "month")
     published = store.publish(fact, "fct__organizations_balance_by_month", partition_by=["month"])
     return published.groupBy(F.col("month").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("organization_id").alias("organizations")

@@ -173,7 +173,7 @@ def read_alerts(store: TableStore, run_date=None) -> DataFrame:
     return alerts.select("monitor_id", "run_date", "channel", "breach_count", "message", "delivered")
 
 
-def _content_key(table: DataFrame) -> str:
+def content_key(table: DataFrame) -> str:
     """Changes whenever a file of ``table`` is added, removed or written again."""
     file = F.col("_metadata")
     files = table.select(F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"]).alias("file")).distinct()
@@ -197,7 +197,7 @@ def daily_scheduled_run(
     tables as one uninterrupted run, while a run with changed files, rules or
     monitors never reuses them.  Returns one row per step with the rows it wrote.
     """
-    version = f"run-{run_date}-{input_key(_content_key(invoices), _content_key(organizations), repr(rules), repr(monitors))}"
+    version = f"run-{run_date}-{input_key(content_key(invoices), content_key(organizations), repr(rules), repr(monitors))}"
     refreshed = refresh_models(invoices, organizations, rules, store, as_of=run_date, version=version)
     digests = store.publish(run_monitors(refreshed.models, monitors), "monitor_digests", version=version)
     alerts = publish_alerts(digests, monitors, run_date, store, notify)

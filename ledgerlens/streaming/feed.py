@@ -16,27 +16,27 @@ own changes (reduced to one row per invoice) as a delta version, the current
 snapshot is the newest base plus the later deltas reduced per invoice, and
 every ``compact_every`` epochs a new base is written.  An epoch therefore
 writes in proportion to its batch (plus the balance fact, which is far
-smaller than the invoices), not to the whole snapshot.
+smaller than the invoices), not to the whole snapshot.  The fact is refreshed
+from its own daily totals and the old and new versions of the changed invoices.
 
 Late events are simply merged: the snapshot keeps the newest event per
-invoice, and every organization touched by an epoch gets its whole balance
-history recomputed, so no day is ever final.
+invoice, and every organization touched by an epoch gets all its balances
+anew, so no day is ever final.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.balances import daily_balances
 from ledgerlens.operators.quality import invoice_row_problems
 from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, with_load_columns
 from ledgerlens.operators.staging import stage_invoices
-from ledgerlens.plans.incremental import affected_from_versions, refresh_fact_for
+from ledgerlens.plans.incremental import daily_moves, refresh_fact, stored_fact, versions_of
 from ledgerlens.operators.staging import STAGED_INVOICES_SQL
-from ledgerlens.schemas import ACCEPTED_STATUSES, FACT_COLUMNS, INVOICE_UPDATES_LANDING, INVOICES_LANDING
+from ledgerlens.schemas import ACCEPTED_STATUSES, INVOICE_UPDATES_LANDING, INVOICES_LANDING
 from ledgerlens.session import checkpoint_root, ensure_checkpoint_dir, input_key
 from ledgerlens.sources.store import TableStore
 
@@ -101,6 +101,10 @@ class FeedTables:
     def feed_rows(self) -> str:
         return f"stream_{self.key}_feed_rows"
 
+    @property
+    def quality(self) -> str:
+        return f"stream_{self.key}_feed_quality"
+
 
 class _EpochWriter:
     """Shared epoch bookkeeping for ``foreachBatch`` handlers."""
@@ -156,7 +160,7 @@ class FeedMaintainer(_EpochWriter):
         snap = latest_version_per_invoice(with_load_columns(stage_invoices(landing_invoices))).select(*SNAPSHOT_COLUMNS)
         snap = self.store.publish(snap, t.snapshot, version=v)
         if self.with_balances:
-            fact = self.store.publish(daily_balances(snap), t.fact, version=v)
+            fact = self.store.publish(stored_fact(snap), t.fact, version=v)
             if self.with_alerts:
                 self.store.publish(alert_rows(fact), t.alerts, version=v)
 
@@ -174,14 +178,15 @@ class FeedMaintainer(_EpochWriter):
         changes = latest_version_per_invoice(with_load_columns(stage_invoices(batch))).select(*SNAPSHOT_COLUMNS)
         changes = self.store.publish(changes, t.deltas, version=version_name(number))
         if self.with_balances:
-            before, after = snapshot_rows(self.store, t, number - 1), snapshot_rows(self.store, t, number)
-            orgs = affected_from_versions(before, after, changes).checkpoint()
-            fact = refresh_fact_for(self.previous(t.fact, number), after, orgs)
-            fact = self.store.publish(fact.select(*FACT_COLUMNS), t.fact, version=version_name(number))
+            old = versions_of(snapshot_rows(self.store, t, number - 1), changes)
+            new = latest_version_per_invoice(old.unionByName(changes)).select(*SNAPSHOT_COLUMNS)
+            moves = daily_moves(old, new)
+            fact = refresh_fact(self.previous(t.fact, number), moves)
+            fact = self.store.publish(fact, t.fact, version=version_name(number))
             if self.with_alerts:
-                keys = orgs.select(F.col("organization_id").alias("_org"))
-                old = self.previous(t.alerts, number)
-                kept = old.join(keys, old["id"].eqNullSafe(keys["_org"]), "left_anti")
+                keys = moves.select(F.col("organization_id").alias("_org")).distinct()
+                alerts = self.previous(t.alerts, number)
+                kept = alerts.join(keys, alerts["id"].eqNullSafe(keys["_org"]), "left_anti")
                 touched = fact.join(keys, fact["organization_id"].eqNullSafe(keys["_org"]), "left_semi")
                 self.store.publish(kept.unionByName(alert_rows(touched)), t.alerts, version=version_name(number))
         if number % self.compact_every == 0:
@@ -208,12 +213,18 @@ def current_snapshot(store: TableStore, tables: FeedTables, upto: int | None = N
     return latest_version_per_invoice(snapshot_rows(store, tables, upto)).select(*SNAPSHOT_COLUMNS)
 
 
-class FeedRowCounter(_EpochWriter):
-    """Counts feed rows per load batch and distinct staged row, with validity.
+def _fingerprint() -> Column:
+    """128 bits that stand for a staged row; nulls count by their column."""
+    nulls = [F.col(c).isNull() for c in SNAPSHOT_COLUMNS]
+    return F.struct(*[F.xxhash64(F.lit(seed), *SNAPSHOT_COLUMNS, *nulls).alias(f"h{seed}") for seed in (1, 2)])
+
 
-    Each epoch publishes its partial counts as its own version of a
-    partial-count table; a replayed epoch finds its version committed and
-    writes nothing.  The result reads the union of all versions.
+class FeedQuality(_EpochWriter):
+    """Keeps a table of rows, exact repeats and invalid rows for each load batch.
+
+    Each epoch stores a fingerprint and a count for its distinct rows, and
+    publishes the quality table with new counts for the load batches it
+    touched; the others' rows are carried over.
     """
 
     def __init__(self, store: TableStore, tables: FeedTables):
@@ -221,13 +232,22 @@ class FeedRowCounter(_EpochWriter):
         self.tables = tables
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        t, version = self.tables, version_name(epoch_id + 1)
+        if self.committed(t.quality, epoch_id + 1):
+            return
         staged = with_load_columns(stage_invoices(batch))
         invalid = F.size(invoice_row_problems()) > 0
-        counts = staged.groupBy(F.struct(*SNAPSHOT_COLUMNS).alias("row"), invalid.alias("invalid")).agg(
+        counts = staged.groupBy("batch_id", _fingerprint().alias("row"), invalid.alias("invalid")).agg(
             F.count(F.lit(1)).alias("n")
         )
-        out = counts.select(F.col("row.batch_id").alias("batch_id"), "row", "n", "invalid", F.lit(epoch_id).alias("epoch"))
-        self.store.publish(out, self.tables.feed_rows, version=version_name(epoch_id + 1))
+        counts = self.store.publish(counts, t.feed_rows, version=version)
+        touched = counts.select(F.col("batch_id").alias("_batch")).distinct()
+        seen = self.store.read_all(t.feed_rows)
+        quality = feed_quality_from_counts(seen.join(touched, seen["batch_id"].eqNullSafe(touched["_batch"]), "left_semi"))
+        if self.store.exists(t.quality):
+            old = self.previous(t.quality, epoch_id + 1)
+            quality = quality.unionByName(old.join(touched, old["batch_id"].eqNullSafe(touched["_batch"]), "left_anti"))
+        self.store.publish(quality, t.quality, version=version)
 
 
 def feed_quality_from_counts(counts: DataFrame) -> DataFrame:
@@ -294,11 +314,11 @@ def count_feed_rows(
     job: str = "feed_quality",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run (or resume) the feed quality job and return its per-batch result."""
+    """Run (or resume) the feed quality job and return its table, one row for each load batch."""
     key = input_key(store.root, feed_path, job)
     tables = FeedTables(key)
-    run_feed(spark, feed_path, FeedRowCounter(store, tables), job_checkpoint(spark, job, key), max_files_per_trigger)
-    return feed_quality_from_counts(store.read_all(tables.feed_rows))
+    run_feed(spark, feed_path, FeedQuality(store, tables), job_checkpoint(spark, job, key), max_files_per_trigger)
+    return store.read(tables.quality)
 
 
 # Per load batch of the feed: rows, exact repeats and invalid rows (DuckDB dialect).

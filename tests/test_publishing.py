@@ -7,9 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.balances import daily_balances
-from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, merge_feed, with_load_columns
+from ledgerlens.operators.snapshot import merge_feed, with_load_columns
 from ledgerlens.operators.staging import stage_invoices
-from ledgerlens.plans.incremental import apply_feed_batch
+from ledgerlens.plans.incremental import apply_feed, apply_feed_to_balances
 from ledgerlens.sources import read_landing
 from ledgerlens.sources.store import TableStore, export_csv
 
@@ -18,19 +18,31 @@ def _same(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_batches_apply_in_order_and_reapplying_is_a_no_op(spark):
+def test_new_batches_are_merged_and_known_ones_skipped(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     store = TableStore(spark, tempfile.mkdtemp(prefix="batches-"))
-    base = with_load_columns(stage_invoices(read_landing(spark, data, "invoices")))
+    landing = stage_invoices(read_landing(spark, data, "invoices"))
     feed = stage_invoices(read_landing(spark, data, "invoice_updates"))
-    store.publish(latest_version_per_invoice(base).select(*SNAPSHOT_COLUMNS), "snap", version="v000000000000")
-    for b in (1, 2, 3):
-        apply_feed_batch(store, "snap", feed, b)
+    upto = lambda n: feed.where(F.col("batch_id") <= n)
+    for batch in (1, 3):
+        apply_feed(store, "snap", landing, upto(batch))
     after_three = store.read("snap")
-    apply_feed_batch(store, "snap", feed, 2)
-    assert len(store.versions("snap")) == 4
-    assert _same(store.read("snap"), after_three)
-    assert _same(after_three, merge_feed(base, feed, through_batch=3))
+    assert store.versions("snap") == [f"v{n:012d}" for n in (0, 1, 3)]
+    assert _same(apply_feed(store, "snap", landing, upto(2)), after_three)
+    assert len(store.versions("snap")) == 3
+    assert _same(after_three, merge_feed(with_load_columns(landing), feed, through_batch=3))
+
+
+def test_balances_follow_the_feed_and_go_on_after_a_stop(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="balances-"))
+    landing = stage_invoices(read_landing(spark, data, "invoices"))
+    feed = stage_invoices(read_landing(spark, data, "invoice_updates"))
+    apply_feed_to_balances(store, "snap", "fact", landing, feed.where("batch_id <= 20"))
+    # a run that stopped after the snapshot leaves the fact behind by some batches
+    apply_feed(store, "snap", landing, feed.where("batch_id <= 40"))
+    fact = apply_feed_to_balances(store, "snap", "fact", landing, feed)
+    assert _same(fact, daily_balances(merge_feed(with_load_columns(landing), feed)))
 
 
 def test_csv_export_writes_plain_decimals_and_iso_dates(spark):

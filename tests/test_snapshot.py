@@ -14,8 +14,11 @@ from ledgerlens.operators.snapshot import (
     with_load_columns,
 )
 from ledgerlens.operators.staging import stage_invoices
-from ledgerlens.plans.incremental import refresh_balances_for_changes
-from ledgerlens.sources import read_landing
+from ledgerlens.plans.incremental import daily_moves, refresh_fact, stored_fact, versions_of
+from ledgerlens.schemas import FACT_COLUMNS
+from ledgerlens.plans import jobs
+from ledgerlens.sources import default_store, read_landing
+from tests.helpers import invoice, invoices_frame
 
 
 def _same(a, b) -> bool:
@@ -61,8 +64,34 @@ def test_incremental_refresh_equals_full_rebuild(spark):
     for folder in ("sf0.001", "odd"):
         base, feed = _inputs(spark, folder)
         snap = latest_version_per_invoice(base).select(*SNAPSHOT_COLUMNS)
-        merged, fact = refresh_balances_for_changes(snap, daily_balances(snap), feed)
-        assert _same(fact, daily_balances(merged))
+        merged = merge_feed(snap, feed)
+        moves = daily_moves(versions_of(snap, feed), versions_of(merged, feed))
+        fact = refresh_fact(stored_fact(snap), moves)
+        assert _same(fact, stored_fact(merged))
+        assert _same(fact.select(*FACT_COLUMNS), daily_balances(merged))
+
+
+def test_refresh_moves_an_invoice_between_organizations_and_days(spark):
+    rows = [invoice(1, 1, "paid", 10, 1, 1, "2024-01-01T00:00:00Z"), invoice(2, 1, "paid", 5, 1, 1, "2024-01-02T00:00:00Z"),
+            invoice(3, 2, "open", None, 1, None, "2024-01-01T00:00:00Z"), invoice(4, 2, "paid", None, 1, 1, "2024-01-01T00:00:00Z")]
+    changed = [invoice(1, None, "refunded", 10, 2, 1, "2024-01-03T00:00:00Z"), invoice(3, 1, "paid", 7, 1, 1, "2024-01-02T00:00:00Z")]
+    snap = latest_version_per_invoice(with_load_columns(stage_invoices(invoices_frame(spark, rows))))
+    feed = with_load_columns(stage_invoices(invoices_frame(spark, changed)))
+    moves = daily_moves(versions_of(snap, feed), versions_of(merge_feed(snap, feed), feed))
+    fact = refresh_fact(stored_fact(snap), moves)
+    got = {(r[0], str(r[1])): (r[2], r[3], r[6]) for r in fact.collect()}
+    # organization 2 keeps only an invoice without an amount, so its change is null again
+    assert got == {(1, "2024-01-02"): (12, 2, 12), (2, "2024-01-01"): (None, 1, None), (None, "2024-01-03"): (-20, 1, -20)}
+
+
+def test_snapshot_takes_one_shuffle_and_one_sort(spark):
+    base, _ = _inputs(spark, "sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = latest_version_per_invoice(base)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange ") == plan.count("Sort [") == 1
 
 
 def test_status_history_intervals(spark):
@@ -74,29 +103,18 @@ def test_status_history_intervals(spark):
     assert _same(current, latest)
 
 
-def test_refresh_from_unreduced_versions_equals_full_rebuild(spark):
-    from ledgerlens.plans.incremental import refresh_fact_from_versions
-
-    for folder in ("sf0.001", "odd"):
-        base, feed = _inputs(spark, folder)
-        rows_before = base.select(*SNAPSHOT_COLUMNS)
-        changes = latest_version_per_invoice(with_load_columns(feed)).select(*SNAPSHOT_COLUMNS)
-        rows_after = rows_before.unionByName(changes)
-        fact_before = daily_balances(latest_version_per_invoice(rows_before).select(*SNAPSHOT_COLUMNS))
-        refreshed = refresh_fact_from_versions(fact_before, rows_before, rows_after, changes)
-        assert _same(refreshed, daily_balances(latest_version_per_invoice(rows_after).select(*SNAPSHOT_COLUMNS)))
-
-
-def test_incremental_job_equals_full_rebuild(spark):
-    from ledgerlens.plans import jobs
-    from ledgerlens.sources import default_store
-
+def test_incremental_jobs_equal_full_rebuild_and_write_once(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    got = jobs.incremental_balance_refresh(spark, data)
-    merged = default_store(spark).read("invoice_snapshot_incremental")
-    assert _same(got, daily_balances(merged))
     base, feed = _inputs(spark, "odd")
-    assert merged.count() == merge_feed(base, feed).count()
+    merged = jobs.incremental_invoice_merge(spark, data)
+    assert _same(merged, merge_feed(base, feed))
+    fact = jobs.incremental_balance_refresh(spark, data)
+    assert _same(fact, daily_balances(merged))
+    store, tables = default_store(spark), jobs._feed_state(spark, data)
+    versions = [store.versions(t) for t in tables]
+    assert jobs.incremental_invoice_merge(spark, data).count() == merged.count()
+    assert _same(jobs.incremental_balance_refresh(spark, data), fact)
+    assert [store.versions(t) for t in tables] == versions
 
 
 def test_merge_picks_latest_event_then_latest_load(spark):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.balances import daily_balances
 from ledgerlens.operators.snapshot import merge_feed, with_load_columns
 from ledgerlens.operators.staging import stage_invoices
+from ledgerlens.schemas import FACT_COLUMNS
 from ledgerlens.sources import landing_path, read_landing
 from ledgerlens.sources.store import TableStore
 from ledgerlens.streaming.feed import (
@@ -52,7 +53,7 @@ def test_feed_maintenance_resumes_and_matches_batch(spark):
     assert _same(current_snapshot(store, tables), merged)
     assert _same(current_snapshot(store, tables, upto=2), merge_feed(base, stage_invoices(
         read_landing(spark, data, "invoice_updates")).where(F.col("batch_id") <= 60)))
-    assert _same(store.read(tables.fact), daily_balances(merged))
+    assert _same(store.read(tables.fact).select(*FACT_COLUMNS), daily_balances(merged))
     assert _same(store.read(tables.alerts), alert_rows(daily_balances(merged)))
 
     # replaying an epoch that was already committed writes nothing
@@ -72,3 +73,18 @@ def test_feed_quality_stream(spark):
     out = {r["batch_id"]: (r["rows"], r["repeats"]) for r in got.collect()}
     assert out == want
     assert all(r["invalid"] <= r["rows"] for r in got.collect())
+
+
+def test_feed_quality_counts_repeats_across_files(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    feed_table = pq.read_table(landing_path(data, "invoice_updates"))
+    feed_dir = tempfile.mkdtemp(prefix="feed-q-")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="stream-q2-"))
+    _write_part(feed_dir, feed_table, 1, 2, "part-001.parquet")
+    first = {r["batch_id"]: r for r in count_feed_rows(spark, feed_dir, store).collect()}
+    _write_part(feed_dir, feed_table, 2, 3, "part-002.parquet")
+    second = {r["batch_id"]: r for r in count_feed_rows(spark, feed_dir, store).collect()}
+    assert sorted(first) == [1, 2] and sorted(second) == [1, 2, 3]
+    assert second[1] == first[1]
+    assert second[2]["rows"] == 2 * first[2]["rows"]
+    assert second[2]["repeats"] == first[2]["rows"] + first[2]["repeats"]
