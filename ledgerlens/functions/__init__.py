@@ -4,6 +4,7 @@ from ledgerlens.functions.columns import (
     abs_key,
     col_of,
     day_gap,
+    decimal_text,
     float_text,
     lower_label,
     month_start,
@@ -19,6 +20,7 @@ __all__ = [
     "abs_key",
     "col_of",
     "day_gap",
+    "decimal_text",
     "float_text",
     "lower_label",
     "month_start",

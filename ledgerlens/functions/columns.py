@@ -124,6 +124,21 @@ def percent_change(current: ColumnLike, previous: ColumnLike) -> Column:
     return F.round(ratio * F.lit(100.0), 6)
 
 
+def decimal_text(c: ColumnLike, scale: int) -> Column:
+    """A decimal of ``scale`` places in plain notation, whatever the session's ANSI setting.
+
+    Spark may write values close to 0 with an exponent; adding 1 first keeps
+    their places.
+    """
+    c = col_of(c)
+    if scale == 0:
+        return c.cast("string")
+    size = F.abs(c)
+    places = F.substring((size.try_cast(T.DecimalType(scale, scale)) + F.lit(1)).cast("string"), 2, scale + 1)
+    small = F.concat(F.when(c < 0, F.lit("-0")).otherwise(F.lit("0")), places)
+    return F.when(size < 1, small).otherwise(c.cast("string"))
+
+
 @F.pandas_udf(T.StringType())
 def _repr_double(values: pd.Series) -> pd.Series:
     return values.map(lambda v: repr(float(v)))

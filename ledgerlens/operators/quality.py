@@ -20,10 +20,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import decimal_text
 from ledgerlens.schemas import ACCEPTED_STATUSES, PORTFOLIO_SIZES
 
 NOT_NULL = "not_null"
@@ -200,42 +202,58 @@ def _as_text(c: Column, dtype) -> Column:
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return c.cast("decimal(38,18)").cast("string")
+        return decimal_text(c.cast("decimal(38,18)"), 18)
+    if isinstance(dtype, T.DecimalType):
+        return decimal_text(c, dtype.scale)
     return c.cast("string")
 
 
+def _broken(rule: Rule) -> Column:
+    """Whether a row breaks a row-level rule; a null outcome passes."""
+    c = F.col(rule.column)
+    if rule.check_name == NOT_NULL:
+        return c.isNull()
+    if rule.check_name == EXPRESSION_IS_TRUE:
+        return ~rule.predicate()
+    return c.isNotNull() & ~c.isin(list(rule.accepted_values or ()))
+
+
+def _failing_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """``rule_id, offending`` of every row for every rule it breaks, from one scan of the broken rows."""
+    found = []
+    for rule in rules:
+        text = F.lit(None).cast("string") if rule.check_name == NOT_NULL else _as_text(F.col(rule.column), df.schema[rule.column].dataType)
+        entry = F.struct(F.lit(rule.rule_id).cast("long").alias("rule_id"), text.alias("offending"))
+        found.append(F.when(_broken(rule), entry))
+    rows = df.where(reduce(or_, map(_broken, rules)))
+    return rows.select(F.explode(F.array_compact(F.array(*found))).alias("v")).select("v.*")
+
+
 def violations(models: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """One row per violation: ``rule_id, offending, occurrences``.
 
     Row-level checks give one row per failing row (``offending`` is the value
     as text, null for ``not_null``); uniqueness and accepted-values checks give
     one row per failing value or tuple with its row count.  Tuples are joined
-    by ``|`` with null written as empty.
+    by ``|`` with null written as empty.  All row-level checks of a model share
+    one scan, and so do its accepted-values checks.
     """
-    parts = []
+    by_row, by_value, parts = {}, {}, []
     for rule in rules:
         df = models[rule.model_name]
-        rid = F.lit(rule.rule_id).cast("long").alias("rule_id")
-        c = F.col(rule.column)
-        if rule.check_name == NOT_NULL:
-            part = df.where(c.isNull()).select(rid, F.lit(None).cast("string").alias("offending"), F.lit(1).cast("long").alias("occurrences"))
-        elif rule.check_name == EXPRESSION_IS_TRUE:
-            dtype = df.schema[rule.column].dataType
-            part = df.where(~rule.predicate()).select(rid, _as_text(c, dtype).alias("offending"), F.lit(1).cast("long").alias("occurrences"))
+        if rule.check_name in (NOT_NULL, EXPRESSION_IS_TRUE):
+            by_row.setdefault(rule.model_name, []).append(rule)
         elif rule.check_name == ACCEPTED_VALUES:
-            dtype = df.schema[rule.column].dataType
-            outside = c.isNotNull() & ~c.isin(list(rule.accepted_values or ()))
-            part = (
-                df.where(outside)
-                .groupBy(c.alias("v"))
-                .agg(F.count(F.lit(1)).alias("occurrences"))
-                .select(rid, _as_text(F.col("v"), dtype).alias("offending"), "occurrences")
-            )
+            by_value.setdefault(rule.model_name, []).append(rule)
         else:
             keys = _repeated_keys(df, rule)
             texts = [F.coalesce(_as_text(F.col(k), df.schema[k].dataType), F.lit("")) for k in rule.columns]
-            part = keys.select(rid, F.concat_ws("|", *texts).alias("offending"), F.col("occurrences").cast("long"))
-        parts.append(part)
+            rid = F.lit(rule.rule_id).cast("long").alias("rule_id")
+            parts.append(keys.select(rid, F.concat_ws("|", *texts).alias("offending"), F.col("occurrences").cast("long")))
+    for model, group in by_row.items():
+        parts.append(_failing_rows(models[model], group).withColumn("occurrences", F.lit(1).cast("long")))
+    for model, group in by_value.items():
+        parts.append(_failing_rows(models[model], group).groupBy("rule_id", "offending").agg(F.count(F.lit(1)).alias("occurrences")))
     return reduce(DataFrame.unionByName, parts)
 
 

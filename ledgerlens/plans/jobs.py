@@ -23,6 +23,7 @@ from ledgerlens.operators.quality import quarantine_invoices, rules_from_frame,
 from ledgerlens.operators.staging import stage_invoices as stage_inv
 from ledgerlens.operators.staging import stage_organizations as stage_org
 from ledgerlens.plans import models as model_plans
+from ledgerlens.plans import publishing
 from ledgerlens.plans.incremental import apply_feed, apply_feed_to_balances
 from ledgerlens.schemas import (
     DIM_ORGANIZATIONS,
@@ -603,3 +604,18 @@ def partitioned_fact_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.groupBy(F.col("month").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("organization_id").alias("organizations")
     )
+
+
+def publish_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish landing tables, staged views, fact and dimension under lasting names; one row per relation."""
+    return publishing.publish_model_catalog(spark, data_dir, default_store(spark), "prod", DIMENSION_AS_OF)
+
+
+def gated_model_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish only the models on which no error-severity test fails; one row per model."""
+    severities = read_landing(spark, data_dir, "rule_severities").groupBy("rule_id").agg(
+        F.bool_and(F.col("severity").eqNullSafe("warn")).alias("mild")
+    )
+    mild = {r["rule_id"] for r in severities.where("mild").collect()}
+    models = _models(spark, data_dir)
+    return publishing.publish_tested_models(models, _rules(spark, data_dir), mild, default_store(spark), "tested_models")

@@ -141,11 +141,13 @@ def export_csv(df: DataFrame, path: str) -> None:
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
+    from ledgerlens.functions import decimal_text
+
     cols = []
     for field in df.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, T.DecimalType):
-            c = c.cast("string")
+            c = decimal_text(c, field.dataType.scale)
         elif isinstance(field.dataType, T.DateType):
             c = F.date_format(c, "yyyy-MM-dd")
         cols.append(c.alias(field.name))

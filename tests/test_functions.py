@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import float_text, percent_change, portfolio_bucket, signed_usd_amount, to_utc_wallclock
+from ledgerlens.functions import decimal_text, float_text, percent_change, portfolio_bucket, signed_usd_amount, to_utc_wallclock
 from ledgerlens.operators.reports import amount_bucket
 
 
@@ -87,3 +87,16 @@ def test_history_and_payment_times_ignore_the_session_zone(spark, zone):
         (dt.datetime(2024, 3, 10, 3, 45), None),
     ]
     assert hours == [1.0]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_decimals_print_in_plain_notation(spark, ansi):
+    values = ["0", "-0.00000001", "0.5", "-1.25", "1234567890123456789012.12345678901234", None]
+    df = spark.createDataFrame([(None if v is None else Decimal(v),) for v in values], "x decimal(36,14)")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = [r[0] for r in df.select(decimal_text("x", 14)).collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert got == [None if v is None else f"{Decimal(v):.14f}" for v in values]
