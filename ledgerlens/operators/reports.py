@@ -479,30 +479,38 @@ def invoice_amount_histogram(staged: DataFrame) -> DataFrame:
 def daily_fx_rate_reference(staged: DataFrame, tolerance: float = 0.10) -> DataFrame:
     """Per currency and UTC day: median and range of invoice rates, and rows far from the median.
 
-    The exact median is found without gathering a day's rows: rows are first
-    counted per distinct rate (a partial aggregate), and the median is read
-    from cumulative counts over those few distinct rates.  Outliers are
-    counted from the same distinct-rate rows.
+    The exact median is found in two steps, so that no currency's busy day meets
+    in one task.  Rates are counted in narrow buckets, of which there are at
+    most some 250,000 however many rows there are; only the one or two buckets
+    that hold the middle are then looked at rate by rate.
     """
     rate = F.col("invoice_fx_rate")
+    group = ["invoice_currency", "day"]
     rows = staged.where(rate.isNotNull() & (rate > 0) & F.col("invoice_currency").isNotNull())
-    per_rate = rows.groupBy("invoice_currency", utc_day("created_at_utc").alias("day"), rate.alias("rate")).agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    group = Window.partitionBy("invoice_currency", "day")
-    ordered = group.orderBy("rate").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_rate.select(
-        "*",
-        F.sum("cnt").over(ordered).alias("upto"),
-        F.sum("cnt").over(group).alias("n"),
-    )
-    lo = F.floor((F.col("n") + 1) / 2)
-    hi = F.floor(F.col("n") / 2) + 1
-    first = F.col("upto") - F.col("cnt")
-    at = lambda pos: F.max(F.when((first < pos) & (pos <= F.col("upto")), F.col("rate").cast("double"))).over(group)
-    with_median = cum.select("*", ((at(lo) + at(hi)) / 2).alias("median_rate"))
+    per_rate = rows.groupBy(
+        "invoice_currency", utc_day("created_at_utc").alias("day"), rate.alias("rate"),
+        F.floor(F.log2(rate.cast("double")) * F.lit(4096)).alias("bucket"),
+    ).agg(F.count(F.lit(1)).alias("cnt"))
+
+    total = Window.partitionBy(*group)
+    upto = lambda w: F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    buckets = per_rate.groupBy(*group, "bucket").agg(F.sum("cnt").alias("cnt"))
+    buckets = buckets.select("*", upto(total.orderBy("bucket")).alias("upto"), F.sum("cnt").over(total).alias("n"))
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    middle = buckets.where((F.col("upto") >= low) & (F.col("upto") - F.col("cnt") < high)).select(
+        F.col("invoice_currency").alias("c"), F.col("day").alias("d"), F.col("bucket").alias("b"),
+        (F.col("upto") - F.col("cnt")).alias("before"), low.alias("low"), high.alias("high"),
+    )
+    same_day = (F.col("invoice_currency") == F.col("c")) & F.col("day").eqNullSafe(F.col("d"))
+    near = per_rate.join(middle, same_day & (F.col("bucket") == F.col("b")))
+    near = near.withColumn("upto", F.col("before") + upto(Window.partitionBy(*group, "bucket").orderBy("rate")))
+    at = lambda place: F.min(F.when(F.col("upto") >= F.col(place), F.col("rate").cast("double")))
+    medians = near.groupBy(F.col("invoice_currency").alias("c"), F.col("day").alias("d")).agg(
+        ((at("low") + at("high")) / 2).alias("median_rate")
+    )
+
     far = F.abs(F.col("rate").cast("double") - F.col("median_rate")) > F.lit(tolerance) * F.col("median_rate")
-    return with_median.groupBy("invoice_currency", "day").agg(
+    return per_rate.join(medians, same_day).groupBy(*group).agg(
         F.sum("cnt").alias("rows"),
         F.first("median_rate").alias("median_rate"),
         F.min("rate").alias("min_rate"),

@@ -35,7 +35,8 @@ from ledgerlens.schemas import (
 )
 from ledgerlens.session import input_key
 from ledgerlens.sources import default_store, read_landing, read_query
-from ledgerlens.sources.store import export_csv
+from ledgerlens.sources.catalog import name_view, quoted
+from ledgerlens.sources.store import TableStore, export_csv
 
 DIMENSION_AS_OF = "2025-01-01"  # as-of day of the dimension in the scheduled run
 RUN_DATE = "2025-01-01"  # run date of the scheduled run and its alerts
@@ -168,12 +169,18 @@ def data_test_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split staged invoices into a clean table and a quarantine table with reasons."""
-    store = default_store(spark)
-    marked = store.publish(quarantine_invoices(_staged(spark, data_dir)), "invoices_marked")
-    valid = F.size("reasons") == 0
-    store.publish(marked.where(valid).drop("reasons"), "invoices_clean")
-    store.publish(marked.where(~valid), "invoices_quarantine")
+    """Split staged invoices into ``checked_invoices.clean`` and ``checked_invoices.quarantine`` with reasons.
+
+    Every invoice is written once, in a table partitioned by validity; the two
+    names read one partition each.
+    """
+    store, version = default_store(spark), TableStore.new_version()
+    marked = quarantine_invoices(_staged(spark, data_dir)).withColumn("valid", (F.size("reasons") == 0).cast("int"))
+    marked = store.publish(marked, "checked_invoices", partition_by=["valid"], version=version)
+    rows = f"FROM parquet.{quoted(store.version_path('checked_invoices', version))}"
+    columns = ", ".join(STAGED_INVOICE_COLUMNS)
+    name_view(spark, "checked_invoices", "clean", f"SELECT {columns} {rows} WHERE valid = 1")
+    name_view(spark, "checked_invoices", "quarantine", f"SELECT {columns}, reasons {rows} WHERE valid = 0")
     return marked.select("invoice_id", "created_at_utc", "reasons")
 
 
@@ -259,7 +266,8 @@ def query_read(spark: SparkSession, data_dir: str) -> DataFrame:
     _invoices(spark, data_dir).createOrReplaceTempView("invoices")
     for name, df in _models(spark, data_dir).items():
         df.createOrReplaceTempView(name)
-    return read_query(spark, "SELECT lower(status) AS STATUS, count(*) AS N FROM invoices GROUP BY lower(status)")
+    sql = "SELECT lower(status) AS STATUS, count(*) AS N FROM invoices GROUP BY lower(status)"
+    return read_query(spark, sql, store=default_store(spark))
 
 
 # -- ledger and reconciliation ---------------------------------------------------------

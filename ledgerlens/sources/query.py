@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.sources.store import TableStore
+
 ERROR_PREFIX = "Error running monitoring: "
 
 
@@ -16,16 +18,20 @@ def lower_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def read_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
+def read_query(
+    spark: SparkSession, sql: str, args: dict | None = None, store: TableStore | None = None
+) -> DataFrame:
     """Run SQL text with optional named parameters (``:name``) and return its rows.
 
-    The result stays a lazy DataFrame; nothing is collected.  Column names come
-    back lower-cased.  Parse and analysis failures raise :class:`MonitoringError`
+    Column names come back lower-cased.  Failures raise :class:`MonitoringError`
     with the original text after the ``Error running monitoring: `` prefix.
+    Without a ``store`` the result is a lazy DataFrame, and errors that only show
+    while rows are computed come from Spark as they are.  With one, the rows are
+    computed at once and stored as ``query_results``, so every failure is caught.
     """
     try:
-        df = spark.sql(sql, args=args) if args else spark.sql(sql)
-        return lower_case_columns(df)
+        df = lower_case_columns(spark.sql(sql, args=args) if args else spark.sql(sql))
+        return store.publish(df, "query_results") if store else df
     except Exception as exc:
         raise MonitoringError(f"{ERROR_PREFIX}{exc}") from exc
 

@@ -78,3 +78,12 @@ def test_failures_of_a_table_monitor(spark, readings):
         monitor_table(spark, "spark_catalog", "plant", "nowhere", *readings[3:])
     with pytest.raises(MonitoringError, match="^Error running monitoring: .*"):
         monitor_table(spark, *readings[:3], "missing", *readings[4:])
+
+
+def test_every_invoice_is_either_clean_or_in_quarantine(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    marked = jobs.quarantine_invalid_invoices(spark, data)
+    clean, held = spark.table("checked_invoices.clean"), spark.table("checked_invoices.quarantine")
+    assert _same(clean.unionByName(held.drop("reasons")), jobs._staged(spark, data))
+    assert held.where("size(reasons) = 0").count() == 0
+    assert held.count() == marked.where("size(reasons) > 0").count() > 0

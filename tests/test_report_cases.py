@@ -4,7 +4,7 @@ import datetime as dt
 
 from ledgerlens.operators.balances import daily_balances
 from ledgerlens.operators.dimensions import organization_dimension
-from ledgerlens.operators.reports import balance_by_country, monthly_organization_summary
+from ledgerlens.operators.reports import balance_by_country, daily_fx_rate_reference, monthly_organization_summary
 from ledgerlens.operators.staging import stage_invoices, stage_organizations
 from tests.helpers import invoice, invoices_frame, organization, organizations_frame
 
@@ -31,3 +31,14 @@ def test_balance_by_country(spark):
     dim = organization_dimension(stage_organizations(organizations_frame(spark, [organization(1, country=5), organization(2, country=5)])), "2025-01-01")
     got = {(r[0], r[1]): tuple(map(float, r[2:])) for r in balance_by_country(fact, dim).collect()}
     assert got == {(5, JANUARY): (1, 30, 30), (5, None): (1, 37, 7), (None, None): (0, 9, 9), (5, FEBRUARY): (1, 0, 0)}
+
+
+def test_median_rates_with_ties_even_counts_and_no_day(spark):
+    rates = {("eur", "2024-05-01T08:00:00Z"): [1, 1, 1, 1.2], ("eur", None): [3, 0.0001], ("usd", "2024-05-01T08:00:00Z"): [1, 2, 900]}
+    rows = [invoice(i, 1, "open", 1, rate, 1, at, currency=c) for (c, at), v in rates.items() for i, rate in enumerate([*v, 0, None])]
+    got = {(r[0], r[1] and str(r[1])): tuple(map(float, r[2:])) for r in daily_fx_rate_reference(stage_invoices(invoices_frame(spark, rows))).collect()}
+    assert got == {
+        ("eur", "2024-05-01"): (4, 1, 1, 1.2, 1),
+        ("eur", None): (2, 1.50005, 0.0001, 3, 2),
+        ("usd", "2024-05-01"): (3, 2, 1, 900, 2),
+    }

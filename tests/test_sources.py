@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from ledgerlens.sources import MonitoringError, load_seed, read_query
+from ledgerlens.sources.store import TableStore
 
 HEADER_INV = (
     "invoice_id,parent_invoice_id,transaction_id,organization_id,type,status,currency,payment_currency,"
@@ -74,3 +75,10 @@ def test_seed_row_with_wrong_field_count_fails_the_load(spark):
     org = _write(folder, "organizations", [HEADER_ORG])
     with pytest.raises(Exception):
         load_seed(spark, inv, org)["invoices"].collect()
+
+
+def test_a_stored_query_reports_errors_in_its_rows(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="queries-"))
+    assert read_query(spark, "SELECT 1 AS ONE", store=store).collect() == [(1,)]
+    with pytest.raises(MonitoringError, match="^Error running monitoring: "):
+        read_query(spark, "SELECT raise_error('broken row ' || id) AS x FROM range(3)", store=store)
