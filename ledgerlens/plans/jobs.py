@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances as bal
-from ledgerlens.operators import integrity, reports, sketches, snapshot
+from ledgerlens.operators import integrity, payments, reports, sketches, snapshot
 from ledgerlens.operators.dimensions import organization_dimension as build_dimension
 from ledgerlens.operators.monitor import Monitor, alert_digest as digest_of, find_breaches, monitors_from_frame, run_monitors
+from ledgerlens.operators.profile import column_profile
 from ledgerlens.operators.quality import quality_report as report_of
 from ledgerlens.operators.quality import quarantine_invoices, rules_from_frame, violations
+from ledgerlens.operators.restatements import balance_restatements as restatements_of
 from ledgerlens.operators.staging import stage_invoices as stage_inv
 from ledgerlens.operators.staging import stage_organizations as stage_org
 from ledgerlens.plans import models as model_plans
@@ -431,6 +433,29 @@ def payment_date_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return integrity.payment_date_reconciliation(_staged_orgs(spark, data_dir), _staged(spark, data_dir))
 
 
+def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, range and most frequent value of every landing column."""
+    names = ("invoices", "organizations", "invoice_updates", "payments")
+    return column_profile({name: read_landing(spark, data_dir, name) for name in names})
+
+
+# -- payments and receivables ------------------------------------------------------------
+
+def payment_dated_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily organization balances by the day on which money moved."""
+    return payments.payment_dated_balances(read_landing(spark, data_dir, "payments"), _staged(spark, data_dir))
+
+
+def invoice_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoice with the money that moved for it: matched, short, over or unclear."""
+    return payments.invoice_payment_matching(read_landing(spark, data_dir, "payments"), _staged(spark, data_dir))
+
+
+def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpaid invoices and their value per organization and age on 2025-01-01."""
+    return payments.receivables_aging(_staged(spark, data_dir), "2025-01-01")
+
+
 # -- snapshots and history -----------------------------------------------------------------
 
 def invoice_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,6 +494,11 @@ def incremental_balance_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def balance_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily balances reported after feed batch 45 that later batches changed."""
+    return restatements_of(_staged(spark, data_dir), _feed_staged(spark, data_dir), reported_batch=45)
+
+
 def invoice_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status history with validity intervals from landing and feed; published as ``invoice_status_history``."""
     history = snapshot.invoice_status_history(_staged(spark, data_dir), _feed_staged(spark, data_dir))

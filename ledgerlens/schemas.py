@@ -72,6 +72,18 @@ ORGANIZATIONS_LANDING = T.StructType(
     ]
 )
 
+PAYMENTS_LANDING = T.StructType(
+    [
+        T.StructField("payment_id", T.LongType()),
+        T.StructField("invoice_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("amount", MONEY),
+        T.StructField("currency", T.StringType()),
+        T.StructField("fx_rate", RATE),
+        T.StructField("moved_at", T.TimestampType()),
+    ]
+)
+
 MONITORS = T.StructType(
     [
         T.StructField("monitor_id", T.LongType()),
@@ -100,6 +112,7 @@ LANDING_SCHEMAS = {
     "invoices": INVOICES_LANDING,
     "invoice_updates": INVOICE_UPDATES_LANDING,
     "organizations": ORGANIZATIONS_LANDING,
+    "payments": PAYMENTS_LANDING,
     "monitors": MONITORS,
     "quality_rules": QUALITY_RULES,
 }

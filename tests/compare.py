@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-LANDING_TABLES = ("invoices", "organizations", "invoice_updates", "monitors", "quality_rules")
+LANDING_TABLES = ("invoices", "organizations", "invoice_updates", "monitors", "quality_rules", "payments")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
