@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import language, line_dedup, packing, repeated_text, simhash
-from ledgerlens.llm.scratch import written
+from ledgerlens.llm.scratch import settled
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,5 +53,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = settled(lambda stage=stage, docs=docs: stage(spark, docs, folder), name.replace(" ", "-"))
     return docs

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.scratch import row_key, unpacked, written
+from ledgerlens.llm.scratch import row_key, settled, unpacked, written
 
 
 def _windows(documents: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def remove_repeated_lines(documents: DataFrame, with_counts: bool = False) -> Da
     (same ``doc_id`` and text) all keep their lines, as they are one document.
     With ``with_counts``, the result is ``doc_id, text, n_lines, n_removed``.
     """
-    removed = repeated_lines(documents)
+    removed = settled(lambda: repeated_lines(documents), "repeated-lines")
     rows = documents.select(F.struct("*").alias("row"), row_key().alias("key"))
     lines = F.split(F.col("row.text"), "\n")
     # The array of lines crosses the exchange, so that each line is looked up, not split again.

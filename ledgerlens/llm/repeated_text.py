@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.scratch import row_key, unpacked, written
+from ledgerlens.llm.scratch import row_key, settled, unpacked, written
 from ledgerlens.llm.suffix_array import repeated_starts
 
 LENGTH = 200
@@ -153,13 +153,8 @@ def _sort(length: int):
     return sort
 
 
-def repeated_ranges(strings: DataFrame, length: int = LENGTH, level: int = 0) -> DataFrame:
-    """Byte ranges covered by strings of ``length`` bytes that start in more than one place.
-
-    ``strings`` has ``key`` (long), ``data`` (binary) and ``weight`` (int, how
-    often the string occurs).  Returns ``key, begin, end``; ranges may overlap.
-    """
-    gram = max(1, round(GRAMS[level] * length))
+def _shared_stretches(strings: DataFrame, length: int, gram: int) -> DataFrame:
+    """The stretches whose gram occurs more than once, and whether all with that gram are the ``same``."""
     cut = strings.mapInPandas(_cut(length, gram), "gram long, content long, key long, start int, run int, weight int, twice boolean")
     cut = written(cut, "stretches")
     stretch = F.xxhash64("gram", "content", "run").alias("stretch")
@@ -169,7 +164,17 @@ def repeated_ranges(strings: DataFrame, length: int = LENGTH, level: int = 0) ->
         .where("n > 1 OR within")
         .select("gram", F.expr("low = high AND NOT within").alias("same"))
     )
-    shared = written(cut.join(shared, "gram").select("*", stretch), "shared-stretches")
+    return cut.join(shared, "gram").select("*", stretch)
+
+
+def repeated_ranges(strings: DataFrame, length: int = LENGTH, level: int = 0) -> DataFrame:
+    """Byte ranges covered by strings of ``length`` bytes that start in more than one place.
+
+    ``strings`` has ``key`` (long), ``data`` (binary) and ``weight`` (int, how
+    often the string occurs).  Returns ``key, begin, end``; ranges may overlap.
+    """
+    gram = max(1, round(GRAMS[level] * length))
+    shared = settled(lambda: _shared_stretches(strings, length, gram), "shared-stretches")
     end = F.col("start") + F.col("run") + F.lit(length - 1)
     whole = shared.where("same").select("key", F.col("start").alias("begin"), end.alias("end"))
 
@@ -242,7 +247,10 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     strings = documents.select(row_key().alias("key"), data.alias("data"), F.lit(1).alias("weight"))
-    spans = repeated_ranges(strings, length).groupBy("key").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    spans = settled(
+        lambda: repeated_ranges(strings, length).groupBy("key").agg(F.collect_set(F.struct("begin", "end")).alias("spans")),
+        "repeated-ranges",
+    )
     rows = documents.select("doc_id", row_key().alias("key"), data.alias("data")).join(spans, "key", "left")
     return rows.select("doc_id", "key", "data", "spans").mapInPandas(
         _without, "doc_id long, key long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"

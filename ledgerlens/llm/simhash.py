@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.scratch import row_key, unpacked, written
+from ledgerlens.llm.scratch import row_key, settled, unpacked, written
 
 BITS = 64
 #: Fingerprints are cut into so many blocks; groups with too many members are cut again, finer.
@@ -121,6 +121,14 @@ def near_links(fingerprints: DataFrame, distance: int, level: int = 0) -> DataFr
     return links if finer is None else links.unionByName(finer)
 
 
+def _components(rows: DataFrame, distance: int) -> DataFrame:
+    """Every distinct fingerprint with its smallest ``doc_id`` and the least fingerprint that it is linked to."""
+    values = written(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
+    components = connected_components(near_links(values.select("fingerprint"), distance))
+    values = values.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return values.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -132,10 +140,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     """
     rows = documents.select("doc_id", row_key().alias("key"), "text")
     rows = written(rows.mapInPandas(_fingerprints(shingle), "doc_id long, key long, fingerprint long"), "fingerprints")
-    values = written(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
-    components = connected_components(near_links(values.select("fingerprint"), distance))
-    values = values.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    values = written(values.withColumn("component", F.coalesce("component", "fingerprint")), "components")
+    values = settled(lambda: _components(rows, distance), "components")
     least = values.groupBy("component").agg(F.min("least_id").alias("component_id"))
     values = values.join(least, "component").select("fingerprint", "component_id", "component")
     return rows.join(values, "fingerprint").select(
