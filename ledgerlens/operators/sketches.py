@@ -59,6 +59,9 @@ def month_end_balances(fact: DataFrame, last_month=None) -> DataFrame:
         F.max_by("balance_usd", "balance_date").alias("balance_usd")
     )
     if last_month is None:
+        # the last month and the result then share one pass over the fact
+        ensure_checkpoint_dir(fact.sparkSession)
+        per_month = per_month.checkpoint()
         last = per_month.agg(F.max("month").alias("m")).first()["m"]
     else:
         last = last_month
