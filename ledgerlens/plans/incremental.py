@@ -13,11 +13,15 @@ into its new ones.  A refresh therefore
 The invoices themselves are never aggregated again, and the result equals a
 full rebuild over the merged snapshot.  Organization keys are compared
 null-safely, so invoices without an organization are refreshed like any other.
+
+Beside every version of the snapshot stands a record of the batches in it, with
+their row counts and content hashes.  A batch that grew or was corrected after
+it was merged no longer matches its record and is merged again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.balances import balances_from_activity, daily_activity
@@ -37,6 +41,9 @@ TOTALS = (
 )
 STORED_FACT_COLUMNS = (*FACT_COLUMNS, AMOUNTS)
 
+#: Row count and content hash of each batch; rows without a batch count as one batch, None.
+Batches = dict[int | None, tuple]
+
 
 def stored_fact(snapshot: DataFrame) -> DataFrame:
     """The balance fact over a snapshot, with the count that later refreshes need."""
@@ -88,56 +95,108 @@ def batch_version(batch_id: int) -> str:
     return f"v{batch_id:012d}"
 
 
-def _applied(store: TableStore, table: str) -> int | None:
-    """The last batch that the stored ``table`` holds (0: the landing rows alone), or None without a table."""
-    return max((int(v[1:]) for v in store.versions(table)), default=None)
+def _record(table: str) -> str:
+    """The table that tells which batches each version of the snapshot ``table`` holds."""
+    return f"{table}_batches"
 
 
-def _unseen(feed: DataFrame, applied: int) -> DataFrame:
-    """Feed rows after batch ``applied``; rows without a batch always count, as merging them again changes nothing."""
-    return feed.where((F.col("batch_id") > F.lit(applied)) | F.col("batch_id").isNull())
+def _newest(store: TableStore, table: str, snapshots: str) -> str | None:
+    """The last version of ``table`` whose batches are on record; names ascend with each version."""
+    return max(set(store.versions(table)) & set(store.versions(_record(snapshots))), default=None)
 
 
-def apply_feed(store: TableStore, table: str, landing: DataFrame, feed: DataFrame) -> DataFrame:
-    """Bring the stored snapshot ``table`` up to the newest batch of the staged ``feed``.
+def _next_version(store: TableStore, table: str, batch_id: int) -> str:
+    """A free name for a version up to ``batch_id``, above those of all versions up to that batch."""
+    name = batch_version(batch_id)
+    taken = sum(v.startswith(name) for v in store.versions(table))
+    return f"{name}-{taken:06d}" if taken else name
+
+
+def _batches(feed: DataFrame) -> Batches:
+    # The numbers between the columns keep a value apart from the same value in the next column.
+    parts = [part for i, c in enumerate(SNAPSHOT_COLUMNS) for part in (F.lit(i), F.col(c))]
+    content = F.sum(F.xxhash64(*parts).cast("decimal(20,0)"))
+    return {r[0]: (r[1], r[2]) for r in feed.groupBy("batch_id").agg(F.count(F.lit(1)), content).collect()}
+
+
+def _recorded(store: TableStore, table: str, version: str) -> Batches:
+    return {r[0]: (r[1], r[2]) for r in store.read_version(_record(table), version).collect()}
+
 
-    The first call stores the snapshot of the staged ``landing`` rows.  Each
-    version is named by the last batch it holds.  Batches up to that one are
-    skipped; all later ones are merged into the stored snapshot in one pass,
-    which gives the same table as one pass for each in ``batch_id`` order.
+def _store_snapshot(store: TableStore, table: str, rows: DataFrame, batches: Batches, version: str) -> DataFrame:
+    """Store a snapshot, then its record: a version that a stopped run left without one is never built upon."""
+    stored = store.publish(rows.select(*SNAPSHOT_COLUMNS), table, version=version)
+    record = [(batch, *content) for batch, content in batches.items()]
+    schema = "batch_id long, rows long, content decimal(30,0)"
+    store.publish(store.spark.createDataFrame(record, schema).coalesce(1), _record(table), version=version)
+    return stored
+
+
+def _changed(before: Batches, after: Batches) -> set[int | None]:
+    return {batch for batch, content in after.items() if before.get(batch) != content}
+
+
+def _within(batches: set[int | None]) -> Column:
+    numbered = F.col("batch_id").isin([b for b in batches if b is not None])
+    return F.when(F.col("batch_id").isNull(), F.lit(None in batches)).otherwise(numbered)
+
+
+def apply_feed(store: TableStore, table: str, landing: DataFrame, feed: DataFrame) -> DataFrame:
+    """Bring the stored snapshot ``table`` up to the staged ``feed``.
+
+    The first call stores the snapshot of the staged ``landing`` rows.  Batches
+    that are stored and unchanged are skipped; all others are merged into the
+    stored snapshot in one pass, which gives the same table as one pass for
+    each in ``batch_id`` order.  Where the stored row of an invoice came from a
+    batch that changed since, that row may be gone, so the invoice is looked up
+    again in the landing rows and the whole feed.  Rows without a batch look
+    like landing rows, so a change in them looks up the landing invoices too.
+
+    Batches that ``feed`` no longer holds stay merged.  Each version is named by
+    the last batch it holds, and numbered if there are several.
     """
-    applied = _applied(store, table)
-    if applied is None:
-        first = latest_version_per_invoice(with_load_columns(landing)).select(*SNAPSHOT_COLUMNS)
-        store.publish(first, table, version=batch_version(0))
-        applied = 0
-    snapshot = store.read_version(table, batch_version(applied))
-    newest = feed.agg(F.max("batch_id")).first()[0] or 0
-    if newest <= applied:
+    landing, feed = with_load_columns(landing), with_load_columns(feed)
+    version = _newest(store, table, table)
+    if version is None:
+        version = batch_version(0)
+        _store_snapshot(store, table, latest_version_per_invoice(landing), {}, version)
+    snapshot, before = store.read_version(table, version), _recorded(store, table, version)
+    after = before | _batches(feed)
+    changed = _changed(before, after)
+    if not changed:
         return snapshot
-    merged = latest_version_per_invoice(snapshot.unionByName(with_load_columns(_unseen(feed, applied))))
-    return store.publish(merged.select(*SNAPSHOT_COLUMNS), table, version=batch_version(newest))
+    rows, again = feed.where(_within(changed)), changed & set(before)
+    if again:
+        lost = snapshot.where(_within(again)).select("invoice_id")
+        rows = rows.unionByName(landing.unionByName(feed).join(lost, "invoice_id", "left_semi"))
+    merged = latest_version_per_invoice(snapshot.where(~_within(again)).unionByName(rows))
+    newest = max((b for b in after if b is not None), default=0)
+    return _store_snapshot(store, table, merged, after, _next_version(store, table, newest))
 
 
 def apply_feed_to_balances(
     store: TableStore, snapshots: str, facts: str, landing: DataFrame, feed: DataFrame
 ) -> DataFrame:
-    """Bring the stored balance fact ``facts`` up to the newest batch of the staged ``feed``.
+    """Bring the stored balance fact ``facts`` up to the staged ``feed``.
 
     The fact follows the snapshot table ``snapshots``: its versions bear the
-    same batch numbers, so a run that stopped between the two goes on from the
-    fact's own batch.  Readers see the old fact until the new one is complete.
+    same names, so a run that stopped between the two goes on from the fact's
+    own version.  An invoice can only have changed if its old or its new row
+    belongs to a batch that did.  Readers see the old fact until the new one is
+    complete.
     """
     snapshot = apply_feed(store, snapshots, landing, feed)
-    newest, applied = _applied(store, snapshots), _applied(store, facts)
+    newest, applied = _newest(store, snapshots, snapshots), _newest(store, facts, snapshots)
     if applied is None:
-        first = store.read_version(snapshots, batch_version(0))
-        store.publish(stored_fact(first), facts, version=batch_version(0))
-        applied = 0
-    fact = store.read_version(facts, batch_version(applied))
-    if applied < newest:
-        changes = _unseen(feed, applied).where(F.col("invoice_id").isNotNull())
-        old = store.read_version(snapshots, batch_version(applied))
+        applied = batch_version(0)
+        store.publish(stored_fact(store.read_version(snapshots, applied)), facts, version=applied)
+    fact = store.read_version(facts, applied)
+    if applied != newest:
+        changed = _within(_changed(_recorded(store, snapshots, applied), _recorded(store, snapshots, newest)))
+        old = store.read_version(snapshots, applied)
+        rows = old.where(changed).unionByName(snapshot.where(changed))
+        # A row that is in both snapshots is no change.
+        changes = rows.groupBy(*SNAPSHOT_COLUMNS).count().where("count = 1")
         moves = daily_moves(versions_of(old, changes), versions_of(snapshot, changes))
-        fact = store.publish(refresh_fact(fact, moves), facts, version=batch_version(newest))
+        fact = store.publish(refresh_fact(fact, moves), facts, version=newest)
     return fact.select(*FACT_COLUMNS)

@@ -476,7 +476,7 @@ def _feed_state(spark, data_dir) -> tuple[str, str]:
 
 
 def incremental_invoice_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed batches that the stored invoice snapshot doesn't hold yet, and return the snapshot."""
+    """Merge the feed batches that are new or changed since they were stored, and return the invoice snapshot."""
     snapshots, _ = _feed_state(spark, data_dir)
     return apply_feed(default_store(spark), snapshots, _staged(spark, data_dir), _feed_staged(spark, data_dir))
 
@@ -487,7 +487,7 @@ def invoice_snapshot_as_of_batch(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def incremental_balance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored balance fact brought up to the newest feed batch, redone only for the organizations they touch."""
+    """The stored balance fact brought up to the feed, redone only for organizations whose invoices changed."""
     snapshots, facts = _feed_state(spark, data_dir)
     return apply_feed_to_balances(
         default_store(spark), snapshots, facts, _staged(spark, data_dir), _feed_staged(spark, data_dir)

@@ -12,6 +12,7 @@ from ledgerlens.operators.staging import stage_invoices
 from ledgerlens.plans.incremental import apply_feed, apply_feed_to_balances
 from ledgerlens.sources import read_landing
 from ledgerlens.sources.store import TableStore, export_csv
+from tests.helpers import invoice, invoices_frame
 
 
 def _same(a, b) -> bool:
@@ -45,6 +46,37 @@ def test_balances_follow_the_feed_and_go_on_after_a_stop(spark):
     assert _same(fact, daily_balances(merge_feed(with_load_columns(landing), feed)))
 
 
+def test_batches_that_grow_or_are_corrected_are_merged_again(spark):
+    """The invoices are made up for the test."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="changes-"))
+    day = "2024-01-0{}T00:00:00Z".format
+
+    def staged(*rows):
+        """Feed rows of ``(batch, invoice)``."""
+        feed = stage_invoices(invoices_frame(spark, [r for _, r in rows]))
+        batches = spark.createDataFrame([(r[0], b) for b, r in rows], "invoice_id long, batch_id long")
+        return feed.join(batches, "invoice_id").withColumn("loaded_at", F.lit("2024-02-01").cast("timestamp"))
+
+    landing = stage_invoices(invoices_frame(spark, [invoice(i, i, "paid", 10, 1, 1, day(1)) for i in (1, 2, 3, 4)]))
+    first = (1, invoice(1, 1, "paid", 20, 1, 1, day(5)))
+    second = (2, invoice(2, 2, "paid", 30, 1, 1, day(5)))
+    late = (2, invoice(3, 3, "paid", 40, 1, 1, day(5)))
+    unnumbered = (None, invoice(4, 4, "refunded", 5, 1, 1, day(6)))
+    third = (3, invoice(5, 1, "paid", 50, 1, 1, day(7)))
+    corrected = (1, invoice(1, 9, "paid", 7, 1, 1, day(4)))
+    steps = [
+        (first, second), (first, second, late), (first, second, late, unnumbered), (first, second, late, unnumbered, third),
+        (corrected, second, late, unnumbered, third), (corrected, second, late, (None, invoice(6, 4, "paid", 5, 1, 1, day(6))), third),
+    ]
+    for rows in steps:
+        feed = staged(*rows)
+        rebuilt = merge_feed(with_load_columns(landing), feed)
+        fact = apply_feed_to_balances(store, "snap", "fact", landing, feed)
+        assert _same(apply_feed(store, "snap", landing, feed), rebuilt)
+        assert _same(fact, daily_balances(rebuilt))
+        assert len(store.versions("snap")) == len(store.versions("fact")) == steps.index(rows) + 2
+
+
 def test_csv_export_writes_plain_decimals_and_iso_dates(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     fact = daily_balances(stage_invoices(read_landing(spark, data, "invoices"))).where(F.col("balance_date").isNotNull())
