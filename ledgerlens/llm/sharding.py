@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import zlib
+from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -11,89 +12,65 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.scratch import written
 
 
-class _Bins:
-    """Open bins in a balanced search tree (a treap) ordered by remaining capacity."""
-
-    def __init__(self):
-        self.root = None
-
-    def _split(self, node, key):
-        if node is None:
-            return None, None
-        if node[0] < key:
-            node[2], right = self._split(node[2], key)
-            return node, right
-        left, node[1] = self._split(node[1], key)
-        return left, node
-
-    def _merge(self, a, b):
-        if a is None or b is None:
-            return a or b
-        if a[3] < b[3]:
-            a[2] = self._merge(a[2], b)
-            return a
-        b[1] = self._merge(a, b[1])
-        return b
-
-    def add(self, room: int, number: int) -> None:
-        left, right = self._split(self.root, (room, number))
-        priority = zlib.crc32(b"%d %d" % (room, number))
-        self.root = self._merge(self._merge(left, [(room, number), None, None, priority]), right)
-
-    def take_tightest(self, size: int) -> tuple[int, int] | None:
-        """Remove and return the bin with the least room that still holds ``size``."""
-        left, right = self._split(self.root, (size, -1))
-        if right is None:
-            self.root = left
-            return None
-        node = right
-        while node[1] is not None:
-            node = node[1]
-        room, number = node[0]
-        _, rest = self._split(right, (room, number + 1))
-        self.root = self._merge(left, rest)
-        return room, number
+def best_fit(sizes: Iterable[tuple[int, int]], capacity: int, most: int | None = None) -> list[tuple[int, int, int]] | None:
+    """Place items given as ``(size, count)``, largest first, each into the fullest bin that has room.
+
+    Returns ``(size, bin, count)`` in the order of placing, or None if that
+    takes more than ``most`` bins.  A bin that took an item stays the fullest
+    one, so equal items enter it together.
+    """
+    rooms: list[tuple[int, int]] = []
+    used, placed = 0, []
+    for size, count in sorted(sizes, reverse=True):
+        while count:
+            at = bisect_left(rooms, (size, -1))
+            if at < len(rooms):
+                room, number = rooms.pop(at)
+            elif used == most:
+                return None
+            else:
+                room, number, used = capacity, used, used + 1
+            n = min(count, max(1, room // size))
+            placed.append((size, number, n))
+            insort(rooms, (room - n * size, number))
+            count -= n
+    return placed
 
 
 def best_fit_decreasing(items: Iterable[tuple[str, int]], capacity: int) -> dict[str, int]:
     """Bin number of every item; each item must fit into an empty bin."""
-    bins, used, placed = _Bins(), 0, {}
-    for name, size in sorted(items, key=lambda x: (-x[1], x[0])):
-        found = bins.take_tightest(size)
-        if found is None:
-            found, used = (capacity, used), used + 1
-        placed[name] = found[1]
-        bins.add(found[0] - size, found[1])
-    return placed
+    ordered = sorted(items, key=lambda x: (-x[1], x[0]))
+    placed = best_fit(Counter(size for _, size in ordered).items(), capacity)
+    bins = [number for _, number, n in placed for _ in range(n)]
+    return {name: number for (name, _), number in zip(ordered, bins, strict=True)}
 
 
-def _into(items: list[tuple[str, int]], shards: int) -> dict[str, int]:
+def _into(sizes: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int]]:
     """Pack into at most ``shards`` bins of the smallest capacity for which that works."""
-    total, largest = sum(s for _, s in items), max((s for _, s in items), default=0)
-    low = max(largest, -(-total // shards))
-    high, placed = low, best_fit_decreasing(items, low)
-    while max(placed.values(), default=0) >= shards:
-        low, high = high + 1, high + max(1, high // 1000)
-        placed = best_fit_decreasing(items, high)
+    total, largest = sum(s * n for s, n in sizes), max((s for s, _ in sizes), default=0)
+    low = high = max(largest, -(-total // shards))
+    step = 1
+    while (placed := best_fit(sizes, high, shards)) is None:
+        low, high, step = high + 1, high + step, 2 * step
     while low < high:
         middle = (low + high) // 2
-        tried = best_fit_decreasing(items, middle)
-        if max(tried.values(), default=0) < shards:
-            high, placed = middle, tried
-        else:
+        tried = best_fit(sizes, middle, shards)
+        if tried is None:
             low = middle + 1
+        else:
+            high, placed = middle, tried
     return placed
 
 
-def shard(documents: DataFrame, shards: int = 8, grain: int = 512) -> DataFrame:
+def shard(documents: DataFrame, shards: int = 8) -> DataFrame:
     """Distribute documents over ``shards`` shards of nearly equal bytes.
 
     A document weighs the UTF-8 bytes of its text (null: none) plus one.
-    Copies of a text are one group and land in one shard.  The packing works on
-    at most ``2 * shards * grain`` items, whatever the size of the table:
-    groups larger than ``1 / (shards * grain)`` of all bytes are items of their
-    own, smaller ones travel together in bundles by hash.  Only a group that is
-    larger than a whole shard is divided, since no shard could hold it.
+    Copies of a text are one group and land in one shard.  Every group is packed
+    by its size.  The packing works on the number of groups of each size, and
+    there are at most about the square root of twice all bytes different sizes.
+    Only a group that is larger than a whole shard is divided, since no shard
+    could hold it.
 
     Returns ``doc_id, size, text_crc32, shard, slot`` for every row; ``slot``
     numbers the rows of a shard from 0 without gaps, in no particular order.
@@ -109,32 +86,39 @@ def shard(documents: DataFrame, shards: int = 8, grain: int = 512) -> DataFrame:
         ),
         "shard-sizes",
     )
-    groups = written(rows.groupBy("copy_of").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")), "shard-groups")
-    total, n_rows = groups.agg(F.sum("bytes"), F.sum("n")).first()
+    groups = _groups(rows)
+    total, largest, n_rows = groups.agg(F.sum("bytes"), F.max("bytes"), F.sum("n")).first()
     share = max(1, (total or 0) // shards)
-    bundle = F.concat(F.lit("bundle "), F.pmod(F.xxhash64("copy_of"), F.lit(shards * grain)).cast("string"))
-    parts = F.when(F.col("bytes") > share, F.ceil(F.col("bytes") * 4 / share)).otherwise(1)
-    large = groups.where(F.col("bytes") > max(1, share // grain)).select("copy_of", parts.cast("int").alias("parts"))
-    # At most shards * grain groups are that large.
-    part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("doc_id"), F.col("parts"))).otherwise(0)
-    item = F.when(F.col("parts").isNull(), bundle).otherwise(F.concat_ws(" ", "copy_of", part.cast("string")))
-    rows = rows.join(F.broadcast(large), "copy_of", "left").withColumn("item", item)
-    items = [(r["item"], r["bytes"]) for r in rows.groupBy("item").agg(F.sum("size").alias("bytes")).collect()]
-    spark = documents.sparkSession
-    placed = spark.createDataFrame(list(_into(items, shards).items()), "item string, shard int")
-    rows = rows.join(F.broadcast(placed), "item").select("doc_id", "size", "text_crc32", "shard")
-    return _numbered(rows, -(-(n_rows or 0) // (shards * 100_000)) + 15)
-
-
-def _numbered(rows: DataFrame, pieces: int) -> DataFrame:
-    """Number the rows of each shard, counting in ``pieces`` hashed pieces side by side."""
-    rows = rows.withColumn("piece", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(pieces)))
-    counts = rows.groupBy("shard", "piece").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("shard", "piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("doc_id", "text_crc32"))
-    return (
-        rows.withColumn("place", place)
-        .join(counts, ["shard", "piece"])
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("place") - 1).alias("slot"))
+    if (largest or 0) > share:
+        # Fewer than 2 * shards groups are that large.
+        parts = groups.where(F.col("bytes") > share).select("copy_of", F.ceil(F.col("bytes") * 4 / share).alias("parts"))
+        part = F.concat_ws(" ", "copy_of", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("string"))
+        rows = rows.join(F.broadcast(parts), "copy_of", "left").withColumn("copy_of", part).drop("parts")
+        groups = _groups(rows)
+    sizes = [(r["bytes"], r["groups"]) for r in groups.groupBy("bytes").agg(F.count("*").alias("groups")).collect()]
+    ranges, dealt = [], Counter()
+    for size, number, n in _into(sizes, shards):
+        ranges.append((size, number, dealt[size], dealt[size] + n))
+        dealt[size] += n
+    ranges = documents.sparkSession.createDataFrame(ranges, "bytes long, shard int, first long, until long")
+    ranked = _numbered(groups, "bytes", ["copy_of"], sum(dealt.values()))
+    homes = ranked.join(F.broadcast(ranges), "bytes").where("first <= number AND number < until").select("copy_of", "shard")
+    rows = written(rows.join(homes, "copy_of").select("doc_id", "size", "text_crc32", "shard"), "sharded")
+    return _numbered(rows, "shard", ["doc_id", "text_crc32"], n_rows or 0).select(
+        "doc_id", "size", "text_crc32", "shard", F.col("number").alias("slot")
     )
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    return written(rows.groupBy("copy_of").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")), "shard-groups")
+
+
+def _numbered(rows: DataFrame, within: str, order: list[str], n_rows: int) -> DataFrame:
+    """Add ``number``, from 0 for each value of ``within``, counting in hashed pieces side by side."""
+    rows = rows.withColumn("piece", F.pmod(F.xxhash64(*order), F.lit(n_rows // 100_000 + 64)))
+    counts = rows.groupBy(within, "piece").agg(F.count("*").alias("size_of_piece"))
+    before = Window.partitionBy(within).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(within, "piece", F.coalesce(F.sum("size_of_piece").over(before), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy(within, "piece").orderBy(*order))
+    numbered = rows.withColumn("place", place).join(counts, [within, "piece"])
+    return numbered.withColumn("number", F.col("before") + F.col("place") - 1).drop("piece", "place", "before")

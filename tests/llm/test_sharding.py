@@ -40,6 +40,16 @@ def test_a_group_larger_than_a_shard_is_divided(spark):
     assert len(fill) == 4 and max(fill.values()) < 1.2 * min(fill.values())
 
 
+def test_small_groups_are_packed_by_size_too(spark):
+    rows = [(i, f"{i:05d}" + "x" * (i * 7 % 90)) for i in range(6000)]
+    got = shard(frame(spark, rows), shards=8).collect()
+    fill = Counter()
+    for r in got:
+        fill[r.shard] += r["size"]
+    packed = best_fit_decreasing([(t, len(t) + 1) for _, t in rows], max(fill.values()))
+    assert Counter((r["size"], r.shard) for r in got) == Counter((len(t) + 1, number) for t, number in packed.items())
+
+
 def test_odd_rows(spark):
     df = frame(spark, odd_rows())
     assert shard(df).count() == len(odd_rows())
