@@ -4,8 +4,9 @@ Two equal strings of ``length`` bytes hold the same least ``gram`` (the byte
 run with the smallest hash in them).  So texts are cut into stretches that
 share their least gram, equal grams meet in one group, and suffix arrays over
 those groups find every repeat.  Stretches whose gram occurs once need no
-sorting, nor do stretches that are equal as a whole.  Groups too large for one
-task are cut again by longer grams, until every stretch is one string.
+sorting, and of stretches that are equal as a whole two are enough.  Groups too
+large for one task are cut again by longer grams, until every stretch is one
+string.
 """
 
 from __future__ import annotations
@@ -137,14 +138,15 @@ def _sort(length: int):
         group = group.groupby("stretch", as_index=False).agg({"weight": "sum", "data": "first"})
         gc.disable()  # many small lists and no cycles
         try:
-            found = repeated_starts([bytes(x) for x in group["data"]], length)
+            texts = [bytes(x) for x in group["data"]]
+            # A second copy stands for all others.
+            copies = [x for x, weight in zip(texts, group["weight"], strict=True) if weight > 1]
+            found = repeated_starts(texts + copies, length)[: len(texts)]
         finally:
             gc.enable()
         rows = []
-        for stretch, weight, data, starts in zip(group["stretch"], group["weight"], group["data"], found, strict=True):
-            if weight > 1:
-                rows.append((stretch, 0, len(data)))
-            elif starts:
+        for stretch, starts in zip(group["stretch"], found, strict=True):
+            if starts:
                 at = np.array(starts)
                 breaks = np.flatnonzero(np.diff(at) > length)
                 rows += zip([stretch] * (len(breaks) + 1), at[np.r_[0, breaks + 1]], at[np.r_[breaks, -1]] + length, strict=True)
@@ -154,15 +156,15 @@ def _sort(length: int):
 
 
 def _shared_stretches(strings: DataFrame, length: int, gram: int) -> DataFrame:
-    """The stretches whose gram occurs more than once, and whether all with that gram are the ``same``."""
+    """The stretches whose gram occurs more than once."""
     cut = strings.mapInPandas(_cut(length, gram), "gram long, content long, key long, start int, run int, weight int, twice boolean")
     cut = written(cut, "stretches")
     stretch = F.xxhash64("gram", "content", "run").alias("stretch")
     shared = (
         cut.groupBy("gram")
-        .agg(F.sum("weight").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"), F.bool_or("twice").alias("within"))
+        .agg(F.sum("weight").alias("n"), F.bool_or("twice").alias("within"))
         .where("n > 1 OR within")
-        .select("gram", F.expr("low = high AND NOT within").alias("same"))
+        .select("gram")
     )
     return cut.join(shared, "gram").select("*", stretch)
 
@@ -175,19 +177,15 @@ def repeated_ranges(strings: DataFrame, length: int = LENGTH, level: int = 0) ->
     """
     gram = max(1, round(GRAMS[level] * length))
     shared = settled(lambda: _shared_stretches(strings, length, gram), "shared-stretches")
-    end = F.col("start") + F.col("run") + F.lit(length - 1)
-    whole = shared.where("same").select("key", F.col("start").alias("begin"), end.alias("end"))
-
-    differing = shared.where("NOT same")
-    spots = differing.groupBy("stretch").agg(
+    spots = shared.groupBy("stretch").agg(
         F.first("gram").alias("gram"), F.sum("weight").cast("int").alias("weight"),
         F.min(F.struct("key", "start", "run")).alias("at"),
     )
-    spots = written(spots.select("stretch", "gram", "weight", "at.*"), "differing-stretches")
-    volume = spots.groupBy("gram").agg(F.sum(F.col("run") + length).alias("bytes"))
+    spots = written(spots.select("stretch", "gram", "weight", "at.*"), "distinct-stretches")
+    volume = spots.groupBy("gram").agg(F.sum((F.col("run") + length) * F.least("weight", F.lit(2))).alias("bytes"))
     total, largest = volume.agg(F.sum("bytes"), F.max("bytes")).first()
     if not total:
-        return whole
+        return shared.select("key", F.col("start").alias("begin"), F.col("start").alias("end"))
     per_text = spots.groupBy("key").agg(F.collect_list(F.struct("stretch", "gram", "weight", "start", "run")).alias("spots"))
     spot = F.col("spot")
     fetched = (
@@ -204,10 +202,9 @@ def repeated_ranges(strings: DataFrame, length: int = LENGTH, level: int = 0) ->
     groups = F.pmod(F.xxhash64("gram"), F.lit(total // GROUP_BYTES + 1))
     found = fetched.groupBy(groups.alias("group")).applyInPandas(_sort(length), "stretch long, begin int, end int")
     found = found if deeper is None else found.unionByName(deeper)
-    partly = differing.join(written(found, "repeats"), "stretch").select(
+    return shared.join(written(found, "repeats"), "stretch").select(
         "key", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end")
     )
-    return whole.unionByName(partly)
 
 
 def _merged(spans) -> list[tuple[int, int]]:

@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from ledgerlens.llm import repeated_text
@@ -57,6 +58,13 @@ def test_partial_overlaps_and_large_groups(spark, monkeypatch, largest):
     assert found(frame(spark, rows), 40) == Counter(brute(rows, 40))
 
 
+def test_suffix_arrays_decide_on_exact_copies_too(spark, monkeypatch):
+    df = frame(spark, [(1, words(1, 90)), (2, words(1, 90))])
+    assert all(removed for _, _, removed, *_ in found(df, 200))
+    monkeypatch.setattr(repeated_text, "_sort", lambda length: lambda group: pd.DataFrame(columns=["stretch", "begin", "end"]))
+    assert not any(removed for _, _, removed, *_ in found(df, 200))
+
+
 def test_clean_documents_keeps_rows_and_columns(spark):
     passage = words(1, 60)
     df = frame(spark, [(1, passage + "é tail"), (2, "head " + passage), (3, None), (4, "short")])
