@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.scratch import row_key, settled, unpacked, written
 
+#: ASCII white space that a line can hold; a line of nothing else is blank.
+BLANK = " \t\r\x0b\f"
+
 
 def _windows(documents: DataFrame) -> DataFrame:
     """Every window of three consecutive lines that are not blank, by hash and position."""
     solid = F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.xxhash64(line).alias("hash"), (F.trim(line) != "").alias("solid"))),
+        F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.xxhash64(line).alias("hash"), (F.btrim(line, F.lit(BLANK)) != "").alias("solid"))),
         lambda x: x["solid"],
     )
     rows = documents.select(row_key().alias("key"), "doc_id", solid.alias("lines"))
@@ -64,7 +67,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame, with_counts: bool = False) -> DataFrame:
     """``documents`` without the lines that repeat an earlier passage of three lines or more.
 
-    All rows and columns stay; only ``text`` changes.  Blank lines never count
+    All rows and columns stay; only ``text`` changes.  Lines that are empty or hold only white space never count
     towards a passage; those inside a removed one go with it.  Texts with fewer
     than three lines, empty and null texts stay as they are.  Of repeated rows
     (same ``doc_id`` and text) all keep their lines, as they are one document.
@@ -75,7 +78,8 @@ def remove_repeated_lines(documents: DataFrame, with_counts: bool = False) -> Da
     lines = F.split(F.col("row.text"), "\n")
     # The array of lines crosses the exchange, so that each line is looked up, not split again.
     rows = rows.select("key", F.col("row").dropFields("text").alias("row"), lines.alias("lines"))
-    rows = rows.join(removed, "key", "left")
+    # A broadcast would need all removed positions on every machine, and they grow with the documents.
+    rows = rows.join(removed.hint("merge"), "key", "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
     text = F.when(F.col("removed").isNull(), F.array_join("lines", "\n")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")

@@ -66,7 +66,7 @@ class WordIds(dict):
             if not word.isascii():
                 symbols = symbols.encode().decode("latin-1").translate(self.alphabet)
             ids = np.array([x.id for x in self.tokenizer.model.tokenize(self.space + symbols)], "<u4").tobytes()
-        elif len(word) > 1 and word[-1] in CLOSING and word[-2].isalpha() and word[-2] <= LAST_LATIN:
+        elif len(word) > 1 and word[-1] in CLOSING and word[-2].isalpha() and word[-2] <= LAST_LATIN and word[-2] != "İ":
             ids = self[word[:-1]] + self.closing[word[-1]]
         else:
             ids = self._whole(" " + word if self.spaces else word)

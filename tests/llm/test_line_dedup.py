@@ -7,7 +7,7 @@ def brute(rows):
     first, kept = {}, {}
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
-        solid = [i for i, x in enumerate(lines) if x.strip(" ")]
+        solid = [i for i, x in enumerate(lines) if x.strip(" \t\r\v\f")]
         gone = set()
         for a, b, c in zip(solid, solid[1:], solid[2:], strict=False):
             window = lines[a], lines[b], lines[c]
@@ -27,10 +27,12 @@ def test_matches_brute_force(spark):
         (4, "\n".join([p[3], "", " ", p[4], p[5], "after"])), (5, "a\na\na\na\na\na"), (6, "x\na\na\na\ny"), (7, "\n\n\n\n"),
         (8, "\n".join([*p[6:9], "gap", *p[6:9]])), (9, "one line"), (10, "\n".join(p[:6])), (11, ""),
         (12, "\n".join(words(1000 + i, 4) for i in range(3000)) + "\n"),
+        (13, "r\r\n\r\n\r\n\r\ns"), (14, "t\r\n\r\n\r\n\r\nu\n\t\n \t\n\v\f\nv"), (15, "\t\n \t\n\v\f\n\t\n"),
     ]
     got = {r.doc_id: r.text for r in remove_repeated_lines(frame(spark, rows)).collect()}
     assert got == brute(rows)
     assert got[2] == "new start\nnew end" and got[10] == "" and got[8].endswith("gap")
+    assert [got[i] for i in (13, 14, 15)] == [text for i, text in rows if i in (13, 14, 15)]
 
 
 def test_odd_rows_stay(spark):
