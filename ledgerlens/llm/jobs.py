@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_bpe, exact_dedup, id_files, language, line_dedup, packing, quality, repeated_text, sharding, simhash
+from ledgerlens.llm import byte_bpe, exact_dedup, id_files, language, line_dedup, packing, quality, repeated_text, set_join, sharding, simhash
 from ledgerlens.session import checkpoint_root
 
 
@@ -79,6 +79,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_documents(spark, folder)).drop("key", "component")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count of every document and the group of nearly equal documents that it belongs to."""
+    return set_join.similar_sets(_documents(spark, folder))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in eight shards of nearly equal bytes."""
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
