@@ -4,9 +4,11 @@ Every set is listed under the rarest of its shingles, enough of them that two
 sets which may link share a list.  A list is divided into blocks by set size,
 and the position of a shingle in its set tells which blocks can be skipped
 (after Wang et al., "Leveraging Set Relations in Exact Set Similarity Join",
-VLDB 2017).  In each block one set answers first: the others are compared with
+VLDB 2017).  In a long block one set answers first: the others are compared with
 it.  What they have in common with each other follows from how they differ from
 that set, so similar sets are compared through their few differences alone.
+The few sets of a short block are paired directly, unless their parities (a bit
+for each class of shingles, set where their number is odd) differ too much.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ SHINGLE = 3
 PERCENT = 90
 #: So many of the most frequent shingles are known by their counts; all others count as equally rare.
 FREQUENT = 1 << 17
+#: Blocks of up to so many sets are short.
+SHORT = 16
+PARITY_BITS = 1024
 #: Bytes of sets that one task compares at a time.
 PART_BYTES = 1 << 25
 
@@ -88,6 +93,15 @@ def list_keys(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], perce
     return mixed(np.concatenate([first + np.uint64(home), above + np.uint64(home + 1)]))
 
 
+def parities(tokens: np.ndarray) -> np.ndarray:
+    """Whether each class of hashes holds an odd number of ``tokens``, 64 classes in a number.
+
+    Sets differ in at least as many shingles as their parities differ in bits.
+    """
+    odd = np.bincount((tokens % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sets(shingle: int, percent: int, frequent):
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -95,7 +109,7 @@ def _sets(shingle: int, percent: int, frequent):
             with np.errstate(over="ignore"):
                 ids = np.array([np.sum(mixed(x)) + np.uint64(len(x)) for x in sets], np.uint64)
             lists = [list_keys(x, frequent, percent).view(np.int64) if len(x) else [] for x in sets]
-            yield batch.assign(id=ids.view(np.int64), n_shingles=[len(x) for x in sets], lists=lists)
+            yield batch.assign(id=ids.view(np.int64), n_shingles=[len(x) for x in sets], lists=lists, parities=[parities(x) for x in sets])
 
     return listed
 
@@ -200,20 +214,35 @@ def _in_parts(df: DataFrame, keys: list[str], role: str) -> DataFrame:
     return df.repartition(*keys).sortWithinPartitions(*keys, role)
 
 
+def _pairs(distinct: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``head, id`` to compare: in short blocks all that may link, in long ones each set with the block's head."""
+    lists = written(distinct.select("id", F.explode("lists").alias("list")), "set-lists")
+    heads = lists.groupBy("list").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
+    shared = written(lists.join(heads, "list"), "shared-lists")
+    short = shared.where(F.col("n") <= SHORT).select("list", "id")
+    paired = short.withColumnRenamed("id", "head").join(short, "list").where("head < id").select("head", "id").distinct()
+    traits = distinct.select("id", F.col("n_shingles").alias("n"), "parities")
+    one = traits.select(F.col("id").alias("head"), F.col("n").alias("head_n"), F.col("parities").alias("head_parities"))
+    paired = paired.join(traits, "id").join(one, "head")
+    differing = F.aggregate(F.zip_with("parities", "head_parities", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
+    may_link = (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("head_n"))
+    alike = 100 * F.least("n", "head_n") >= percent * F.greatest("n", "head_n")
+    paired = paired.where(may_link & alike).select("head", "id")
+    return paired.unionByName(shared.where((F.col("n") > SHORT) & (F.col("head") != F.col("id"))).select("head", "id")).distinct()
+
+
 def set_links(documents: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links ``a, b`` between ids of ``sets`` that connect all sets which link, directly or through others."""
-    distinct = sets.where("n_shingles > 0").dropDuplicates(["id"]).select("id", "key", F.explode("lists").alias("list"))
-    distinct = written(distinct, "set-lists")
-    heads = distinct.groupBy("list").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1").select("list", "head")
-    pairs = written(distinct.join(heads, "list").select("head", "id", "key").distinct(), "set-pairs")
+    distinct = sets.where("n_shingles > 0").dropDuplicates(["id"])
+    pairs = written(_pairs(distinct, percent), "set-pairs")
 
-    wanted = pairs.select("id", "key").distinct()
+    wanted = pairs.select(F.explode(F.array("head", "id")).alias("id")).distinct().join(distinct.select("id", "key"), "id")
     texts = documents.select(row_key().alias("key"), "text").join(wanted.hint("merge"), "key")
     tokens = texts.mapInPandas(_members(shingle), "key long, id long, tokens binary").dropDuplicates(["id"])
     tokens = written(tokens.select("id", "tokens", F.length("tokens").alias("bytes")), "set-tokens")
 
     # A head goes to every part of its group and comes first there.
-    members = pairs.where("head <> id").select("head", "id").join(tokens, "id")
+    members = pairs.join(tokens, "id")
     parts = members.groupBy("head").agg((F.sum("bytes") / PART_BYTES + 1).cast("int").alias("parts"))
     firsts = parts.withColumnRenamed("head", "id").join(tokens, "id")
     firsts = firsts.select(F.col("id").alias("head"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "tokens", F.lit(0).alias("role"))
@@ -248,7 +277,7 @@ def similar_sets(documents: DataFrame, shingle: int = SHINGLE, percent: int = PE
     """
     frequent = frequent_shingles(documents, shingle)
     rows = documents.select("doc_id", row_key().alias("key"), "text")
-    sets = rows.mapInPandas(_sets(shingle, percent, frequent), "doc_id long, key long, id long, n_shingles long, lists array<long>")
+    sets = rows.mapInPandas(_sets(shingle, percent, frequent), "doc_id long, key long, id long, n_shingles long, lists array<long>, parities array<long>")
     sets = written(sets, "shingle-sets")
     links = settled(lambda: connected_components(set_links(documents, sets, shingle, percent)), "set-components")
     ids = sets.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("least"))

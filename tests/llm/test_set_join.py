@@ -33,9 +33,10 @@ def changed(base, pick, times):
     return " ".join(out)
 
 
-@pytest.mark.parametrize(("part", "frequent"), [(1 << 25, 1 << 17), (4000, 0), (4000, 200)])
-def test_matches_brute_force(spark, monkeypatch, part, frequent):
+@pytest.mark.parametrize(("part", "frequent", "short"), [(1 << 25, 1 << 17, 16), (4000, 0, 1), (4000, 200, 4)])
+def test_matches_brute_force(spark, monkeypatch, part, frequent, short):
     """Chains of small changes, so that many pairs lie near the limit; small parts divide the groups."""
+    monkeypatch.setattr(set_join, "SHORT", short)
     monkeypatch.setattr(set_join, "PART_BYTES", part)
     monkeypatch.setattr(set_join, "FREQUENT", frequent)
     pick, rows = random.Random(part + frequent), odd_rows()
