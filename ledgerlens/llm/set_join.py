@@ -30,7 +30,6 @@ PERCENT = 90
 FREQUENT = 1 << 17
 #: Blocks of up to so many sets are short.
 SHORT = 16
-PARITY_BITS = 1024
 #: Bytes of sets that one task compares at a time.
 PART_BYTES = 1 << 25
 
@@ -94,12 +93,30 @@ def list_keys(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], perce
 
 
 def parities(tokens: np.ndarray) -> np.ndarray:
-    """Whether each class of hashes holds an odd number of ``tokens``, 64 classes in a number.
+    """Whether each class of hashes holds an odd number of ``tokens``; there is a class for one or two of them.
 
-    Sets differ in at least as many shingles as their parities differ in bits.
+    Sets differ in at least as many shingles as their parities differ in places.
     """
-    odd = np.bincount((tokens % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64)
+    classes = 1 << max(6, (len(tokens) // 2).bit_length())
+    return np.bincount((tokens & np.uint64(classes - 1)).astype(np.int64), minlength=classes).astype(np.uint8) & 1
+
+
+def _parities_differ(a: bytes, b: bytes) -> int:
+    a, b = (np.frombuffer(x, np.uint8) for x in sorted((a, b), key=len))
+    while len(b) > len(a):
+        # With half as many classes, two become one.
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _may_link(percent: int):
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            most = (100 - percent) * (batch["n"] + batch["head_n"]) // (100 + percent)
+            apart = [_parities_differ(a, b) for a, b in zip(batch["parities"], batch["head_parities"], strict=True)]
+            yield batch.loc[np.array(apart, np.int64) <= most, ["head", "id"]]
+
+    return check
 
 
 def _sets(shingle: int, percent: int, frequent):
@@ -109,7 +126,7 @@ def _sets(shingle: int, percent: int, frequent):
             with np.errstate(over="ignore"):
                 ids = np.array([np.sum(mixed(x)) + np.uint64(len(x)) for x in sets], np.uint64)
             lists = [list_keys(x, frequent, percent).view(np.int64) if len(x) else [] for x in sets]
-            yield batch.assign(id=ids.view(np.int64), n_shingles=[len(x) for x in sets], lists=lists, parities=[parities(x) for x in sets])
+            yield batch.assign(id=ids.view(np.int64), n_shingles=[len(x) for x in sets], lists=lists, parities=[np.packbits(parities(x), bitorder="little").tobytes() for x in sets])
 
     return listed
 
@@ -224,10 +241,8 @@ def _pairs(distinct: DataFrame, percent: int) -> DataFrame:
     traits = distinct.select("id", F.col("n_shingles").alias("n"), "parities")
     one = traits.select(F.col("id").alias("head"), F.col("n").alias("head_n"), F.col("parities").alias("head_parities"))
     paired = paired.join(traits, "id").join(one, "head")
-    differing = F.aggregate(F.zip_with("parities", "head_parities", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
-    may_link = (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("head_n"))
-    alike = 100 * F.least("n", "head_n") >= percent * F.greatest("n", "head_n")
-    paired = paired.where(may_link & alike).select("head", "id")
+    paired = paired.where(100 * F.least("n", "head_n") >= percent * F.greatest("n", "head_n"))
+    paired = paired.mapInPandas(_may_link(percent), "head long, id long")
     return paired.unionByName(shared.where((F.col("n") > SHORT) & (F.col("head") != F.col("id"))).select("head", "id")).distinct()
 
 
@@ -277,7 +292,7 @@ def similar_sets(documents: DataFrame, shingle: int = SHINGLE, percent: int = PE
     """
     frequent = frequent_shingles(documents, shingle)
     rows = documents.select("doc_id", row_key().alias("key"), "text")
-    sets = rows.mapInPandas(_sets(shingle, percent, frequent), "doc_id long, key long, id long, n_shingles long, lists array<long>, parities array<long>")
+    sets = rows.mapInPandas(_sets(shingle, percent, frequent), "doc_id long, key long, id long, n_shingles long, lists array<long>, parities binary")
     sets = written(sets, "shingle-sets")
     links = settled(lambda: connected_components(set_links(documents, sets, shingle, percent)), "set-components")
     ids = sets.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("least"))
