@@ -11,7 +11,7 @@ BYTE = np.random.default_rng(7).integers(1, WORD, 256, dtype=np.uint64)
 #: Bytes that separate words: the space and 0x09 to 0x0D.
 BLANKS = b" \t\n\v\f\r"
 #: Texts are hashed in parts of this size, which stay in the CPU's cache.
-PART = 1 << 16
+PART = 1 << 17
 
 
 class _Powers:
@@ -40,20 +40,27 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _byte_table(members: bytes) -> np.ndarray:
+def unmixed(h: np.ndarray) -> np.ndarray:
+    """The numbers that ``mixed`` turns into ``h``."""
+    h = h ^ (h >> np.uint64(29)) ^ (h >> np.uint64(58))
+    h = h * np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+    return h ^ (h >> np.uint64(32))
+
+
+def byte_table(members: bytes) -> np.ndarray:
     table = np.zeros(256, bool)
     table[list(members)] = True
     return table
 
 
-def word_hashes(data: bytes, separators: bytes = BLANKS) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and begin of every word of ``data``, a word being a run without ``separators``.
+def word_hashes(data: bytes, separators: bytes = BLANKS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, begin and end of every word of ``data``, a word being a run without ``separators``.
 
     Besides ``data`` itself, memory grows with the number of words only.
     """
     up, down = (x[:PART] for x in POWERS.to(PART + 1))
-    apart = _byte_table(separators)
-    begins, sums, scales, last_sums = [], [], [], []
+    apart = byte_table(separators)
+    begins, ends, sums, scales, last_sums = [], [], [], [], []
     inside, carried = False, np.uint64(0)
     for at in range(0, len(data), PART):
         part = np.frombuffer(data, np.uint8, min(PART, len(data) - at), at)
@@ -68,13 +75,16 @@ def word_hashes(data: bytes, separators: bytes = BLANKS) -> tuple[np.ndarray, np
         begins.append(starts + at)
         sums.append(total[starts])
         scales.append(down[starts] * np.uint64(pow(BASE, -at, 1 << 64)))
+        ends.append(stops + at)
         last_sums.append(total[stops])
         inside, carried = bool(solid[-1]), total[-1]
     if inside:
+        ends.append(np.array([len(data)]))
         last_sums.append(np.array([carried], np.uint64))
     if not begins:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return mixed((np.concatenate(last_sums) - np.concatenate(sums)) * np.concatenate(scales)), np.concatenate(begins)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes = mixed((np.concatenate(last_sums) - np.concatenate(sums)) * np.concatenate(scales))
+    return hashes, np.concatenate(begins), np.concatenate(ends)
 
 
 def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_bpe, exact_dedup, id_files, language, line_dedup, packing, quality, repeated_text, set_join, sharding, simhash
+from ledgerlens.llm import byte_bpe, collocations, exact_dedup, id_files, language, line_dedup, packing, quality, repeated_text, set_join, sharding, simhash
 from ledgerlens.session import checkpoint_root
 
 
@@ -84,6 +84,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return set_join.similar_sets(_documents(spark, folder))
 
 
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return collocations.collocations(_documents(spark, folder))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in eight shards of nearly equal bytes."""
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")

@@ -36,7 +36,7 @@ PART_BYTES = 1 << 25
 
 def shingle_set(text: str | None, shingle: int = SHINGLE) -> np.ndarray:
     """Hashes of the distinct runs of ``shingle`` words, in order; shorter texts are one run."""
-    words, _ = word_hashes((text or "").encode().lower())
+    words, _, _ = word_hashes((text or "").encode().lower())
     return np.unique(run_hashes(words, min(len(words), shingle))) if len(words) else words
 
 
