@@ -28,7 +28,9 @@ DICTIONARY = 1 << 22
 #: Classes of two-word phrases that tell which longer ones can be frequent.
 PAIR_CLASSES = 1 << 24
 #: Phrases that a task counts before it passes its filters on, and those that one section of all filters holds.
-SHARD, SECTION = 1 << 22, 1 << 17
+SHARD, SECTION = 1 << 20, 1 << 17
+#: Bytes of text that are taken apart at a time, unless one text is longer.
+TEXT_BYTES = 1 << 22
 
 _U = np.uint64
 _HASH = _U(1 << 63)
@@ -36,9 +38,28 @@ FILTER = "section int, slots binary, rests binary, lows binary, counts binary, l
 
 
 def _by_language(batch: pd.DataFrame) -> Iterator[tuple[str, bytes]]:
-    """The texts of each language in one, with a break between them."""
+    """The texts of each language joined to larger ones, with a break between them."""
     for language, texts in batch["text"].groupby(batch["lang"], sort=False):
-        yield language, "\n".join(texts).encode().lower()
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size > TEXT_BYTES:
+                yield language, "\n".join(held).encode().lower()
+                held, size = [], 0
+        if held:
+            yield language, "\n".join(held).encode().lower()
+
+
+def _one_after_the_other(steps: list):
+    """One function for several steps, so that one Python worker does them all."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for step in steps:
+            batches = step(batches)
+        return batches
+
+    return run
 
 
 def _codes(language: str, hashes: np.ndarray) -> np.ndarray:
@@ -215,17 +236,18 @@ def _encoded(documents: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, Da
     """The documents as runs of word ids (0 for rare words and between pieces), and the vocabulary with these ids."""
     size = vocabulary.count()
     parts = -(-size // DICTIONARY) or 1
-    words, named, first = documents.mapInPandas(_coded, "words binary"), [], 1
+    words, steps, named, first = documents, [_coded], [], 1
     for i in range(parts):
         # Codes are spread evenly, so that their ranges hold about equally many words.
         here = vocabulary.where(F.col("code").between(-(1 << 63) + (i << 63) // parts, -(1 << 63) + ((i + 1) << 63) // parts - 1))
         known = np.sort(here.select("code").toPandas()["code"].to_numpy(np.int64).view(np.uint64))
         if len(known):
-            words = words.mapInPandas(_with_ids(known, first), "words binary")
-            words = words if i == parts - 1 else written(words, "partly-encoded")
+            steps.append(_with_ids(known, first))
+            if i < parts - 1:
+                words, steps = written(words.mapInPandas(_one_after_the_other(steps), "words binary"), "partly-encoded"), []
             named.append(here.mapInPandas(_identify(known, first), "lang string, word string, n long, id long"))
         first += len(known)
-    words = written(words.mapInPandas(_only_ids, "words binary"), "encoded-words")
+    words = written(words.mapInPandas(_one_after_the_other([*steps, _only_ids]), "words binary"), "encoded-words")
     union = named[0] if named else vocabulary.withColumnRenamed("code", "id")
     for other in named[1:]:
         union = union.unionByName(other)

@@ -40,6 +40,7 @@ def test_matches_brute_force(spark, monkeypatch, dictionary, shard, section):
     monkeypatch.setattr(c, "DICTIONARY", dictionary)
     monkeypatch.setattr(c, "SHARD", shard)
     monkeypatch.setattr(c, "SECTION", section)
+    monkeypatch.setattr(c, "TEXT_BYTES", shard)
     pick = random.Random(5)
     vocabulary = [*words(3, 60).split(), "é", "Straße", "日本", "x\x1cy", "A"]
     rows = [(i, t, None, "s") for i, t in odd_rows()]
