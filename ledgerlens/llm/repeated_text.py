@@ -4,9 +4,10 @@ Two equal strings of ``length`` bytes hold the same least ``gram`` (the byte
 run with the smallest hash in them).  So texts are cut into stretches that
 share their least gram, equal grams meet in one group, and suffix arrays over
 those groups find every repeat.  Stretches whose gram occurs once need no
-sorting, and of stretches that are equal as a whole two are enough.  Groups too
-large for one task are cut again by longer grams, until every stretch is one
-string.
+sorting, and of stretches that are equal as a whole one is enough, with their
+number as its weight.  Neighbouring stretches overlap by almost a string; where
+all copies agree on the neighbour, they are sorted as one.  Groups too large for
+one task are cut again by longer grams, until every stretch is one string.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from ledgerlens.llm.hashing import BYTE, POWERS, WORD, mixed
 from ledgerlens.llm.scratch import row_key, settled, unpacked, written
 from ledgerlens.llm.suffix_array import repeated_starts
 
@@ -29,36 +32,11 @@ GRAMS = (0.5, 0.8, 0.95, 1.0)
 #: Small groups keep the lists of a suffix array in the CPU's cache.
 GROUP_BYTES = 1 << 14
 LARGEST_GROUP = 1 << 22
+#: Longest text that is looked at in one piece, and longest run of stretches that is sorted as one.
+PIECE_BYTES = 1 << 20
+JOINED_BYTES = 1 << 16
 
 _U = np.uint64
-_WORD = (1 << 64) - 1
-_BASE = 0x9E3779B97F4A7C15
-_BYTE = np.random.default_rng(7).integers(1, _WORD, 256, dtype=np.uint64)
-
-
-class _Powers:
-    """Powers of the hash base and of its inverse, as far as needed."""
-
-    def __init__(self):
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def to(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            n = max(n, 1 << 19)
-            step = np.full(n, _BASE, np.uint64)
-            step[0] = 1
-            self.up = np.multiply.accumulate(step)
-            step[1:] = pow(_BASE, -1, 1 << 64)
-            self.down = np.multiply.accumulate(step)
-        return self.up, self.down
-
-
-_POWERS = _Powers()
-
-
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(29))
 
 
 def stretches(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -73,14 +51,14 @@ def stretches(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray, .
     ends = np.cumsum(sizes)
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, bool),)
-    up, down = _POWERS.to(len(data) + 1)
+    up, down = POWERS.to(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[: len(data)], out=total[1:])
-    hashes = _mixed((total[gram:] - total[:-gram]) * down[: len(data) - gram + 1])
+    np.cumsum(BYTE[data] * up[: len(data)], out=total[1:])
+    hashes = mixed((total[gram:] - total[:-gram]) * down[: len(data) - gram + 1])
     # The low bits hold the position, so that the least value also tells where it is.
     position = _U((1 << max(18, len(hashes).bit_length())) - 1)
     width, reach = length - gram + 1, 1
-    least = np.full(len(hashes) + width, _WORD, np.uint64)
+    least = np.full(len(hashes) + width, WORD, np.uint64)
     least[: len(hashes)] = (hashes & ~position) | np.arange(len(hashes), dtype=np.uint64)
     while 2 * reach <= width:
         least = np.minimum(least[:-reach], least[reach:])
@@ -102,32 +80,42 @@ def stretches(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray, .
     start, stop = np.flatnonzero(new & valid), np.flatnonzero(last & valid) + 1
     # If the window that begins behind the gram has the same least gram, it occurs again.
     twice = grams[np.minimum(at[start] + 1, len(grams) - 1)] == grams[start]
-    content = _mixed((total[stop + length - 1] - total[start]) * down[start] + (stop - start).astype(np.uint64))
+    content = mixed((total[stop + length - 1] - total[start]) * down[start] + (stop - start).astype(np.uint64))
     text = np.searchsorted(ends, start, side="right")
     return text, start - (ends - sizes)[text], stop - start, grams[start], content, twice
 
 
-def _packs(texts: list[bytes], size: int = 1 << 17) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive texts of about ``size`` bytes together, so that arrays stay in the CPU's cache."""
-    first, held = 0, 0
-    for i, text in enumerate(texts):
-        held += len(text)
-        if held >= size:
-            yield first, texts[first : i + 1]
-            first, held = i + 1, 0
-    if first < len(texts):
-        yield first, texts[first:]
+def _packs(texts: list[bytes], length: int, size: int = 1 << 17) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """Pieces of texts that make up about ``size`` bytes, so that arrays stay in the CPU's cache.
+
+    Each comes with its text's number and its offset there.  Only texts longer
+    than ``PIECE_BYTES`` are divided; every string lies whole in one piece.
+    """
+    numbers, offsets, pieces, held = [], [], [], 0
+    for number, text in enumerate(texts):
+        for offset in range(0, max(1, len(text) - length + 1), PIECE_BYTES):
+            piece = text[offset : offset + PIECE_BYTES + length - 1]
+            numbers.append(number)
+            offsets.append(offset)
+            pieces.append(piece)
+            held += len(piece)
+            if held >= size:
+                yield numbers, offsets, pieces
+                numbers, offsets, pieces, held = [], [], [], 0
+    if pieces:
+        yield numbers, offsets, pieces
 
 
 def _cut(length: int, gram: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys, weights = batch["key"].to_numpy(), batch["weight"].to_numpy()
-            for first, texts in _packs([bytes(x) for x in batch["data"]]):
-                text, start, run, least, content, twice = stretches(texts, length, gram)
+            for numbers, offsets, pieces in _packs([bytes(x) for x in batch["data"]], length):
+                piece, start, run, least, content, twice = stretches(pieces, length, gram)
+                text = np.array(numbers)[piece]
                 yield pd.DataFrame({
-                    "gram": least.view(np.int64), "content": content.view(np.int64), "key": keys[first + text],
-                    "start": start.astype(np.int32), "run": run.astype(np.int32), "weight": weights[first + text], "twice": twice,
+                    "gram": least.view(np.int64), "content": content.view(np.int64), "key": keys[text],
+                    "start": (start + np.array(offsets)[piece]).astype(np.int32), "run": run.astype(np.int32), "weight": weights[text], "twice": twice,
                 })
 
     return cut
@@ -138,16 +126,12 @@ def _sort(length: int):
         group = group.groupby("stretch", as_index=False).agg({"weight": "sum", "data": "first"})
         gc.disable()  # many small lists and no cycles
         try:
-            texts = [bytes(x) for x in group["data"]]
-            # A second copy stands for all others.
-            copies = [x for x, weight in zip(texts, group["weight"], strict=True) if weight > 1]
-            found = repeated_starts(texts + copies, length)[: len(texts)]
+            found = repeated_starts([bytes(x) for x in group["data"]], length, group["weight"])
         finally:
             gc.enable()
         rows = []
-        for stretch, starts in zip(group["stretch"], found, strict=True):
-            if starts:
-                at = np.array(starts)
+        for stretch, at in zip(group["stretch"], found, strict=True):
+            if len(at):
                 breaks = np.flatnonzero(np.diff(at) > length)
                 rows += zip([stretch] * (len(breaks) + 1), at[np.r_[0, breaks + 1]], at[np.r_[breaks, -1]] + length, strict=True)
         return pd.DataFrame(rows, columns=["stretch", "begin", "end"])
@@ -156,17 +140,48 @@ def _sort(length: int):
 
 
 def _shared_stretches(strings: DataFrame, length: int, gram: int) -> DataFrame:
-    """The stretches whose gram occurs more than once."""
+    """The stretches whose gram occurs more than once, with the stretches just before and behind them."""
     cut = strings.mapInPandas(_cut(length, gram), "gram long, content long, key long, start int, run int, weight int, twice boolean")
     cut = written(cut, "stretches")
     stretch = F.xxhash64("gram", "content", "run").alias("stretch")
     shared = (
         cut.groupBy("gram")
-        .agg(F.sum("weight").alias("n"), F.bool_or("twice").alias("within"))
+        .agg(F.sum("weight").alias("n"), F.bool_or("twice").alias("within"), F.min(stretch).alias("one"), F.max(stretch).alias("other"))
         .where("n > 1 OR within")
-        .select("gram")
+        .select("gram", (F.col("one") == F.col("other")).alias("alone"))
+    )
+    rows = cut.join(shared, "gram").select("key", "start", "run", "weight", "gram", "alone", stretch)
+    # Repeated rows of one key count as copies, not as neighbours.
+    rows = rows.repartition("key").groupBy("key", "start", "run", "gram", "alone", "stretch").agg(F.sum("weight").cast("int").alias("weight"))
+    text = Window.partitionBy("key").orderBy("start")
+    end = F.col("start") + F.col("run")
+    return rows.withColumn("behind", F.when(F.lead("start").over(text) == end, F.lead("stretch").over(text))).withColumn(
+        "before", F.when(F.lag(end).over(text) == F.col("start"), F.lag("stretch").over(text))
     )
-    return cut.join(shared, "gram").select("*", stretch)
+
+
+def _distinct_stretches(shared: DataFrame) -> DataFrame:
+    """One of each set of equal stretches, joined to its neighbours where all copies have the same ones.
+
+    Only stretches that share their gram with no other are joined.  A joined run
+    goes by the name of its first stretch.
+    """
+
+    def same(column):
+        """What ``column`` holds, if it is the same for all copies."""
+        return F.when((F.count(column) == F.count("*")) & (F.min(column) == F.max(column)), F.min(column)).alias(column)
+
+    spots = shared.groupBy("stretch").agg(
+        F.first("gram").alias("gram"), F.first("alone").alias("alone"), F.sum("weight").cast("int").alias("weight"),
+        F.min(F.struct("key", "start", "run")).alias("at"), same("before"), same("behind"),
+    )
+    spots = spots.select("stretch", "gram", "alone", "weight", "before", "behind", "at.*")
+    text = Window.partitionBy("key").orderBy("start")
+    joined = F.col("alone") & F.lag("alone").over(text) & (F.lag("stretch").over(text) == F.col("before")) & (F.lag("behind").over(text) == F.col("stretch"))
+    spots = spots.withColumn("new", F.when(joined, 0).otherwise(1)).withColumn("chain", F.sum("new").over(text))
+    first = F.min(F.struct("start", "stretch", "gram", "weight")).alias("first")
+    spots = spots.groupBy("key", "chain", F.floor(F.col("start") / JOINED_BYTES)).agg(first, F.sum("run").cast("int").alias("run"))
+    return spots.select("key", "first.*", "run")
 
 
 def repeated_ranges(strings: DataFrame, length: int = LENGTH, level: int = 0) -> DataFrame:
@@ -177,12 +192,8 @@ def repeated_ranges(strings: DataFrame, length: int = LENGTH, level: int = 0) ->
     """
     gram = max(1, round(GRAMS[level] * length))
     shared = settled(lambda: _shared_stretches(strings, length, gram), "shared-stretches")
-    spots = shared.groupBy("stretch").agg(
-        F.first("gram").alias("gram"), F.sum("weight").cast("int").alias("weight"),
-        F.min(F.struct("key", "start", "run")).alias("at"),
-    )
-    spots = written(spots.select("stretch", "gram", "weight", "at.*"), "distinct-stretches")
-    volume = spots.groupBy("gram").agg(F.sum((F.col("run") + length) * F.least("weight", F.lit(2))).alias("bytes"))
+    spots = written(_distinct_stretches(shared), "distinct-stretches")
+    volume = spots.groupBy("gram").agg(F.sum(F.col("run") + length).alias("bytes"))
     total, largest = volume.agg(F.sum("bytes"), F.max("bytes")).first()
     if not total:
         return shared.select("key", F.col("start").alias("begin"), F.col("start").alias("end"))

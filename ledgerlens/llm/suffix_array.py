@@ -9,9 +9,12 @@ puts every group in order.  No step renames symbols or recurses.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
+
 
 def suffix_array(symbols: Sequence[int]) -> list[int]:
     """Start positions of all suffixes of ``symbols`` in lexicographic order."""
@@ -120,34 +123,80 @@ def _in_order(n, processed, group, previous):
         at = order[i] - 1
 
 
-def repeated_starts(strings: Sequence[bytes], length: int) -> list[list[int]]:
-    """For each string, the starts of substrings of ``length`` bytes that also start elsewhere.
+def _units(strings: Sequence[bytes], longest: int) -> list[list[bytes]]:
+    """Each string cut behind every separator: the space, else all but letters, else every byte.
+
+    The first of these that leaves no unit above ``longest`` bytes serves all
+    strings.  Only a string's last unit may lack a separator, so ordering strings
+    by units is the same as ordering them by bytes.
+    """
+    for pattern in (rb"[^ ]* |[^ ]+", rb"[A-Za-z]*[^A-Za-z]|[A-Za-z]+"):
+        cut = [re.findall(pattern, s) for s in strings]
+        if max((len(u) for units in cut for u in units), default=0) <= longest:
+            return cut
+    return [[s[i : i + 1] for i in range(len(s))] for s in strings]
+
+
+def _common(a: bytes, b: bytes) -> int:
+    """Length of the common beginning."""
+    low, high = 0, min(len(a), len(b))
+    if a[:high] == b[:high]:
+        return high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle)
+    return low
 
-    "Elsewhere" is any other position of any of the strings.
+
+def repeated_starts(strings: Sequence[bytes], length: int, weights: Sequence[int] | None = None) -> list[np.ndarray]:
+    """For each string, the starts of substrings of ``length`` bytes (two or more) that also start elsewhere.
+
+    "Elsewhere" is any other position of any of the strings, or another copy of
+    a string: ``weights`` tells how often each occurs.  The suffix array orders
+    the strings from every unit on (see ``_units``), so that equal ones are
+    neighbours.  A substring consists of the end of a unit, or all of it, and what
+    follows from the next unit on; it is repeated where both are the same.
     """
-    symbols: list[int] = []
-    owner_ends = []
-    for s in strings:
-        symbols += [x + 1 for x in s]
-        symbols.append(0)
-        owner_ends.append(len(symbols))
-    data = b"\0".join(strings) + b"\0"
-    valid = bytearray(len(symbols))
-    begin = 0
-    for end in owner_ends:
-        if end - 1 - begin >= length:
-            valid[begin : end - length] = b"\1" * (end - length - begin)
-        begin = end
-    repeated = bytearray(len(symbols))
-    last, last_text = -1, None
-    for i in suffix_array(symbols):
-        if valid[i]:
-            text = data[i : i + length]
-            if text == last_text:
-                repeated[i] = repeated[last] = 1
-            last, last_text = i, text
-    found, begin = [], 0
-    for end in owner_ends:
-        found.append([i for i, x in enumerate(repeated[begin:end]) if x] if 1 in repeated[begin:end] else [])
-        begin = end
-    return found
+    cut = _units(strings, max(1, length // 2))
+    ranks = {unit: i for i, unit in enumerate(sorted({unit for units in cut for unit in units}), 1)}
+    symbols = [x for units in cut for x in (*map(ranks.__getitem__, units), 0)]
+    sizes = np.fromiter((len(u) for units in cut for u in (*units, b"")), np.int64, len(symbols))
+    begins = np.cumsum(sizes) - sizes
+    order = np.array(suffix_array(symbols), np.int64)
+    order = order[np.array(symbols)[order] > 0]
+    if not len(order):
+        return [np.zeros(0, np.int64) for _ in strings]
+
+    data, lengths = b"".join(strings), np.array([len(x) for x in strings])
+    ends = np.cumsum(lengths)
+    begin = begins[order]
+    owner = np.searchsorted(ends, begin, side="right")
+    least = length - length // 2
+    # How many bytes each has in common with its neighbour; fewer than the least that can matter count as none.
+    shared = [0] * len(order)
+    previous = b""
+    for i, (a, b) in enumerate(zip(begin.tolist(), np.minimum(begin + length, ends[owner]).tolist(), strict=True)):
+        text = data[a:b]
+        if text[:least] == previous[:least]:
+            shared[i] = _common(text, previous)
+        previous = text
+    shared = np.array(shared)
+
+    # Units ordered by their ends tell which ones end alike.
+    backwards = sorted((unit[::-1], rank) for unit, rank in ranks.items())
+    alike = np.array([0, *(_common(a, b) for (a, _), (b, _) in zip(backwards, backwards[1:], strict=False))])
+    place = np.zeros(len(ranks) + 1, np.int64)
+    place[[rank for _, rank in backwards]] = np.arange(len(backwards))
+    before = np.array([0, *symbols])[order]
+    room = np.where(before > 0, np.r_[0, sizes][order], 0)
+
+    weight = np.ones(len(strings), np.int64) if weights is None else np.array(weights, np.int64)
+    left, times = ends[owner] - begin, weight[owner]
+    repeated = np.zeros(len(data), bool)
+    for inside in range(1, int(room.max()) + 1):
+        chosen = np.flatnonzero((room >= inside) & (left + inside >= length))
+        group = np.cumsum(shared < length - inside) * len(ranks) + np.cumsum(alike < inside)[place[before]] - 1
+        _, same = np.unique(group[chosen], return_inverse=True)
+        chosen = chosen[np.bincount(same, times[chosen])[same] > 1]
+        repeated[begin[chosen] - inside] = True
+    return [np.flatnonzero(repeated[a:b]) for a, b in zip(ends - lengths, ends, strict=True)]

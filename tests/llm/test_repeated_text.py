@@ -35,9 +35,20 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_starts_stay_within_strings():
-    assert repeated_starts([b"abcd", b"xabc", b"ab", b"cab"], 3) == [[0], [1], [], []]
-    assert repeated_starts([b"aaaa"], 2) == [[0, 1, 2]]
+def test_repeated_starts_match_brute_force():
+    """Strings with and without separators, some of them with copies or parts in common."""
+    pick = random.Random(2)
+    for _ in range(1500):
+        length, letters = pick.choice([2, 3, 5, 8, 12]), pick.choice([b"ab", b"a b", b"ab c.", b"ab\0 ", b"abcdefgh   ."])
+        strings = [bytes(pick.choices(letters, k=pick.randint(0, 40))) for _ in range(pick.randint(1, 5))]
+        strings.append(strings[0][pick.randint(0, 5) :] + strings[-1])
+        weights = [pick.choice([1, 1, 1, 2]) for _ in strings]
+        times = Counter()
+        for s, weight in zip(strings, weights, strict=True):
+            for i in range(len(s) - length + 1):
+                times[s[i : i + length]] += weight
+        want = [[i for i in range(len(s) - length + 1) if times[s[i : i + length]] > 1] for s in strings]
+        assert [x.tolist() for x in repeated_starts(strings, length, weights)] == want
 
 
 def test_matches_brute_force(spark):
@@ -45,9 +56,11 @@ def test_matches_brute_force(spark):
     assert found(frame(spark, rows), 200) == Counter(brute(rows, 200))
 
 
-@pytest.mark.parametrize("largest", [1 << 22, 300])
-def test_partial_overlaps_and_large_groups(spark, monkeypatch, largest):
-    """Texts that share parts of a few passages; with a low limit every group is cut again."""
+@pytest.mark.parametrize(("largest", "piece", "joined"), [(1 << 22, 1 << 20, 1 << 16), (300, 70, 1 << 16), (1 << 22, 90, 100)])
+def test_partial_overlaps_and_large_groups(spark, monkeypatch, largest, piece, joined):
+    """Texts that share parts of a few passages; with low limits groups and texts are cut again."""
+    monkeypatch.setattr(repeated_text, "PIECE_BYTES", piece)
+    monkeypatch.setattr(repeated_text, "JOINED_BYTES", joined)
     monkeypatch.setattr(repeated_text, "LARGEST_GROUP", largest)
     pick, rows = random.Random(5), []
     passages = [words(i, 30) for i in range(4)]
@@ -55,6 +68,7 @@ def test_partial_overlaps_and_large_groups(spark, monkeypatch, largest):
         passage = pick.choice(passages)
         a = pick.randint(0, 60)
         rows.append((i, words(100 + i, 8) + passage[a : a + pick.randint(20, 120)] + words(300 + i, 8) + "ab" * pick.randint(0, 40)))
+    rows += [(100 + i, "\n".join(words(500 + j, 30) for j in range(i % 7, i % 7 + 3))) for i in range(20)]
     assert found(frame(spark, rows), 40) == Counter(brute(rows, 40))
 
 
