@@ -17,6 +17,11 @@ null-safely, so invoices without an organization are refreshed like any other.
 Beside every version of the snapshot stands a record of the batches in it, with
 their row counts and content hashes.  A batch that grew or was corrected after
 it was merged no longer matches its record and is merged again.
+
+New batches don't rewrite the snapshot.  A version holds either all invoices or
+only the changed ones; readers take the newest row of each invoice from the last
+whole version and the changes after it.  Once the changes have grown to a share
+of the whole, the next version is a whole one again.
 """
 
 from __future__ import annotations
@@ -41,6 +46,9 @@ TOTALS = (
 )
 STORED_FACT_COLUMNS = (*FACT_COLUMNS, AMOUNTS)
 
+#: Changes are folded into a whole version when they make up this share of its rows.
+FOLD_AT = 0.25
+
 #: Row count and content hash of each batch; rows without a batch count as one batch, None.
 Batches = dict[int | None, tuple]
 
@@ -100,18 +108,48 @@ def _record(table: str) -> str:
     return f"{table}_batches"
 
 
-def _newest(store: TableStore, table: str, snapshots: str) -> str | None:
-    """The last version of ``table`` whose batches are on record; names ascend with each version."""
-    return max(set(store.versions(table)) & set(store.versions(_record(snapshots))), default=None)
+def _changes(table: str) -> str:
+    """The table whose versions hold only the invoices that changed since the version before."""
+    return f"{table}_changes"
+
+
+def _recorded_versions(store: TableStore, table: str, snapshots: str) -> list[str]:
+    """Versions of ``table`` whose batches are on record, in order; names ascend with each version."""
+    return sorted(set(store.versions(table)) & set(store.versions(_record(snapshots))))
 
 
 def _next_version(store: TableStore, table: str, batch_id: int) -> str:
     """A free name for a version up to ``batch_id``, above those of all versions up to that batch."""
     name = batch_version(batch_id)
-    taken = sum(v.startswith(name) for v in store.versions(table))
+    taken = sum(v.startswith(name) for t in (table, _changes(table)) for v in store.versions(t))
     return f"{name}-{taken:06d}" if taken else name
 
 
+def _snapshot_parts(store: TableStore, table: str, version: str) -> tuple[str, list[str]]:
+    """The last whole version up to ``version``, and the versions with changes after it."""
+    whole = max(v for v in _recorded_versions(store, table, table) if v <= version)
+    return whole, [v for v in _recorded_versions(store, _changes(table), table) if whole < v <= version]
+
+
+def _snapshot_rows(store: TableStore, table: str, version: str) -> DataFrame:
+    """All stored rows of a snapshot version, among them the newest of each invoice."""
+    whole, changes = _snapshot_parts(store, table, version)
+    rows = store.read_version(table, whole)
+    for change in changes:
+        rows = rows.unionByName(store.read_version(_changes(table), change))
+    return rows
+
+
+def read_snapshot(store: TableStore, table: str, version: str) -> DataFrame:
+    """The stored snapshot ``table`` as of ``version``, one row for each invoice."""
+    rows = _snapshot_rows(store, table, version)
+    return latest_version_per_invoice(rows).select(*SNAPSHOT_COLUMNS) if _snapshot_parts(store, table, version)[1] else rows
+
+
+def latest_snapshot_version(store: TableStore, table: str) -> str | None:
+    return max(_recorded_versions(store, table, table) + _recorded_versions(store, _changes(table), table), default=None)
+
+
 def _batches(feed: DataFrame) -> Batches:
     # The numbers between the columns keep a value apart from the same value in the next column.
     parts = [part for i, c in enumerate(SNAPSHOT_COLUMNS) for part in (F.lit(i), F.col(c))]
@@ -123,13 +161,12 @@ def _recorded(store: TableStore, table: str, version: str) -> Batches:
     return {r[0]: (r[1], r[2]) for r in store.read_version(_record(table), version).collect()}
 
 
-def _store_snapshot(store: TableStore, table: str, rows: DataFrame, batches: Batches, version: str) -> DataFrame:
-    """Store a snapshot, then its record: a version that a stopped run left without one is never built upon."""
-    stored = store.publish(rows.select(*SNAPSHOT_COLUMNS), table, version=version)
+def _store_rows(store: TableStore, table: str, part: str, rows: DataFrame, batches: Batches, version: str) -> None:
+    """Store rows of a snapshot, then the record: a version that a stopped run left without one is never built upon."""
+    store.publish(rows.select(*SNAPSHOT_COLUMNS), part, version=version)
     record = [(batch, *content) for batch, content in batches.items()]
     schema = "batch_id long, rows long, content decimal(30,0)"
     store.publish(store.spark.createDataFrame(record, schema).coalesce(1), _record(table), version=version)
-    return stored
 
 
 def _changed(before: Batches, after: Batches) -> set[int | None]:
@@ -142,36 +179,44 @@ def _within(batches: set[int | None]) -> Column:
 
 
 def apply_feed(store: TableStore, table: str, landing: DataFrame, feed: DataFrame) -> DataFrame:
-    """Bring the stored snapshot ``table`` up to the staged ``feed``.
+    """Bring the stored snapshot ``table`` up to the staged ``feed``, and return it.
 
     The first call stores the snapshot of the staged ``landing`` rows.  Batches
-    that are stored and unchanged are skipped; all others are merged into the
-    stored snapshot in one pass, which gives the same table as one pass for
+    that are stored and unchanged are skipped; the newest rows of all others are
+    stored as changes in one pass, which gives the same table as one pass for
     each in ``batch_id`` order.  Where the stored row of an invoice came from a
     batch that changed since, that row may be gone, so the invoice is looked up
-    again in the landing rows and the whole feed.  Rows without a batch look
-    like landing rows, so a change in them looks up the landing invoices too.
+    again in the landing rows and the whole feed, and a whole version is stored.
+    Rows without a batch look like landing rows, so a change in them looks up
+    the landing invoices too.
 
     Batches that ``feed`` no longer holds stay merged.  Each version is named by
     the last batch it holds, and numbered if there are several.
     """
     landing, feed = with_load_columns(landing), with_load_columns(feed)
-    version = _newest(store, table, table)
+    version = latest_snapshot_version(store, table)
     if version is None:
         version = batch_version(0)
-        _store_snapshot(store, table, latest_version_per_invoice(landing), {}, version)
-    snapshot, before = store.read_version(table, version), _recorded(store, table, version)
+        _store_rows(store, table, table, latest_version_per_invoice(landing), {}, version)
+    before = _recorded(store, table, version)
     after = before | _batches(feed)
     changed = _changed(before, after)
     if not changed:
-        return snapshot
+        return read_snapshot(store, table, version)
     rows, again = feed.where(_within(changed)), changed & set(before)
+    following = _next_version(store, table, max((b for b in after if b is not None), default=0))
+    whole, stored = _snapshot_parts(store, table, version)
+    held = sum(store.read_version(_changes(table), v).count() for v in stored) + sum(after[b][0] for b in changed)
+    if not again and held < FOLD_AT * store.read_version(table, whole).count():
+        _store_rows(store, table, _changes(table), latest_version_per_invoice(rows), after, following)
+        return read_snapshot(store, table, following)
+    snapshot = read_snapshot(store, table, version)
     if again:
         lost = snapshot.where(_within(again)).select("invoice_id")
         rows = rows.unionByName(landing.unionByName(feed).join(lost, "invoice_id", "left_semi"))
     merged = latest_version_per_invoice(snapshot.where(~_within(again)).unionByName(rows))
-    newest = max((b for b in after if b is not None), default=0)
-    return _store_snapshot(store, table, merged, after, _next_version(store, table, newest))
+    _store_rows(store, table, table, merged, after, following)
+    return read_snapshot(store, table, following)
 
 
 def apply_feed_to_balances(
@@ -182,21 +227,20 @@ def apply_feed_to_balances(
     The fact follows the snapshot table ``snapshots``: its versions bear the
     same names, so a run that stopped between the two goes on from the fact's
     own version.  An invoice can only have changed if its old or its new row
-    belongs to a batch that did.  Readers see the old fact until the new one is
-    complete.
+    belongs to a batch that did.  Only rows of such invoices leave the scan of
+    the snapshot.  Readers see the old fact until the new one is complete.
     """
-    snapshot = apply_feed(store, snapshots, landing, feed)
-    newest, applied = _newest(store, snapshots, snapshots), _newest(store, facts, snapshots)
+    apply_feed(store, snapshots, landing, feed)
+    newest = latest_snapshot_version(store, snapshots)
+    applied = max(_recorded_versions(store, facts, snapshots), default=None)
     if applied is None:
         applied = batch_version(0)
-        store.publish(stored_fact(store.read_version(snapshots, applied)), facts, version=applied)
+        store.publish(stored_fact(read_snapshot(store, snapshots, applied)), facts, version=applied)
     fact = store.read_version(facts, applied)
     if applied != newest:
         changed = _within(_changed(_recorded(store, snapshots, applied), _recorded(store, snapshots, newest)))
-        old = store.read_version(snapshots, applied)
-        rows = old.where(changed).unionByName(snapshot.where(changed))
-        # A row that is in both snapshots is no change.
-        changes = rows.groupBy(*SNAPSHOT_COLUMNS).count().where("count = 1")
-        moves = daily_moves(versions_of(old, changes), versions_of(snapshot, changes))
+        old, new = _snapshot_rows(store, snapshots, applied), _snapshot_rows(store, snapshots, newest)
+        ids = old.where(changed).select("invoice_id").unionByName(new.where(changed).select("invoice_id"))
+        moves = daily_moves(versions_of(old, ids), versions_of(new, ids))
         fact = store.publish(refresh_fact(fact, moves), facts, version=newest)
     return fact.select(*FACT_COLUMNS)

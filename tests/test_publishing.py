@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.balances import daily_balances
 from ledgerlens.operators.snapshot import merge_feed, with_load_columns
 from ledgerlens.operators.staging import stage_invoices
-from ledgerlens.plans.incremental import apply_feed, apply_feed_to_balances
+from ledgerlens.plans.incremental import apply_feed, apply_feed_to_balances, latest_snapshot_version, read_snapshot
 from ledgerlens.sources import read_landing
 from ledgerlens.sources.store import TableStore, export_csv
 from tests.helpers import invoice, invoices_frame
@@ -27,10 +27,11 @@ def test_new_batches_are_merged_and_known_ones_skipped(spark):
     upto = lambda n: feed.where(F.col("batch_id") <= n)
     for batch in (1, 3):
         apply_feed(store, "snap", landing, upto(batch))
-    after_three = store.read("snap")
-    assert store.versions("snap") == [f"v{n:012d}" for n in (0, 1, 3)]
+    after_three = read_snapshot(store, "snap", latest_snapshot_version(store, "snap"))
+    assert store.versions("snap") == ["v000000000000"], "a few new batches don't rewrite the snapshot"
+    assert store.versions("snap_changes") == [f"v{n:012d}" for n in (1, 3)]
     assert _same(apply_feed(store, "snap", landing, upto(2)), after_three)
-    assert len(store.versions("snap")) == 3
+    assert len(store.versions("snap_changes")) == 2
     assert _same(after_three, merge_feed(with_load_columns(landing), feed, through_batch=3))
 
 
@@ -74,7 +75,7 @@ def test_batches_that_grow_or_are_corrected_are_merged_again(spark):
         fact = apply_feed_to_balances(store, "snap", "fact", landing, feed)
         assert _same(apply_feed(store, "snap", landing, feed), rebuilt)
         assert _same(fact, daily_balances(rebuilt))
-        assert len(store.versions("snap")) == len(store.versions("fact")) == steps.index(rows) + 2
+        assert len(store.versions("snap")) + len(store.versions("snap_changes")) == len(store.versions("fact")) == steps.index(rows) + 2
 
 
 def test_csv_export_writes_plain_decimals_and_iso_dates(spark):
