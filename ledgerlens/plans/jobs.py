@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances as bal
-from ledgerlens.operators import integrity, payments, reports, sketches, snapshot
+from ledgerlens.operators import integrity, payments, reports, settlement, sketches, snapshot
 from ledgerlens.operators.dimensions import organization_dimension as build_dimension
-from ledgerlens.operators.monitor import Monitor, alert_digest as digest_of, find_breaches, monitors_from_frame, run_monitors
+from ledgerlens.operators.monitor import Monitor, alert_digest as digest_of, alert_invoices, find_breaches, monitors_from_frame, run_monitors
 from ledgerlens.operators.profile import column_profile
 from ledgerlens.operators.quality import quality_report as report_of
 from ledgerlens.operators.quality import quarantine_invoices, rules_from_frame, violations
@@ -193,6 +193,12 @@ def balance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_breaches(_fact(spark, data_dir), BALANCE_MONITOR)
 
 
+def balance_alert_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every balance alert with the invoices that moved the organization's balance on that day."""
+    staged = _staged(spark, data_dir)
+    return alert_invoices(bal.daily_balances(staged), bal.invoice_ledger(staged), MONITOR_START, MONITOR_THRESHOLD)
+
+
 def balance_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance monitor's breaches as one digest row."""
     breaches = find_breaches(_fact(spark, data_dir), BALANCE_MONITOR, ordered=False)
@@ -456,6 +462,16 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.receivables_aging(_staged(spark, data_dir), "2025-01-01")
 
 
+def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open invoices settled, oldest first, with money that their organization paid too much."""
+    return settlement.payment_allocation(read_landing(spark, data_dir, "payments"), _staged(spark, data_dir))
+
+
+def suspected_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments of the same amount by the same organization within a week."""
+    return settlement.suspected_double_payments(read_landing(spark, data_dir, "payments"), _staged(spark, data_dir))
+
+
 # -- snapshots and history -----------------------------------------------------------------
 
 def invoice_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

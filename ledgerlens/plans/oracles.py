@@ -9,7 +9,7 @@ with the same time wins), have no entry and are tested by their laws.
 
 from __future__ import annotations
 
-from ledgerlens.operators import balances, dimensions, integrity, monitor, payments, quality, reports, restatements, snapshot, staging
+from ledgerlens.operators import balances, dimensions, integrity, monitor, payments, quality, reports, restatements, settlement, snapshot, staging
 
 # Invoice rows per lower-cased status, the example caller query.
 QUERY_READ_SQL = "select lower(status) as status, count(*) as n from invoices group by 1"
@@ -128,6 +128,9 @@ def oracle_sql() -> dict[str, str]:
         "payment_date_reconciliation": integrity.PAYMENT_DATE_RECONCILIATION_SQL,
         "payment_dated_balances": payments.PAYMENT_DATED_BALANCES_SQL,
         "invoice_payment_matching": payments.INVOICE_PAYMENT_MATCHING_SQL,
+        "payment_allocation": settlement.PAYMENT_ALLOCATION_SQL,
+        "suspected_double_payments": settlement.SUSPECTED_DOUBLE_PAYMENTS_SQL,
+        "balance_alert_invoices": monitor.BALANCE_ALERT_INVOICES_SQL,
         "receivables_aging": payments.RECEIVABLES_AGING_SQL,
         "balance_restatements": restatements.BALANCE_RESTATEMENTS_SQL,
         "invoice_status_history": snapshot.INVOICE_STATUS_HISTORY_SQL,
