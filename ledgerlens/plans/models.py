@@ -180,6 +180,18 @@ def content_key(table: DataFrame) -> str:
     return str(files.agg(F.count("*"), F.bit_xor("file")).first())
 
 
+def _version_to_publish(store: TableStore, tables: tuple[str, ...], name: str) -> str:
+    """The version ``name``, or a numbered one if another version has replaced it in some table.
+
+    Publishing an older version again would change nothing, and readers would go on with the live one.
+    """
+    versions, candidate, times = [store.versions(t) for t in tables], name, 0
+    while any(f"v{candidate}" in v[:-1] for v in versions):
+        times += 1
+        candidate = f"{name}-again{times}"
+    return candidate
+
+
 def daily_scheduled_run(
     invoices: DataFrame,
     organizations: DataFrame,
@@ -195,9 +207,11 @@ def daily_scheduled_run(
     the run date and the input files, so starting again after a stop at any
     step rewrites nothing that was already committed and ends with the same
     tables as one uninterrupted run, while a run with changed files, rules or
-    monitors never reuses them.  Returns one row per step with the rows it wrote.
+    monitors never reuses them.  If they change back, the tables are published
+    anew, so that the latest run's are live.  Returns one row per step with the rows it wrote.
     """
     version = f"run-{run_date}-{input_key(content_key(invoices), content_key(organizations), repr(rules), repr(monitors))}"
+    version = _version_to_publish(store, (FCT_BALANCES, "quality_report", "monitor_digests"), version)
     refreshed = refresh_models(invoices, organizations, rules, store, as_of=run_date, version=version)
     digests = store.publish(run_monitors(refreshed.models, monitors), "monitor_digests", version=version)
     alerts = publish_alerts(digests, monitors, run_date, store, notify)
