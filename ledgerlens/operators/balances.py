@@ -18,8 +18,8 @@ from ledgerlens.operators.staging import STAGED_INVOICES_SQL
 from ledgerlens.schemas import FACT_COLUMNS, USD
 
 
-def _org_window():
-    return Window.partitionBy("organization_id").orderBy(F.col("balance_date").asc_nulls_last())
+def _org_window(*per: str):
+    return Window.partitionBy("organization_id", *per).orderBy(F.col("balance_date").asc_nulls_last())
 
 
 def invoice_ledger(staged: DataFrame, refund_rate: str = "invoice_fx_rate") -> DataFrame:
@@ -54,7 +54,7 @@ def daily_activity(staged: DataFrame, refund_rate: str = "invoice_fx_rate") -> D
     )
 
 
-def balances_from_activity(daily: DataFrame, *extra: str) -> DataFrame:
+def balances_from_activity(daily: DataFrame, *extra: str, per: tuple[str, ...] = ()) -> DataFrame:
     """Running balance, previous row and change percentage over daily rows.
 
     "Previous" is the organization's preceding row, not the preceding
@@ -63,9 +63,10 @@ def balances_from_activity(daily: DataFrame, *extra: str) -> DataFrame:
     the frame that ends one row earlier, which equals the preceding row's
     balance (null on the first row, and while all earlier changes are null),
     so all three columns come from one window operator over one sort.  Columns
-    of ``daily`` named in ``extra`` follow the fact's own.
+    of ``daily`` named in ``extra`` follow the fact's own; those in ``per``
+    keep several facts apart.
     """
-    w = _org_window()
+    w = _org_window(*per)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     change = F.col("daily_balance_change_usd")

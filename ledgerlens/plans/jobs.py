@@ -11,11 +11,14 @@ batch numbers) have the defaults documented on each job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances as bal
-from ledgerlens.operators import integrity, payments, reports, settlement, sketches, snapshot
+from ledgerlens.operators import integrity, payments, replay, reports, settlement, sketches, snapshot
+from ledgerlens.operators.difference import table_difference
 from ledgerlens.operators.dimensions import organization_dimension as build_dimension
 from ledgerlens.operators.monitor import Monitor, alert_digest as digest_of, alert_invoices, find_breaches, monitors_from_frame, run_monitors
 from ledgerlens.operators.profile import column_profile
@@ -42,6 +45,8 @@ from ledgerlens.sources.store import TableStore, export_csv
 
 DIMENSION_AS_OF = "2025-01-01"  # as-of day of the dimension in the scheduled run
 RUN_DATE = "2025-01-01"  # run date of the scheduled run and its alerts
+REPLAYED_DAYS = dt.date(2025, 1, 1), dt.date(2025, 4, 1)  # run dates of the monitor history
+COMPARED_DAYS = dt.date(2025, 2, 14), dt.date(2025, 4, 1)  # run dates of the two compared facts
 MONITOR_START = "2024-01-01"  # the balance monitor watches rows after this day
 MONITOR_THRESHOLD = 50.0  # percent rise that makes a balance alert
 SWEEP_THRESHOLDS = (10, 25, 50, 100, 200, 500, 1000)
@@ -261,6 +266,13 @@ def publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_plans.publish_alerts(digests, monitors, RUN_DATE, store)
 
 
+def monitor_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach counts of the configured monitors on each day from 2025-01-01 to 2025-04-01, on the data known that day."""
+    first, last = REPLAYED_DAYS
+    models = replay.model_versions(_staged(spark, data_dir), _feed_staged(spark, data_dir), _staged_orgs(spark, data_dir), first, last)
+    return replay.monitor_history(models, _monitors(spark, data_dir), first, last)
+
+
 def daily_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job for run date 2025-01-01; rows written per step."""
     return model_plans.daily_scheduled_run(
@@ -660,6 +672,17 @@ def partitioned_fact_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def published_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the published fact that differ between the runs of 2025-02-14 and 2025-04-01."""
+    store, name, stored = default_store(spark), f"replayed_{FCT_BALANCES}", []
+    for day in COMPARED_DAYS:
+        known = replay.invoices_known_on(_staged(spark, data_dir), _feed_staged(spark, data_dir), day)
+        stored.append(store.new_version())
+        store.publish(bal.daily_balances(known), name, version=stored[-1])
+    old, new = (store.read_version(name, version) for version in stored)
+    return table_difference(old, new, ["organization_id", "balance_date"])
+
+
 def publish_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish landing tables, staged views, fact and dimension under lasting names; one row per relation."""
     return publishing.publish_model_catalog(spark, data_dir, default_store(spark), "prod", DIMENSION_AS_OF)
