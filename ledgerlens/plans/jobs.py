@@ -599,6 +599,16 @@ def streaming_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_feed_rows(spark, landing_path(data_dir, "invoice_updates"), default_store(spark))
 
 
+def streaming_missing_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices marked paid for which no money came within a week, from streamed invoices and payments."""
+    from ledgerlens.sources.landing import landing_path
+    from ledgerlens.streaming.missing_payments import maintain_missing_payments, missing_payments
+
+    store = default_store(spark)
+    paths = landing_path(data_dir, "invoices"), landing_path(data_dir, "payments")
+    return missing_payments(store, maintain_missing_payments(spark, *paths, store))
+
+
 # -- approximate summaries -------------------------------------------------------------------
 
 def approx_distinct_paying_orgs_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,11 +74,13 @@ group by 1
 def oracle_sql() -> dict[str, str]:
     from ledgerlens.plans.operator_jobs import OPERATOR_SQL
     from ledgerlens.streaming.feed import FEED_QUALITY_SQL
+    from ledgerlens.streaming.missing_payments import MISSING_PAYMENTS_SQL
 
     return {
         **OPERATOR_SQL,
         "seed_load": "select * from invoices",
         "streaming_feed_quality": FEED_QUALITY_SQL,
+        "streaming_missing_payments": MISSING_PAYMENTS_SQL,
         "stage_invoices": staging.STAGED_INVOICES_SQL,
         "stage_organizations": staging.STAGED_ORGANIZATIONS_SQL,
         "daily_balances": balances.DAILY_BALANCES_SQL,

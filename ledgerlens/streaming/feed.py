@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.operators.quality import invoice_row_problems
 from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, with_load_columns
@@ -61,13 +62,10 @@ def _source_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def read_feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change feed as a stream of landing rows, files taken in order of arrival.
-
-    ``feed_path`` is a folder that receives feed files, or a single file.
-    """
-    folder, single = _source_location(spark, feed_path)
-    reader = spark.readStream.schema(INVOICE_UPDATES_LANDING)
+def read_file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landing files as a stream, taken in order of arrival; ``path`` is a folder that receives them, or a single file."""
+    folder, single = _source_location(spark, path)
+    reader = spark.readStream.schema(schema)
     if single:
         reader = reader.option("pathGlobFilter", single)
     if max_files_per_trigger:
@@ -75,6 +73,11 @@ def read_feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger:
     return reader.parquet(folder)
 
 
+def read_feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The change feed as a stream of landing rows."""
+    return read_file_stream(spark, feed_path, INVOICE_UPDATES_LANDING, max_files_per_trigger)
+
+
 @dataclass
 class FeedTables:
     """Names of the tables one feed job maintains, scoped by its inputs."""
