@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import range_coder
 from ledgerlens.llm.tokens import word_ids
 
-SEGMENT_TOKENS = 1 << 20
+SEGMENT_TOKENS = 1 << 21
 SEGMENTS = "part int, number int, n_tokens long, doc_ids array<long>, lengths array<int>, blocks array<binary>"
 
 

@@ -5,10 +5,13 @@ with numpy.  Each block starts with an empty model and learns while it is read:
 
 * order 2 and order 1 remember which id followed the last two ids, or the last
   one, and how often that held;
-* order 0 counts the ranges in which ids fell.
+* order 0 counts every id of the block, and keeps a share for new ones.
 
 The three are mixed by how reliable each has been so far, and the mixture
-drives the coder.  Every block carries its number of ids and their CRC-32.
+drives the coder.  Within a block an id goes by its place among the block's
+distinct ids, in order of appearance.  The distinct ids themselves are coded
+before, by the ranges in which they fall.  Every block carries its number of
+ids and their CRC-32.
 """
 
 from __future__ import annotations
@@ -18,98 +21,154 @@ import zlib
 
 import numpy as np
 
-BLOCK = 1024
-LANES = 1024
-HEADER = struct.Struct("<II")
+BLOCK = 2048
+LANES = 2048
+#: Number of ids, their CRC-32, number of distinct ids, and 16-bit digits that these take.
+HEADER = struct.Struct("<IIHH")
 
 _TOTAL = 28
-_SLOTS1, _SLOTS2 = 8, 9
+_SLOTS = BLOCK.bit_length() - 1
 _LEVELS = 8
 _U = np.uint64
-_TOP, _BOTTOM, _DIGIT = _U(1 << 48), _U(1 << 32), _U(16)
+_TOP, _BOTTOM, _DIGIT, _TOP_SHIFT = _U(1 << 48), _U(1 << 32), _U(16), _U(48)
 #: How reliable a prediction is thought to be at first, by how often it has held (of 4096).
 _TRUST = np.array([0, 700, 1700, 2500, 3000, 3300, 3600, 3800], np.int64)
 _RANGES = 12
-#: Order 0 has ranges of ids that double in width; each is at least 256 wide.
+#: Ranges of ids double in width; each is at least 256 wide.
 _LOW = np.array([0, *(256 << i for i in range(_RANGES - 1))], np.int64)
 _BITS = np.array([8, *range(8, 7 + _RANGES)], np.int64)
 _END = 256 << (_RANGES - 1)
 _BAND = np.repeat(np.arange(_RANGES, dtype=np.int8), 1 << _BITS)
 
+#: Steps between two sums of the order-0 counts.
+_GAP = 64
 
-class _Model:
-    """The state of ``n`` blocks that are coded side by side."""
+
+class _NewIds:
+    """Distinct ids of ``n`` blocks: counts of the ranges in which they fell."""
 
     def __init__(self, n: int):
         self.lane = np.arange(n)
-        self.next1, self.next2 = np.zeros(n << _SLOTS1, np.int32), np.zeros(n << _SLOTS2, np.int32)
-        self.held1, self.held2 = np.zeros(n << _SLOTS1, np.int8), np.zeros(n << _SLOTS2, np.int8)
-        self.trust1, self.trust2 = np.tile(_TRUST, n), np.tile(_TRUST, n)
         self.counts = np.ones((n, _RANGES), np.int64)
-        self.counts[:, :9] = 4
         self.sums = self.counts.sum(axis=1)
-        self.last1 = self.last2 = np.zeros(n, np.int64)
 
     def predict(self) -> None:
-        """Set the predicted ids with their shares, and the shares of the order-0 ranges."""
-        mixed = (self.last1 * 40503 + self.last2 * 60493) & 0xFFFFFFFF
-        self.slot1 = (self.lane << _SLOTS1) + ((self.last1 * 40503 >> 4) & ((1 << _SLOTS1) - 1))
-        self.slot2 = (self.lane << _SLOTS2) + ((mixed ^ (mixed >> 15)) & ((1 << _SLOTS2) - 1))
-        self.id1, self.id2 = self.next1[self.slot1], self.next2[self.slot2]
-        self.level1, self.level2 = self.lane * _LEVELS + self.held1[self.slot1], self.lane * _LEVELS + self.held2[self.slot2]
-        self.share2 = self.trust2[self.level2] << (_TOTAL - 13)
-        self.share1 = self.trust1[self.level1] * ((1 << _TOTAL) - self.share2) >> 13
         # Every id keeps a share of one at least.
-        rest = (1 << _TOTAL) - _END - self.share1 - self.share2
+        rest = (1 << _TOTAL) - _END
         self.each = ((self.counts * (rest // self.sums)[:, None]) >> _BITS) + 1
         whole = self.each << _BITS
         self.before = np.cumsum(whole, axis=1) - whole
 
-    def span(self, ids: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the shares of ``ids`` begin, and how large they are."""
+    def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        band = _BAND[ids]
         each = self.each[self.lane, band]
-        begin = self.before[self.lane, band] + (ids - _LOW[band]) * each
-        begin += self.share1 * (self.id1 < ids) + self.share2 * (self.id2 < ids)
-        return begin, each + self.share1 * (self.id1 == ids) + self.share2 * (self.id2 == ids)
-
-    def find(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids, with their ranges, whose shares hold the points ``at``."""
-        found = []
-        for predicted in (self.id1, self.id2):
-            begin, size = self.span(predicted, _band(predicted))
-            found.append((predicted, (begin <= at) & (at < begin + size), begin + size <= at))
-        plain = at - self.share1 * found[0][2] - self.share2 * found[1][2]
-        band = (self.before <= plain[:, None]).sum(axis=1) - 1
-        ids = _LOW[band] + (plain - self.before[self.lane, band]) // self.each[self.lane, band]
-        for predicted, here, _ in found:
-            ids = np.where(here, predicted, ids)
-        ids = np.minimum(ids, _END - 1)  # only damaged blocks lead further
-        return ids, _band(ids)
-
-    def learn(self, ids: np.ndarray, band: np.ndarray) -> None:
-        for following, held, trust, slot, level, predicted in (
-            (self.next1, self.held1, self.trust1, self.slot1, self.level1, self.id1),
-            (self.next2, self.held2, self.trust2, self.slot2, self.level2, self.id2),
+        return self.before[self.lane, band] + (ids - _LOW[band]) * each, each
+
+    def find(self, at: np.ndarray) -> np.ndarray:
+        band = (self.before <= at[:, None]).sum(axis=1) - 1
+        ids = _LOW[band] + (at - self.before[self.lane, band]) // self.each[self.lane, band]
+        return np.minimum(ids, _END - 1)  # only damaged blocks lead further
+
+    def learn(self, ids: np.ndarray) -> None:
+        self.counts[self.lane, _BAND[ids]] += 1
+        self.sums += 1
+
+    def keep(self, n: int) -> None:
+        """Go on with the first ``n`` blocks only."""
+        self.lane, self.counts, self.sums = self.lane[:n], self.counts[:n], self.sums[:n]
+
+
+class _Places:
+    """Ids of ``n`` blocks by their places among the distinct ids; the first unused place stands for a new id."""
+
+    def __init__(self, n: int):
+        self.lane = np.arange(n)
+        self.next1, self.next2 = np.zeros(n << _SLOTS, np.int16), np.zeros(n << _SLOTS, np.int16)
+        self.held1, self.held2 = np.zeros(n << _SLOTS, np.int8), np.zeros(n << _SLOTS, np.int8)
+        self.trust1, self.trust2 = np.tile(_TRUST, n), np.tile(_TRUST, n)
+        self.counts = np.zeros((n, BLOCK), np.int16)
+        self.sums = np.full((n, BLOCK + 1), 1 << 30, np.int32)  # of the counts before each place
+        self.sums[:, 0] = 0
+        self.known = np.zeros(n, np.int64)
+        self.last1 = self.last2 = np.zeros(n, np.int64)
+        self.step = self.due = self.width = 0
+
+    def _sum(self) -> None:
+        """Add up the counts for the next steps; ids that first appear in these count a little already."""
+        gap = min(_GAP, 4 + self.step // 8)
+        self.due += gap
+        n, upto = len(self.lane), np.minimum(self.known + gap, BLOCK)
+        self.width = max(self.width, int(upto.max()))
+        weights = 4 * self.counts[:n, : self.width] + (np.arange(self.width) < upto[:, None])
+        np.cumsum(weights, axis=1, out=self.sums[:n, 1 : self.width + 1])
+        self.total = self.sums[:n, self.width].astype(np.int64)
+        self.root = self.lane * (BLOCK + 1)
+
+    def predict(self) -> None:
+        """Set the predicted places with their shares, and the share of one count in order 0."""
+        if self.step == self.due:
+            self._sum()
+        self.step += 1
+        mixed = self.last1 * 40503 + self.last2 * 60493
+        base = self.lane << _SLOTS
+        self.slot1 = base + self.last1
+        self.slot2 = base + ((mixed ^ (mixed >> 11)) & ((1 << _SLOTS) - 1))
+        self.place1, self.place2 = self.next1[self.slot1].astype(np.int64), self.next2[self.slot2].astype(np.int64)
+        self.times1, self.times2 = self.held1[self.slot1], self.held2[self.slot2]
+        self.level1, self.level2 = self.lane * _LEVELS + self.times1, self.lane * _LEVELS + self.times2
+        self.share2 = self.trust2[self.level2] << (_TOTAL - 12)
+        self.share1 = self.trust1[self.level1] * ((1 << _TOTAL) - self.share2) >> 12
+        self.rest = (1 << _TOTAL) - self.share1 - self.share2
+        # New ids have appeared ``known`` times, and count as often.
+        self.each = self.rest // (self.total + 4 * self.known + 1)
+
+    def span(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the shares of ``places`` begin, and how large they are."""
+        sums, at = self.sums.reshape(-1), self.root + places
+        new, begin = places == self.known, sums[at]
+        size = (sums[at + 1] - begin) * self.each
+        begin = np.where(new, self.total, begin) * self.each
+        size = np.where(new, self.rest - begin, size)
+        begin += self.share1 * (self.place1 < places) + self.share2 * (self.place2 < places)
+        return begin, size + self.share1 * (self.place1 == places) + self.share2 * (self.place2 == places)
+
+    def find(self, at: np.ndarray) -> np.ndarray:
+        """The places whose shares hold the points ``at``."""
+        found, plain = [], at
+        for place, share in ((self.place1, self.share1), (self.place2, self.share2)):
+            begin, size = self.span(place)
+            found.append((place, (begin <= at) & (at < begin + size)))
+            plain = plain - share * (begin + size <= at)
+        count, sums, node = plain // self.each, self.sums.reshape(-1), self.root.copy()
+        for i in range(self.width.bit_length() - 1, -1, -1):
+            further = np.minimum(node + (1 << i), self.root + BLOCK)
+            node = np.where(sums[further] <= count, further, node)
+        places = np.where(count >= self.total, self.known, np.minimum(node - self.root, self.known))
+        for place, here in found:
+            places = np.where(here, place, places)
+        return places
+
+    def learn(self, places: np.ndarray) -> None:
+        for following, held, trust, slot, level, times, predicted in (
+            (self.next1, self.held1, self.trust1, self.slot1, self.level1, self.times1, self.place1),
+            (self.next2, self.held2, self.trust2, self.slot2, self.level2, self.times2, self.place2),
         ):
-            hit, times = predicted == ids, held[slot]
-            trust[level] += np.where(times > 0, ((hit * 3968) - trust[level]) >> 5, 0)
+            hit, old = predicted == places, trust[level]
+            trust[level] = old + ((hit * 3968 - old) >> 5) * (times > 0)
             times = np.where(hit, np.minimum(times + 1, _LEVELS - 1), times >> 1)
-            following[slot] = np.where(times == 0, ids, predicted)
+            following[slot] = np.where(times == 0, places, predicted)
             held[slot] = np.maximum(times, 1)
-        self.counts[self.lane, band] += 8
-        self.sums += 8
-        self.last1, self.last2 = ids, self.last1
+        new = places == self.known
+        self.counts[self.lane, places] += np.where(new, 1, 2).astype(np.int16)
+        self.known = self.known + new
+        self.last1, self.last2 = places, self.last1
 
     def keep(self, n: int) -> None:
         """Go on with the first ``n`` blocks only."""
-        self.lane, self.counts, self.sums = self.lane[:n], self.counts[:n], self.sums[:n]
+        self.lane, self.root, self.total, self.known = self.lane[:n], self.root[:n], self.total[:n], self.known[:n]
         self.last1, self.last2 = self.last1[:n], self.last2[:n]
 
 
-def _band(ids: np.ndarray) -> np.ndarray:
-    return _BAND[ids]
-
-
 def _shifted(low, width, digit):
     """Call ``digit`` for the blocks whose next 16 bits are settled, until none is left."""
     active = np.arange(len(low))
@@ -126,24 +185,17 @@ def _shifted(low, width, digit):
         low[active], width[active] = a[move] << _DIGIT, w[move] << _DIGIT
 
 
-def encode(ids: np.ndarray) -> list[bytes]:
-    """Code ``ids`` (below 2**19) as blocks of ``BLOCK`` ids; the last may be shorter."""
-    blocks = []
-    for at in range(0, len(ids), BLOCK * LANES):
-        blocks += _encode(ids[at : at + BLOCK * LANES])
-    return blocks
+def _running(sizes: np.ndarray, step: int) -> int:
+    """How many blocks have a symbol at ``step``; longer blocks come first."""
+    return int(np.searchsorted(-sizes, -step, side="left"))
 
 
-def _encode(ids: np.ndarray) -> list[bytes]:
-    n = -(-len(ids) // BLOCK)
-    if len(ids) and int(ids.max()) >= _END:
-        raise ValueError("token ids must be below 2**19")
-    table = np.zeros(n * BLOCK, np.int64)
-    table[: len(ids)] = ids
-    table = np.ascontiguousarray(table.reshape(n, BLOCK).T)
-    rest = len(ids) - (n - 1) * BLOCK
-    model, low, width = _Model(n), np.zeros(n, _U), np.full(n, (1 << 64) - 1, _U)
-    out, length = np.zeros((n, 2 * BLOCK + 8), "<u2"), np.zeros(n, np.int64)
+def _write(model, symbols: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Code the symbols of several blocks, which follow each other in ``symbols``."""
+    order = np.argsort(-sizes, kind="stable")
+    starts, sizes, n = (np.cumsum(sizes) - sizes)[order], sizes[order], len(sizes)
+    low, width = np.zeros(n, _U), np.full(n, (1 << 64) - 1, _U)
+    out, length = np.zeros((n, 2 * int(sizes[0]) + 8), "<u2"), np.zeros(n, np.int64)
 
     def put(active, a):
         out[active, length[active]] = (a >> _TOP_SHIFT).astype("<u2")
@@ -154,77 +206,110 @@ def _encode(ids: np.ndarray) -> list[bytes]:
             put(np.arange(first, last), low[first:last])
             low[first:last] <<= _DIGIT
 
-    for step in range(BLOCK if n > 1 else rest):
-        if step == rest:
-            finish(n - 1, n)
-            n -= 1
+    for step in range(int(sizes[0])):
+        running = _running(sizes, step)
+        if running < n:
+            finish(running, n)
+            n = running
             model.keep(n)
             low, width = low[:n], width[:n]
-        symbols = table[step, :n]
-        band = _band(symbols)
+        current = symbols[starts[:n] + step]
         model.predict()
-        begin, size = model.span(symbols, band)
+        begin, size = model.span(current)
         width >>= _U(_TOTAL)
         low += begin.astype(_U) * width
         width *= size.astype(_U)
         _shifted(low, width, put)
-        model.learn(symbols, band)
+        model.learn(current)
     finish(0, n)
-    blocks = []
-    for i, used in enumerate(length.tolist()):
-        own = ids[i * BLOCK : (i + 1) * BLOCK]
-        blocks.append(HEADER.pack(len(own), zlib.crc32(own.astype("<u4").tobytes())) + out[i, :used].tobytes())
-    return blocks
-
-
-_TOP_SHIFT = _U(48)
-
-
-def decode(blocks: list[bytes]) -> np.ndarray:
-    """The ids of ``blocks``, in order; raises ``ValueError`` if a checksum doesn't match."""
-    parts = [_decode(blocks[i : i + LANES]) for i in range(0, len(blocks), LANES)]
-    return np.concatenate(parts) if parts else np.zeros(0, np.uint32)
-
-
-def _decode(blocks: list[bytes]) -> np.ndarray:
-    heads = [HEADER.unpack_from(x) for x in blocks]
-    # Longer blocks first, so that those still running are always the first ones.
-    order = sorted(range(len(blocks)), key=lambda i: -heads[i][0])
-    sizes = np.array([heads[i][0] for i in order])
-    n = len(blocks)
-    data = np.zeros((n, max(len(x) for x in blocks) // 2 + 8), np.uint64)
-    for row, i in enumerate(order):
-        digits = np.frombuffer(blocks[i], "<u2", offset=HEADER.size)
+    coded = [b""] * len(order)
+    for row, i in enumerate(order.tolist()):
+        coded[i] = out[row, : length[row]].tobytes()
+    return coded
+
+
+def _read(model, coded: list[bytes], sizes: np.ndarray) -> list[np.ndarray]:
+    """The symbols of each block."""
+    order = np.argsort(-sizes, kind="stable")
+    sizes, n = sizes[order], len(sizes)
+    data = np.zeros((n, max(len(x) for x in coded) // 2 + 8), np.uint64)
+    for row, i in enumerate(order.tolist()):
+        digits = np.frombuffer(coded[i], "<u2")
         data[row, : len(digits)] = digits
-    model, low, width = _Model(n), np.zeros(n, _U), np.full(n, (1 << 64) - 1, _U)
+    low, width = np.zeros(n, _U), np.full(n, (1 << 64) - 1, _U)
     code, at = np.zeros(n, _U), np.full(n, 4)
     for i in range(4):
         code = (code << _DIGIT) | data[:, i]
 
     def take(active, a):
         code[active] = (code[active] << _DIGIT) | data[active, at[active]]
-        at[active] += 1
+        at[active] = np.minimum(at[active] + 1, data.shape[1] - 1)  # only damaged blocks lead further
 
-    table = np.zeros((int(sizes[0]), n), np.uint32)
+    table = np.zeros((int(sizes[0]), n), np.int64)
     for step in range(len(table)):
-        running = int(np.searchsorted(-sizes, -step, side="left"))
+        running = _running(sizes, step)
         if running < n:
             n = running
             model.keep(n)
             low, width, code, at = low[:n], width[:n], code[:n], at[:n]
         model.predict()
         width >>= _U(_TOTAL)
-        point = np.minimum((code - low) // width, _U((1 << _TOTAL) - 1)).astype(np.int64)
-        symbols, band = model.find(point)
-        begin, size = model.span(symbols, band)
+        point = np.minimum((code - low) // np.maximum(width, _U(1)), _U((1 << _TOTAL) - 1)).astype(np.int64)
+        current = model.find(point)
+        begin, size = model.span(current)
         low += begin.astype(_U) * width
         width *= size.astype(_U)
         _shifted(low, width, take)
-        model.learn(symbols, band)
-        table[step, :n] = symbols
-    parts = [None] * len(blocks)
-    for row, i in enumerate(order):
-        parts[i] = table[: heads[i][0], row]
-        if zlib.crc32(parts[i].astype("<u4").tobytes()) != heads[i][1]:
+        model.learn(current)
+        table[step, :n] = current
+    symbols = [table[:0, 0]] * len(order)
+    for row, i in enumerate(order.tolist()):
+        symbols[i] = table[: sizes[row], row]
+    return symbols
+
+
+def encode(ids: np.ndarray) -> list[bytes]:
+    """Code ``ids`` (below 2**19) as blocks of ``BLOCK`` ids; the last may be shorter."""
+    blocks = []
+    for at in range(0, len(ids), BLOCK * LANES):
+        blocks += _encode(ids[at : at + BLOCK * LANES].astype(np.int64))
+    return blocks
+
+
+def _encode(ids: np.ndarray) -> list[bytes]:
+    if int(ids.max()) >= _END:
+        raise ValueError("token ids must be below 2**19")
+    block = np.arange(len(ids)) // BLOCK
+    _, first, which = np.unique(block * _END + ids, return_index=True, return_inverse=True)
+    appearance = np.argsort(first)
+    place = np.empty(len(first), np.int64)
+    place[appearance] = np.arange(len(first))
+    sizes, distinct = np.bincount(block), np.bincount(first // BLOCK)
+    places = place[which] - (np.cumsum(distinct) - distinct)[block]
+    new = _write(_NewIds(len(sizes)), ids[first[appearance]], distinct)
+    old = _write(_Places(len(sizes)), places, sizes)
+    blocks = []
+    for i, (a, b) in enumerate(zip(new, old, strict=True)):
+        own = ids[i * BLOCK : (i + 1) * BLOCK].astype("<u4")
+        blocks.append(HEADER.pack(len(own), zlib.crc32(own.tobytes()), distinct[i], len(a) // 2) + a + b)
+    return blocks
+
+
+def decode(blocks: list[bytes]) -> np.ndarray:
+    """The ids of ``blocks``, in order; raises ``ValueError`` if a checksum doesn't match."""
+    parts = [_decode(blocks[i : i + LANES]) for i in range(0, len(blocks), LANES)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint32)
+
+
+def _decode(blocks: list[bytes]) -> np.ndarray:
+    sizes, checksums, distinct, digits = np.array([HEADER.unpack_from(x) for x in blocks]).T
+    ends = HEADER.size + 2 * digits
+    new = _read(_NewIds(len(blocks)), [x[HEADER.size : end] for x, end in zip(blocks, ends, strict=True)], distinct)
+    old = _read(_Places(len(blocks)), [x[end:] for x, end in zip(blocks, ends, strict=True)], sizes)
+    parts = []
+    for i, (ids, places) in enumerate(zip(new, old, strict=True)):
+        part = ids[np.minimum(places, len(ids) - 1)].astype("<u4")
+        if zlib.crc32(part.tobytes()) != checksums[i]:
             raise ValueError(f"block {i} is damaged: its checksum doesn't match")
+        parts.append(part)
     return np.concatenate(parts)
