@@ -27,6 +27,8 @@ WORDS_PER_PHRASE = 4
 DICTIONARY = 1 << 22
 #: Classes of two-word phrases that tell which longer ones can be frequent.
 PAIR_CLASSES = 1 << 24
+#: Bits in one of Spark's bitmaps.
+BITMAP = 1 << 15
 #: Phrases that a task counts before it passes its filters on, and those that one section of all filters holds.
 SHARD, SECTION = 1 << 20, 1 << 17
 #: Bytes of text that are taken apart at a time, unless one text is longer.
@@ -95,6 +97,17 @@ def _coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"words": [words.tobytes()]})
 
 
+def _joined_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"codes": [batch["code"].to_numpy(np.int64).tobytes()]})
+
+
+def _known(vocabulary: DataFrame) -> np.ndarray:
+    """The codes of a vocabulary in order.  They come as bytes, eight for a word, where a row for each would take a hundred or more."""
+    found = vocabulary.select("code").mapInPandas(_joined_codes, "codes binary").collect()
+    return np.sort(np.frombuffer(b"".join(bytes(row["codes"]) for row in found), np.uint64))
+
+
 def _numbered(codes: np.ndarray, known: np.ndarray, first: int) -> np.ndarray:
     """Replace each code found in ``known`` (in order) by its place there, counted from ``first``."""
     at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
@@ -177,9 +190,30 @@ def _windows(words: np.ndarray, frequent_pairs: np.ndarray | None) -> Iterator[t
     yield pairs[four], pairs[four + 2]
 
 
+def _classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"class": np.unique(mixed(batch["pair"].to_numpy().view(np.uint64)) % _U(PAIR_CLASSES)).astype(np.int64)})
+
+
+def _class_bits(pairs: DataFrame) -> np.ndarray:
+    """One bit for each class of pairs, set if it holds a frequent one.
+
+    The executors fill the bits, so two megabytes come back however many pairs there are.
+    """
+    packed_pair = F.shiftleft(F.col("words")[0], 32).bitwiseOR(F.col("words")[1])
+    # Spark's bitmaps count positions from one.
+    place = pairs.select(packed_pair.alias("pair")).mapInPandas(_classes, "class long").select((F.col("class") + 1).alias("place"))
+    blocks = place.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    table = np.zeros((PAIR_CLASSES // BITMAP, BITMAP // 8), np.uint8)
+    for row in blocks.collect():
+        table[row["block"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return table.ravel()
+
+
 def _filters(section_bits: int, frequent_pairs: np.ndarray | None):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
+        frequent = None if frequent_pairs is None else np.unpackbits(frequent_pairs, bitorder="little").view(bool)
 
         def passed_on():
             keys = combined(*map(np.concatenate, zip(*held, strict=True)))
@@ -187,7 +221,7 @@ def _filters(section_bits: int, frequent_pairs: np.ndarray | None):
 
         for batch in batches:
             for data in batch["words"]:
-                for high, low in _windows(np.frombuffer(data, np.uint32), frequent_pairs):
+                for high, low in _windows(np.frombuffer(data, np.uint32), frequent):
                     keys = combined(mixed(high ^ mixed(low)), low, np.ones(len(high), np.int64))
                     held.append(keys)
                     size += len(keys[0])
@@ -240,18 +274,19 @@ def _encoded(documents: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, Da
     for i in range(parts):
         # Codes are spread evenly, so that their ranges hold about equally many words.
         here = vocabulary.where(F.col("code").between(-(1 << 63) + (i << 63) // parts, -(1 << 63) + ((i + 1) << 63) // parts - 1))
-        known = np.sort(here.select("code").toPandas()["code"].to_numpy(np.int64).view(np.uint64))
+        known = _known(here)
         if len(known):
             steps.append(_with_ids(known, first))
             if i < parts - 1:
                 words, steps = written(words.mapInPandas(_one_after_the_other(steps), "words binary"), "partly-encoded"), []
-            named.append(here.mapInPandas(_identify(known, first), "lang string, word string, n long, id long"))
+            # Written at once, so that no more than one part of the dictionary is held.
+            named.append(written(here.mapInPandas(_identify(known, first), "lang string, word string, n long, id long"), "vocabulary"))
         first += len(known)
     words = written(words.mapInPandas(_one_after_the_other([*steps, _only_ids]), "words binary"), "encoded-words")
     union = named[0] if named else vocabulary.withColumnRenamed("code", "id")
     for other in named[1:]:
         union = union.unionByName(other)
-    return words, written(union, "vocabulary")
+    return words, union
 
 
 def _scored(phrases: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -301,11 +336,7 @@ def collocations(documents: DataFrame, least: int = 30, top: int = 2000, covered
 
     total = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     pairs = written(_phrases(words, total, least), "frequent-pairs")
-    packed_pair = F.shiftleft(F.col("words")[0], 32).bitwiseOR(F.col("words")[1])
-    classes = pairs.select(packed_pair.alias("pair")).mapInPandas(_classes, "class int").distinct().toPandas()["class"]
-    table = np.zeros(PAIR_CLASSES, bool)
-    table[classes.to_numpy(np.int64)] = True
-    phrases = written(pairs.unionByName(_phrases(words, total, least, table)), "frequent-phrases")
+    phrases = written(pairs.unionByName(_phrases(words, total, least, _class_bits(pairs))), "frequent-phrases")
 
     best = _not_covered(written(_scored(phrases, vocabulary), "scored-phrases"), covered_percent)
     best = best.join(vocabulary.select("lang", F.col("id").alias("first")), F.col("words")[0] == F.col("first")).drop("first")
@@ -316,8 +347,3 @@ def collocations(documents: DataFrame, least: int = 30, top: int = 2000, covered
     best = best.join(spelled, "words").withColumn("phrase", F.array_join(F.col("spelled.word"), " "))
     best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase"))).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
-
-
-def _classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"class": (mixed(batch["pair"].to_numpy().view(np.uint64)) % _U(PAIR_CLASSES)).astype(np.int32)})

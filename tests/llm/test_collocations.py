@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ledgerlens.llm import collocations as c
 from tests.llm.rows import frame, odd_rows, words
@@ -64,6 +66,28 @@ def test_filters_lose_nothing(section_bits):
     assert (c.unmixed(c.mixed(keys)) == keys).all()
 
 
+def test_frequent_pairs_reach_the_driver_as_bits(spark, monkeypatch):
+    """However many pairs are frequent, the driver gets a row for each bitmap, not for each pair."""
+    received = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: received.extend(collect(df)) or received)
+    ids = range(1, 50_001)
+    pairs = spark.range(1, 50_001).select(F.array("id", F.col("id") + 7).alias("words"))
+    bits = np.unpackbits(c._class_bits(pairs), bitorder="little")
+    keys = np.array([(i << 32) | (i + 7) for i in ids], np.uint64)
+    expected = np.zeros(c.PAIR_CLASSES, np.uint8)
+    expected[(c.mixed(keys) % np.uint64(c.PAIR_CLASSES)).astype(np.int64)] = 1
+    assert (bits == expected).all()
+    assert len(received) <= c.PAIR_CLASSES // c.BITMAP
+
+
+def test_words_reach_the_driver_as_bytes(spark):
+    codes = [5, -1, 7, -(1 << 63), (1 << 63) - 1]
+    got = c._known(spark.createDataFrame([(x,) for x in codes], "code long"))
+    assert got.tolist() == sorted(x % (1 << 64) for x in codes)
+    assert c._known(spark.createDataFrame([], "code long")).tolist() == []
+
+
 def test_no_phrases(spark):
     assert c.collocations(frame(spark, [(1, "a b")]).limit(0)).count() == 0
     assert c.collocations(frame(spark, [(1, "a b"), (2, None)])).count() == 0
