@@ -15,13 +15,14 @@ from pyspark.sql import types as T
 from ledgerlens.functions import abs_key, day_gap, lower_label, to_utc_wallclock, utc_day
 from ledgerlens.operators.staging import STAGED_INVOICES_SQL
 from ledgerlens.schemas import USD
+from ledgerlens.session import dealt_out
 
 UNPAID_STATUSES = ("open", "pending", "awaiting_payment", "processing")
 
 
 def movements(payments: DataFrame) -> DataFrame:
     """Distinct payment rows with unsigned invoice ids, lower-cased kinds and UTC days."""
-    return payments.distinct().select(
+    return dealt_out(payments, *payments.columns).distinct().select(
         abs_key("invoice_id").alias("invoice_id"),
         lower_label("kind").alias("kind"),
         "amount",
@@ -66,12 +67,8 @@ def invoice_payment_matching(payments: DataFrame, staged: DataFrame) -> DataFram
     an invoice id are summed in one row with a null id.
     """
     # one shuffle by invoice id serves both the distinct versions and their reduction
-    versions = (
-        staged.where(F.col("invoice_id").isNotNull())
-        .select("invoice_id", "invoice_status", "invoice_amount")
-        .repartition("invoice_id")
-        .distinct()
-    )
+    rows = staged.where(F.col("invoice_id").isNotNull()).select("invoice_id", "invoice_status", "invoice_amount")
+    versions = dealt_out(rows, "invoice_id").distinct()
     paid = F.coalesce(F.col("invoice_status") == "paid", F.lit(False))
     due = F.when(paid, F.col("invoice_amount")).otherwise(F.lit(0).cast("decimal(19,4)"))
     invoices = versions.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("versions"), F.max(due).alias("due"))

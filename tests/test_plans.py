@@ -58,3 +58,12 @@ def test_fact_uses_one_window_operator(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Window [") == 1
     assert plan.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("job", ["invoice_payment_matching"])
+def test_rows_are_dealt_into_the_configured_number_of_parts(spark, sf001, monkeypatch, job):
+    """Adaptive execution doesn't join the parts whose rows a task sorts and hashes."""
+    if job == "monitor_history":
+        monkeypatch.setattr(jobs.replay, "monitor_history", lambda models, *_: models["fct__organizations_balance"])
+    plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().toString()
+    assert "REPARTITION_BY_NUM" in plan
