@@ -9,6 +9,7 @@ from ledgerlens.functions import abs_key, lower_label
 from ledgerlens.operators.payments import UNPAID_STATUSES, invoice_payment_matching
 from ledgerlens.operators.staging import STAGED_INVOICES_SQL
 from ledgerlens.schemas import STAGED_INVOICE_COLUMNS
+from ledgerlens.session import dealt_out
 
 TOTAL = "decimal(38,4)"
 REPEAT_HOURS = 168
@@ -20,7 +21,7 @@ def open_amounts(payments: DataFrame, staged: DataFrame) -> DataFrame:
     Of an invoice's rows the latest one counts, and of equally late ones the greatest.
     """
     latest = F.max(F.struct("created_at_utc", F.struct(*STAGED_INVOICE_COLUMNS).alias("row"))).alias("latest")
-    current = staged.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(latest).select("latest.row.*")
+    current = dealt_out(staged.where(F.col("invoice_id").isNotNull()), "invoice_id").groupBy("invoice_id").agg(latest).select("latest.row.*")
     moved = invoice_payment_matching(payments, staged).select("invoice_id", (F.col("received") - F.col("returned")).alias("moved"))
     counts = F.coalesce(F.col("invoice_status").isin("paid", *UNPAID_STATUSES), F.lit(False))
     due = F.when(counts, F.col("invoice_amount")).otherwise(F.lit(0).cast("decimal(19,4)"))
@@ -45,7 +46,7 @@ def payment_allocation(payments: DataFrame, staged: DataFrame) -> DataFrame:
     columns = ("organization_id", "currency", "credit_invoice_id", "open_invoice_id", "amount")
 
     line = Window.partitionBy("organization_id", "currency", is_credit).orderBy(F.col("created_at_utc").asc_nulls_last(), "invoice_id")
-    ends = invoices.where(~alone).select(
+    ends = dealt_out(invoices.where(~alone), "organization_id", "currency").select(
         "organization_id", "currency", credit_id.alias("credit_id"), open_id.alias("open_id"), F.sum(amount).over(line).cast(TOTAL).alias("end")
     )
     # From the far end back, the last id seen on each line is the one that covers the stretch before an end.
