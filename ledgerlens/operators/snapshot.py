@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions import ntz_micros
 from ledgerlens.operators.staging import STAGED_INVOICES_SQL
 from ledgerlens.schemas import STAGED_INVOICE_COLUMNS
+from ledgerlens.session import dealt_out
 
 SNAPSHOT_COLUMNS = STAGED_INVOICE_COLUMNS + ("loaded_at", "batch_id")
 
@@ -82,7 +83,7 @@ def status_events(*staged: DataFrame) -> DataFrame:
         part = df.select("invoice_id", "created_at_utc", "invoice_status")
         rows = part if rows is None else rows.unionByName(part)
     valid = rows.where(F.col("invoice_id").isNotNull() & F.col("created_at_utc").isNotNull())
-    return valid.repartition("invoice_id").distinct()
+    return dealt_out(valid, "invoice_id").distinct()
 
 
 def invoice_status_history(*staged: DataFrame) -> DataFrame:
