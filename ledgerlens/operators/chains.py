@@ -75,9 +75,12 @@ def _jump(state: DataFrame) -> DataFrame:
 
 
 def _initial_state(snapshot: DataFrame) -> DataFrame:
+    """Every invoice with a pointer to its parent; those without one don't join, as all nulls would meet in one task."""
     nodes = snapshot.select(F.col("invoice_id").alias("node"), F.col("parent_invoice_id").alias("parent"))
     known = nodes.select(F.col("node").alias("known"))
-    linked = nodes.join(known, nodes["parent"] == known["known"], "left")
+    children = nodes.where("parent IS NOT NULL")
+    linked = children.join(known, children["parent"] == known["known"], "left")
+    linked = linked.unionByName(nodes.where("parent IS NULL").withColumn("known", F.lit(None).cast("long")))
     has_edge = F.col("known").isNotNull()
     return linked.select(
         "node",
@@ -120,7 +123,7 @@ def invoice_root_chain(snapshot: DataFrame) -> DataFrame:
     of the cycle and ``depth`` the links followed to first reach the cycle.
     """
     ensure_checkpoint_dir(snapshot.sparkSession)
-    snap = snapshot.select("invoice_id", "parent_invoice_id").where(F.col("invoice_id").isNotNull())
+    snap = snapshot.select("invoice_id", "parent_invoice_id").where(F.col("invoice_id").isNotNull()).checkpoint()
     state = _jump(_initial_state(snap).checkpoint())
     resolved = state.where("done").select(
         F.col("node").alias("invoice_id"), F.col("root").alias("root_id"), "depth", "broken", F.lit(False).alias("in_cycle")

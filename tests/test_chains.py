@@ -2,7 +2,7 @@
 
 import os
 
-from ledgerlens.operators.chains import invoice_root_chain
+from ledgerlens.operators.chains import _initial_state, invoice_root_chain
 from ledgerlens.operators.snapshot import invoice_current_snapshot
 from ledgerlens.operators.staging import stage_invoices
 from ledgerlens.sources import read_landing
@@ -52,3 +52,10 @@ def test_chains_on_odd_data(spark):
     parents = {r[0]: r[1] for r in snap.select("invoice_id", "parent_invoice_id").collect()}
     got = {r["invoice_id"]: (r["root_id"], r["depth"], r["broken"], r["in_cycle"]) for r in invoice_root_chain(snap).collect()}
     assert got == brute_force(parents)
+
+
+def test_invoices_without_a_parent_stay_out_of_the_join(spark):
+    """They are most invoices, and a join would send all of their nulls to one task."""
+    df = spark.createDataFrame(list(PARENTS.items()), "invoice_id long, parent_invoice_id long")
+    plan = _initial_state(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnotnull(parent_invoice_id" in plan.split("Join LeftOuter")[1]
