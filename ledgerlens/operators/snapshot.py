@@ -44,8 +44,7 @@ def latest_version_per_invoice(rows: DataFrame) -> DataFrame:
         latest.append(F.col("loaded_at").desc_nulls_last())
     order = Window.partitionBy("invoice_id").orderBy(*latest, F.xxhash64(*sorted(rows.columns)))
     return (
-        rows.where(F.col("invoice_id").isNotNull())
-        .repartition("invoice_id")
+        dealt_out(rows.where(F.col("invoice_id").isNotNull()), "invoice_id")
         .withColumn("version_rank", F.row_number().over(order))
         .where("version_rank = 1")
         .drop("version_rank")
