@@ -23,6 +23,7 @@ from ledgerlens.operators.dimensions import organization_dimension
 from ledgerlens.operators.monitor import ConfiguredMonitor, _breach
 from ledgerlens.operators.snapshot import with_load_columns
 from ledgerlens.schemas import DIM_ORGANIZATIONS, FCT_BALANCES, STAGED_INVOICE_COLUMNS, STG_INVOICES, STG_ORGANIZATIONS
+from ledgerlens.session import dealt_out
 
 DAY = dt.timedelta(days=1)
 
@@ -40,7 +41,7 @@ def invoice_versions(staged: DataFrame, feed_staged: DataFrame, first: dt.date,
     rows = rows.where("invoice_id is not null").withColumn("from_day", loaded).where(F.col("from_day") <= F.lit(last))
     order = [F.col(c).desc_nulls_last() for c in ("created_at_utc", "loaded_at", *STAGED_INVOICE_COLUMNS)]
     better = Window.partitionBy("invoice_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    held = rows.withColumn("until_day", F.min("from_day").over(better))
+    held = dealt_out(rows, "invoice_id").withColumn("until_day", F.min("from_day").over(better))
     return held.where("until_day is null or from_day < until_day").select(*STAGED_INVOICE_COLUMNS, "from_day", "until_day")
 
 
@@ -77,15 +78,17 @@ def balance_versions(versions: DataFrame) -> DataFrame:
         F.sum(sign * F.col("refunded")).alias("refunded"),
         F.sum(F.when(F.col("usd").isNotNull(), sign)).alias("amounts"),
     )
+    # An organization's days bound what is dealt to one task, however many invoices it has.
+    changes = dealt_out(changes, "organization_id")
     touched = F.array_sort(F.collect_set("day").over(Window.partitionBy("organization_id")))
+    per_date = Window.partitionBy("organization_id", "balance_date").orderBy("day")
+    upto = per_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {c: F.sum(c).over(upto).alias(c) for c in ("usd", *counted)}
+    sums = changes.select("organization_id", "balance_date", "day", *totals.values(), F.lead("day").over(per_date).alias("next_day"), touched.alias("touched"))
     spans = F.transform("touched", lambda d, i: F.struct(d.alias("from_day"), F.get("touched", i + 1).alias("until_day")))
-    spans = F.filter(spans, lambda s: s["from_day"] >= F.col("day"))
-    states = (
-        changes.withColumn("touched", touched)
-        .withColumn("span", F.explode(spans))
-        .groupBy("organization_id", "balance_date", "span.from_day", "span.until_day")
-        .agg(F.sum("usd").alias("usd"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counted])
-        .where("invoices > 0")
+    spans = F.filter(spans, lambda s: (s["from_day"] >= F.col("day")) & (F.col("next_day").isNull() | (s["from_day"] < F.col("next_day"))))
+    states = sums.where("invoices > 0").withColumn("span", F.explode(spans)).select(
+        "organization_id", "balance_date", "span.from_day", "span.until_day", "usd", *[F.coalesce(c, F.lit(0)).alias(c) for c in counted]
     )
     daily = states.select(
         "organization_id",

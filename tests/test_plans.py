@@ -60,7 +60,7 @@ def test_fact_uses_one_window_operator(spark):
     assert plan.count("Sort [") == 1
 
 
-@pytest.mark.parametrize("job", ["invoice_payment_matching", "payment_allocation", "time_to_payment", "monthly_organization_summary", "invoice_current_snapshot"])
+@pytest.mark.parametrize("job", ["invoice_payment_matching", "payment_allocation", "time_to_payment", "monthly_organization_summary", "monitor_history", "invoice_current_snapshot"])
 def test_rows_are_dealt_into_the_configured_number_of_parts(spark, sf001, monkeypatch, job):
     """Adaptive execution doesn't join the parts whose rows a task sorts and hashes."""
     if job == "monitor_history":
