@@ -118,24 +118,15 @@ def status_transition_counts(history: DataFrame) -> DataFrame:
 
 def time_to_payment(history: DataFrame) -> DataFrame:
     """Hours from an invoice's first event to its first paid event, for invoices first seen unpaid."""
-    w = Window.partitionBy("invoice_id")
     paid = F.col("invoice_status") == "paid"
-    rows = history.select(
-        "invoice_id",
-        "valid_from",
-        "invoice_status",
-        F.min("valid_from").over(w).alias("t0"),
-        F.min(F.when(paid, F.col("valid_from"))).over(w).alias("tp"),
-    )
-    at_start = F.col("valid_from") == F.col("t0")
-    per_invoice = rows.groupBy("invoice_id", "t0", "tp").agg(
-        F.min(F.when(at_start, F.col("invoice_status"))).alias("first_status"),
-        F.max(at_start & paid).alias("paid_at_start"),
+    first = F.min(F.struct("valid_from", F.col("invoice_status").isNull(), "invoice_status"))
+    per_invoice = history.groupBy("invoice_id").agg(
+        first.alias("first"), F.min(F.when(paid, F.col("valid_from"))).alias("tp")
     )
-    return per_invoice.where(F.col("tp").isNotNull() & ~F.col("paid_at_start")).select(
+    return per_invoice.where(F.col("tp") > F.col("first.valid_from")).select(
         "invoice_id",
-        "first_status",
-        ((ntz_micros("tp") - ntz_micros("t0")) / F.lit(3_600_000_000.0)).alias("hours"),
+        F.col("first.invoice_status").alias("first_status"),
+        ((ntz_micros("tp") - ntz_micros("first.valid_from")) / F.lit(3_600_000_000.0)).alias("hours"),
     )
 
 

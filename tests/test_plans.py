@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from ledgerlens import session
 from ledgerlens.plans import jobs
 
 SKIP = {"streaming_invoice_upsert", "streaming_daily_balances", "streaming_balance_alerts", "streaming_feed_quality"}
@@ -67,3 +68,20 @@ def test_rows_are_dealt_into_the_configured_number_of_parts(spark, sf001, monkey
         monkeypatch.setattr(jobs.replay, "monitor_history", lambda models, *_: models["fct__organizations_balance"])
     plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_parts_grow_with_the_files_behind_them(spark, monkeypatch, tmp_path):
+    path = str(tmp_path / "with space")
+    spark.range(20_000).repartition(3).write.parquet(path)
+    stored = spark.read.parquet(path)
+    size = session.input_bytes(stored.where("id > 5").selectExpr("id + 1 as id"))
+    assert size == sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path) if f.startswith("part-"))
+    assert session.dealt_out(stored, "id").rdd.getNumPartitions() == 8, "as configured"
+    monkeypatch.setattr(session, "PART_BYTES", size // 20)
+    assert session.dealt_out(stored, "id").rdd.getNumPartitions() in (20, 21)
+    assert session.dealt_out(spark.range(5), "id").rdd.getNumPartitions() == 8, "rows without files"
+
+
+def test_time_to_payment_sorts_once(spark, sf001):
+    plan = _plan(jobs.time_to_payment(spark, sf001)).split("== Initial Plan ==")[0]
+    assert plan.count("Sort [") == 1 and "Window [" not in plan
