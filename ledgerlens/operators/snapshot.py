@@ -12,8 +12,9 @@ once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,16 +34,21 @@ def with_load_columns(staged: DataFrame) -> DataFrame:
     return staged.select(*cols, loaded.alias("loaded_at"), batch.alias("batch_id"))
 
 
+def newest_first(columns: Iterable[str]) -> list[Column]:
+    """Sort keys that put the latest version of an invoice first, by event time, then load time.
+
+    A hash of all ``columns`` breaks exact ties the same way each time.
+    """
+    times = [c for c in ("created_at_utc", "loaded_at") if c in columns]
+    return [*[F.col(c).desc_nulls_last() for c in times], F.xxhash64(*sorted(columns))]
+
+
 def latest_version_per_invoice(rows: DataFrame) -> DataFrame:
     """One row per non-null invoice id: the latest version by event time, then load time.
 
-    Rows are dealt out by invoice id and sorted once; the first of each id
-    stays.  A hash of the whole row breaks exact ties the same way each time.
+    Rows are dealt out by invoice id and sorted once; the first of each id stays.
     """
-    latest = [F.col("created_at_utc").desc_nulls_last()]
-    if "loaded_at" in rows.columns:
-        latest.append(F.col("loaded_at").desc_nulls_last())
-    order = Window.partitionBy("invoice_id").orderBy(*latest, F.xxhash64(*sorted(rows.columns)))
+    order = Window.partitionBy("invoice_id").orderBy(*newest_first(rows.columns))
     return (
         dealt_out(rows.where(F.col("invoice_id").isNotNull()), "invoice_id")
         .withColumn("version_rank", F.row_number().over(order))

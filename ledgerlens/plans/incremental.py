@@ -26,13 +26,17 @@ of the whole, the next version is a whole one again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import signed_usd_amount, utc_day
 from ledgerlens.operators.balances import balances_from_activity, daily_activity
-from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, with_load_columns
+from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, newest_first, with_load_columns
 from ledgerlens.schemas import FACT_COLUMNS, USD
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import dealt_out, ensure_checkpoint_dir
 from ledgerlens.sources.store import TableStore
 
 DAY = ("organization_id", "balance_date")
@@ -49,6 +53,9 @@ STORED_FACT_COLUMNS = (*FACT_COLUMNS, AMOUNTS)
 #: Changes are folded into a whole version when they make up this share of its rows.
 FOLD_AT = 0.25
 
+#: Up to this many changed invoices are sent to every task, to find their other versions.
+LOOKED_UP = 100_000
+
 #: Row count and content hash of each batch; rows without a batch count as one batch, None.
 Batches = dict[int | None, tuple]
 
@@ -63,15 +70,51 @@ def _of(df: DataFrame, orgs: DataFrame, how: str) -> DataFrame:
     return df.join(keys, df["organization_id"].eqNullSafe(keys["touched_org"]), how).drop("touched_org")
 
 
-def daily_moves(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What a change of invoices from ``before`` to ``after`` adds to each organization's daily totals.
+def _versions(rows: DataFrame, old: bool, new: bool) -> DataFrame:
+    """What balances need of invoice versions, and which snapshots hold these."""
+    return rows.select(
+        "invoice_id", "organization_id", "created_at_utc", "loaded_at", "invoice_status",
+        signed_usd_amount().alias("signed_usd"), newest_first(SNAPSHOT_COLUMNS)[-1].alias("version_hash"),
+        F.lit(old).alias("old"), F.lit(new).alias("new"),
+    )
+
 
-    Both hold one row for each changed invoice.  The rows are checkpointed:
-    there are at most two for each change, and a refresh reads them twice.
+def daily_moves(
+    before: DataFrame | None, after: DataFrame | None, both: DataFrame | None = None, changes: DataFrame | None = None
+) -> DataFrame:
+    """What a change of invoices adds to each organization's daily totals.
+
+    ``before`` holds rows that only the old snapshot has, ``after`` those that
+    only the new one has, and ``both`` those in either.  The newest row of an
+    invoice counts in each; where it is the same, the invoice moves nothing.
+    ``changes`` mention all invoices that can have changed: a few are looked
+    up first, while many are found by the one shuffle and sort that all rows
+    go through.  The result is checkpointed, as a refresh reads it twice.
     """
-    removed = daily_activity(before).select(*DAY, *[(-F.col(c)).alias(c) for c in TOTALS])
-    ensure_checkpoint_dir(before.sparkSession)
-    return removed.unionByName(daily_activity(after).select(*DAY, *TOTALS)).checkpoint()
+    sides = [(before, True, False), (after, False, True), (both, True, True)]
+    rows = reduce(DataFrame.unionByName, [_versions(df, old, new) for df, old, new in sides if df is not None])
+    if changes is not None:
+        ids = changes.select("invoice_id")
+        if ids.limit(LOOKED_UP + 1).count() <= LOOKED_UP:
+            rows = rows.join(F.broadcast(ids), "invoice_id", "left_semi")
+    latest = [F.col("created_at_utc").desc_nulls_last(), F.col("loaded_at").desc_nulls_last(), "version_hash"]
+    upto = Window.partitionBy("invoice_id").orderBy(*latest).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def newest(side: str) -> Column:
+        return (F.col(side) & (F.count_if(side).over(upto) == 1)).cast("int")
+
+    moved = dealt_out(rows, "invoice_id").withColumn("sign", newest("new") - newest("old")).where("sign != 0")
+    status, signed = F.col("invoice_status"), F.col("signed_usd")
+    number = lambda which: F.sum(F.when(which, F.col("sign")).otherwise(0))
+    moves = moved.groupBy("organization_id", utc_day("created_at_utc").alias("balance_date")).agg(
+        F.sum(F.when(F.col("sign") > 0, signed).otherwise(-signed)).cast(USD).alias(TOTALS[0]),
+        F.sum("sign").alias(TOTALS[1]),
+        number(status == "paid").alias(TOTALS[2]),
+        number(status == "refunded").alias(TOTALS[3]),
+        number(signed.isNotNull()).alias(AMOUNTS),
+    )
+    ensure_checkpoint_dir(rows.sparkSession)
+    return moves.checkpoint()
 
 
 def refresh_fact(fact: DataFrame, moves: DataFrame) -> DataFrame:
@@ -82,14 +125,13 @@ def refresh_fact(fact: DataFrame, moves: DataFrame) -> DataFrame:
     """
     orgs = moves.select("organization_id").distinct()
     totals = (
-        _of(fact, orgs, "left_semi").select(*DAY, *TOTALS)
-        .unionByName(moves)
+        dealt_out(_of(fact, orgs, "left_semi").select(*DAY, *TOTALS).unionByName(moves), "organization_id")
         .groupBy(*DAY)
         .agg(*[F.sum(c).alias(c) for c in TOTALS])
         .where(F.col("daily_invoices_count") > 0)
     )
     change = F.when(F.col(AMOUNTS) > 0, F.col("daily_balance_change_usd")).cast(USD)
-    redone = balances_from_activity(totals.withColumn("daily_balance_change_usd", change), AMOUNTS)
+    redone = balances_from_activity(totals.withColumn("daily_balance_change_usd", change), AMOUNTS, dealt=True)
     return _of(fact.select(*STORED_FACT_COLUMNS), orgs, "left_anti").unionByName(redone)
 
 
@@ -131,19 +173,22 @@ def _snapshot_parts(store: TableStore, table: str, version: str) -> tuple[str, l
     return whole, [v for v in _recorded_versions(store, _changes(table), table) if whole < v <= version]
 
 
-def _snapshot_rows(store: TableStore, table: str, version: str) -> DataFrame:
-    """All stored rows of a snapshot version, among them the newest of each invoice."""
-    whole, changes = _snapshot_parts(store, table, version)
-    rows = store.read_version(table, whole)
-    for change in changes:
-        rows = rows.unionByName(store.read_version(_changes(table), change))
-    return rows
+def _stored_in(table: str, parts: tuple[str, list[str]]) -> list[tuple[str, str]]:
+    """Table and version of each part of a snapshot."""
+    whole, changes = parts
+    return [(table, whole), *[(_changes(table), change) for change in changes]]
+
+
+def _rows_of(store: TableStore, parts: Iterable[tuple[str, str]]) -> DataFrame | None:
+    rows = [store.read_version(*part) for part in parts]
+    return reduce(DataFrame.unionByName, rows) if rows else None
 
 
 def read_snapshot(store: TableStore, table: str, version: str) -> DataFrame:
     """The stored snapshot ``table`` as of ``version``, one row for each invoice."""
-    rows = _snapshot_rows(store, table, version)
-    return latest_version_per_invoice(rows).select(*SNAPSHOT_COLUMNS) if _snapshot_parts(store, table, version)[1] else rows
+    parts = _stored_in(table, _snapshot_parts(store, table, version))
+    rows = _rows_of(store, parts)
+    return latest_version_per_invoice(rows).select(*SNAPSHOT_COLUMNS) if len(parts) > 1 else rows
 
 
 def latest_snapshot_version(store: TableStore, table: str) -> str | None:
@@ -206,7 +251,7 @@ def apply_feed(store: TableStore, table: str, landing: DataFrame, feed: DataFram
     rows, again = feed.where(_within(changed)), changed & set(before)
     following = _next_version(store, table, max((b for b in after if b is not None), default=0))
     whole, stored = _snapshot_parts(store, table, version)
-    held = sum(store.read_version(_changes(table), v).count() for v in stored) + sum(after[b][0] for b in changed)
+    held = sum(store.read_version(_changes(table), v).count() for v in stored) + rows.select("invoice_id").distinct().count()
     if not again and held < FOLD_AT * store.read_version(table, whole).count():
         _store_rows(store, table, _changes(table), latest_version_per_invoice(rows), after, following)
         return read_snapshot(store, table, following)
@@ -239,8 +284,9 @@ def apply_feed_to_balances(
     fact = store.read_version(facts, applied)
     if applied != newest:
         changed = _within(_changed(_recorded(store, snapshots, applied), _recorded(store, snapshots, newest)))
-        old, new = _snapshot_rows(store, snapshots, applied), _snapshot_rows(store, snapshots, newest)
-        ids = old.where(changed).select("invoice_id").unionByName(new.where(changed).select("invoice_id"))
-        moves = daily_moves(versions_of(old, ids), versions_of(new, ids))
+        old, new = (_stored_in(snapshots, _snapshot_parts(store, snapshots, v)) for v in (applied, newest))
+        ids = _rows_of(store, {*old, *new}).where(changed)
+        sides = [p for p in old if p not in new], [p for p in new if p not in old], [p for p in old if p in new]
+        moves = daily_moves(*[_rows_of(store, side) for side in sides], changes=ids)
         fact = store.publish(refresh_fact(fact, moves), facts, version=newest)
     return fact.select(*FACT_COLUMNS)

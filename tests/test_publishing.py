@@ -35,6 +35,18 @@ def test_new_batches_are_merged_and_known_ones_skipped(spark):
     assert _same(after_three, merge_feed(with_load_columns(landing), feed, through_batch=3))
 
 
+def test_repeated_events_of_few_invoices_do_not_rewrite_the_snapshot(spark):
+    """The invoices are made up for the test."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="repeats-"))
+    day = "2024-01-{:02}T00:00:00Z".format
+    landing = stage_invoices(invoices_frame(spark, [invoice(i, i, "open", 10, 1, 1, day(1)) for i in range(8)]))
+    events = stage_invoices(invoices_frame(spark, [invoice(1, 1, "paid", 10, 1, 1, day(d)) for d in range(2, 9)]))
+    feed = events.withColumn("batch_id", F.lit(1).cast("long")).withColumn("loaded_at", F.lit("2024-02-01").cast("timestamp"))
+    merged = apply_feed(store, "snap", landing, feed)
+    assert len(store.versions("snap")) == len(store.versions("snap_changes")) == 1
+    assert _same(merged, merge_feed(with_load_columns(landing), feed))
+
+
 def test_balances_follow_the_feed_and_go_on_after_a_stop(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     store = TableStore(spark, tempfile.mkdtemp(prefix="balances-"))
