@@ -35,7 +35,7 @@ from pyspark.sql.types import StructType
 from ledgerlens.operators.quality import invoice_row_problems
 from ledgerlens.operators.snapshot import SNAPSHOT_COLUMNS, latest_version_per_invoice, with_load_columns
 from ledgerlens.operators.staging import stage_invoices
-from ledgerlens.plans.incremental import daily_moves, refresh_fact, stored_fact, versions_of
+from ledgerlens.plans.incremental import daily_moves, refresh_fact, stored_fact
 from ledgerlens.operators.staging import STAGED_INVOICES_SQL
 from ledgerlens.schemas import ACCEPTED_STATUSES, INVOICE_UPDATES_LANDING, INVOICES_LANDING
 from ledgerlens.session import checkpoint_root, ensure_checkpoint_dir, input_key
@@ -181,9 +181,7 @@ class FeedMaintainer(_EpochWriter):
         changes = latest_version_per_invoice(with_load_columns(stage_invoices(batch))).select(*SNAPSHOT_COLUMNS)
         changes = self.store.publish(changes, t.deltas, version=version_name(number))
         if self.with_balances:
-            old = versions_of(snapshot_rows(self.store, t, number - 1), changes)
-            new = latest_version_per_invoice(old.unionByName(changes)).select(*SNAPSHOT_COLUMNS)
-            moves = daily_moves(old, new)
+            moves = daily_moves(None, changes, snapshot_rows(self.store, t, number - 1), changes)
             fact = refresh_fact(self.previous(t.fact, number), moves)
             fact = self.store.publish(fact, t.fact, version=version_name(number))
             if self.with_alerts:

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.balances import daily_balances
@@ -14,6 +15,7 @@ from ledgerlens.operators.snapshot import (
     with_load_columns,
 )
 from ledgerlens.operators.staging import stage_invoices
+from ledgerlens.plans import incremental
 from ledgerlens.plans.incremental import daily_moves, refresh_fact, stored_fact, versions_of
 from ledgerlens.schemas import FACT_COLUMNS
 from ledgerlens.plans import jobs
@@ -71,6 +73,24 @@ def test_incremental_refresh_equals_full_rebuild(spark):
         assert _same(fact.select(*FACT_COLUMNS), daily_balances(merged))
 
 
+def test_late_events_move_nothing(spark):
+    """The invoices are made up for the test."""
+    rows = [invoice(i, i, "paid", 10, 1, 1, "2024-01-05T00:00:00Z") for i in (1, 2)]
+    late = [invoice(1, 1, "refunded", 10, 1, 1, "2024-01-01T00:00:00Z")]
+    snap, feed = (with_load_columns(stage_invoices(invoices_frame(spark, x))) for x in (rows, late))
+    assert daily_moves(None, feed, snap, feed).count() == 0
+
+
+@pytest.mark.parametrize("looked_up", [0, 100_000])
+def test_many_and_few_changes_move_the_same(spark, monkeypatch, looked_up):
+    monkeypatch.setattr(incremental, "LOOKED_UP", looked_up)
+    base, feed = _inputs(spark, "odd")
+    snap = latest_version_per_invoice(base).select(*SNAPSHOT_COLUMNS)
+    changes = latest_version_per_invoice(feed).select(*SNAPSHOT_COLUMNS)
+    fact = refresh_fact(stored_fact(snap), daily_moves(None, changes, snap, changes))
+    assert _same(fact, stored_fact(merge_feed(snap, feed)))
+
+
 def test_refresh_moves_an_invoice_between_organizations_and_days(spark):
     rows = [invoice(1, 1, "paid", 10, 1, 1, "2024-01-01T00:00:00Z"), invoice(2, 1, "paid", 5, 1, 1, "2024-01-02T00:00:00Z"),
             invoice(3, 2, "open", None, 1, None, "2024-01-01T00:00:00Z"), invoice(4, 2, "paid", None, 1, 1, "2024-01-01T00:00:00Z")]
