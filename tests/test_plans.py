@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ledgerlens import session
+from ledgerlens.operators import monitor
 from ledgerlens.plans import jobs
 
 SKIP = {"streaming_invoice_upsert", "streaming_daily_balances", "streaming_balance_alerts", "streaming_feed_quality"}
@@ -43,10 +44,12 @@ def test_digest_takes_top_k_without_sorting_all_breaches(spark):
     assert "rangepartitioning" not in plan
 
 
-def test_configured_monitors_limit_top_k_per_partition(spark):
+def test_configured_monitors_limit_top_k_per_partition(spark, monkeypatch):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    plan = _plan(jobs.run_configured_monitors(spark, data))
-    assert "WindowGroupLimit" in plan
+    found, table_digests = [], monitor._table_digests
+    monkeypatch.setattr(monitor, "_table_digests", lambda *args: found.append(table_digests(*args)) or found[-1])
+    jobs.run_configured_monitors(spark, data).collect()
+    assert found and all("WindowGroupLimit" in _plan(digests) for digests in found)
 
 
 def test_fact_uses_one_window_operator(spark):
