@@ -20,6 +20,7 @@ from ledgerlens.plans.incremental import daily_moves, refresh_fact, stored_fact,
 from ledgerlens.schemas import FACT_COLUMNS
 from ledgerlens.plans import jobs
 from ledgerlens.sources import default_store, read_landing
+from ledgerlens.streaming.feed import alert_rows
 from tests.helpers import invoice, invoices_frame
 
 
@@ -83,12 +84,18 @@ def test_late_events_move_nothing(spark):
 
 @pytest.mark.parametrize("looked_up", [0, 100_000])
 def test_many_and_few_changes_move_the_same(spark, monkeypatch, looked_up):
+    """The invoices are made up for the test."""
     monkeypatch.setattr(incremental, "LOOKED_UP", looked_up)
-    base, feed = _inputs(spark, "odd")
-    snap = latest_version_per_invoice(base).select(*SNAPSHOT_COLUMNS)
-    changes = latest_version_per_invoice(feed).select(*SNAPSHOT_COLUMNS)
-    fact = refresh_fact(stored_fact(snap), daily_moves(None, changes, snap, changes))
-    assert _same(fact, stored_fact(merge_feed(snap, feed)))
+    day = "2024-02-{:02}T00:00:00Z".format
+    rows = [invoice(i, i % 3, "paid", 10 + i, 1, 1, day(1 + i % 9)) for i in range(40)]
+    changed = [invoice(i, i % 2, "paid", 90 * i, 1, 1, day(i)) for i in range(1, 20, 3)] + [invoice(99, 7, "paid", 1, 1, 1, day(3))]
+    snap, feed = (
+        latest_version_per_invoice(with_load_columns(stage_invoices(invoices_frame(spark, x)))).select(*SNAPSHOT_COLUMNS)
+        for x in (rows, changed)
+    )
+    fact, rebuilt = refresh_fact(stored_fact(snap), daily_moves(None, feed, snap, feed)), stored_fact(merge_feed(snap, feed))
+    assert _same(fact, rebuilt)
+    assert _same(alert_rows(fact), alert_rows(rebuilt)) and alert_rows(fact).count() > 0
 
 
 def test_refresh_moves_an_invoice_between_organizations_and_days(spark):
