@@ -1,16 +1,16 @@
 """Compression of token ids by adaptive prediction and range coding.
 
-Ids are cut into blocks that are coded independently, many blocks side by side
-with numpy.  Each block starts with an empty model and learns while it is read:
+Ids are cut into blocks that are coded independently.  Each block starts with
+an empty model and learns while it is read:
 
 * order 2 and order 1 remember which id followed the last two ids, or the last
   one, and how often that held;
 * order 0 counts every id of the block, and keeps a share for new ones.
 
 The three are mixed by how reliable each has been so far, and the mixture
-drives the coder.  Within a block an id goes by its place among the block's
-distinct ids, in order of appearance.  The distinct ids themselves are coded
-before, by the ranges in which they fall.  Every block carries its number of
+drives the coder.  A block is cut into stretches that are coded side by side
+with numpy.  All of them teach the same model, so that each id is predicted
+from what the whole block has shown before.  Every block carries its number of
 ids and their CRC-32.
 """
 
@@ -21,295 +21,237 @@ import zlib
 
 import numpy as np
 
-BLOCK = 2048
-LANES = 2048
-#: Number of ids, their CRC-32, number of distinct ids, and 16-bit digits that these take.
-HEADER = struct.Struct("<IIHH")
+BLOCK = 1 << 21
+#: Ids in a stretch, which ends with up to eight bytes of its own.
+STRETCH = 512
+#: Number of ids, their CRC-32, and the largest of them.
+HEADER = struct.Struct("<III")
 
-_TOTAL = 28
-_SLOTS = BLOCK.bit_length() - 1
+_END = 1 << 19
+#: Bits in which order 1, order 2 and order 0 share the range, and the most in which order 0 divides its part.
+_MIX, _COUNTS = 10, 20
 _LEVELS = 8
-_U = np.uint64
-_TOP, _BOTTOM, _DIGIT, _TOP_SHIFT = _U(1 << 48), _U(1 << 32), _U(16), _U(48)
 #: How reliable a prediction is thought to be at first, by how often it has held (of 4096).
 _TRUST = np.array([0, 700, 1700, 2500, 3000, 3300, 3600, 3800], np.int64)
-_RANGES = 12
-#: Ranges of ids double in width; each is at least 256 wide.
-_LOW = np.array([0, *(256 << i for i in range(_RANGES - 1))], np.int64)
-_BITS = np.array([8, *range(8, 7 + _RANGES)], np.int64)
-_END = 256 << (_RANGES - 1)
-_BAND = np.repeat(np.arange(_RANGES, dtype=np.int8), 1 << _BITS)
-
-#: Steps between two sums of the order-0 counts.
-_GAP = 64
-
-
-class _NewIds:
-    """Distinct ids of ``n`` blocks: counts of the ranges in which they fell."""
-
-    def __init__(self, n: int):
-        self.lane = np.arange(n)
-        self.counts = np.ones((n, _RANGES), np.int64)
-        self.sums = self.counts.sum(axis=1)
+_U = np.uint64
+_DIGIT, _DIGIT_END = _U(32), _U(1 << 32)
+
+# What can happen to an id, as a number: how often the predictions of order 2 and order 1 have held (0 to 7 each),
+# and whether each holds now.
+_CASES = np.arange(4 * _LEVELS**2)
+_HELD2, _HELD1, _HIT2, _HIT1 = _CASES >> 5, _CASES >> 2 & 7, _CASES >> 1 & 1, _CASES & 1
+
+
+def _lesson(held: np.ndarray, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a prediction stays, and by how much its count then changes: one up, or down to half."""
+    return np.maximum(hit, held >= 2), np.where(hit, held < _LEVELS - 1, held // 2 - held)
+
+
+_LESSON1, _LESSON2 = _lesson(_HELD1, _HIT1), _lesson(_HELD2, _HIT2)
+
+
+class _Model:
+    """Shares of the next id in each stretch; ``largest`` is the largest id of the block."""
+
+    def __init__(self, stretches: int, ids: int, largest: int):
+        self.limit = largest + 1
+        self.bits = min(_COUNTS, self.limit.bit_length() + 4)
+        self.scale = self.bits + _MIX
+        self.counts = np.zeros(self.limit, np.int64)
+        # An entry is the id that followed, times 8, plus how often that has held.
+        self.after1 = np.zeros(self.limit, np.int64)
+        self.mask = (1 << min(17, ids.bit_length() + 1)) - 1
+        self.after2 = np.zeros(self.mask + 1, np.int64)
+        self.last1 = self.last2 = np.zeros(stretches, np.int64)
+        held2 = _TRUST[_HELD2] >> 8
+        held1 = (16 - held2) * _TRUST[_HELD1] >> 12
+        self.cases = np.where(_HIT2, held2, np.where(_HIT1, held1, 16 - held2 - held1)) >> (_HIT1 & _HIT2)
+        self.step = self.due = 0
+        self.seen: list[np.ndarray] = []
+        self.happened: list[np.ndarray] = []
+
+    def _refresh(self) -> None:
+        """Work out the shares for the next steps from everything seen so far."""
+        self.due += 1 + min(self.step // 2, 63)
+        if self.seen:
+            self.counts += np.bincount(np.concatenate(self.seen), minlength=self.limit)
+            self.cases += np.bincount(np.concatenate(self.happened), minlength=len(_CASES))
+            self.seen, self.happened = [], []
+        # All new ids together count as often as there are known ones; every id keeps a share of one at least.
+        known, total = max(int(np.count_nonzero(self.counts)), 1), int(self.counts.sum())
+        weights = self.counts * self.limit + known
+        self.sizes = weights * ((1 << self.bits) - self.limit) // ((total + known) * self.limit) + 1
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.owners = None
+        neither, one, two, both = self.cases.reshape(-1, 4).T
+        every = neither + one + two + both
+        part2 = (two + both) * ((1 << _MIX) - 4) // every + 1
+        part1 = one * ((1 << _MIX) - 4) // every + 1
+        self.end2, self.end1 = part2 << self.bits, part2 + part1 << self.bits
+        self.rest = (1 << _MIX) - part2 - part1
+        # By case: where a share begins, its size, and by how much the share within order 0 is widened.
+        zero = np.zeros_like(part2)
+        self.begin = np.stack([self.end1, self.end2, zero, zero], axis=1).reshape(-1)
+        self.size = np.stack([zero, part1 << self.bits, self.end2, self.end2], axis=1).reshape(-1)
+        self.widen = np.stack([self.rest, zero, zero, zero], axis=1).reshape(-1)
 
     def predict(self) -> None:
-        # Every id keeps a share of one at least.
-        rest = (1 << _TOTAL) - _END
-        self.each = ((self.counts * (rest // self.sums)[:, None]) >> _BITS) + 1
-        whole = self.each << _BITS
-        self.before = np.cumsum(whole, axis=1) - whole
+        """Look up the two predicted ids of each stretch."""
+        if self.step == self.due:
+            self._refresh()
+        self.step += 1
+        self.slot2 = (self.last2 * 0x9E3779B1 + self.last1 * 0x85EBCA6B >> 11) & self.mask
+        self.entry1, self.entry2 = self.after1[self.last1], self.after2[self.slot2]
+        self.held = (self.entry2 & 7) << 3 | self.entry1 & 7
 
     def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        band = _BAND[ids]
-        each = self.each[self.lane, band]
-        return self.before[self.lane, band] + (ids - _LOW[band]) * each, each
+        """Where the shares of ``ids`` begin, and how large they are."""
+        self.case = self.held << 2 | (self.entry2 >> 3 == ids) * 2 | (self.entry1 >> 3 == ids)
+        widen = self.widen[self.case]
+        return self.begin[self.case] + self.begins[ids] * widen, self.size[self.case] + self.sizes[ids] * widen
 
     def find(self, at: np.ndarray) -> np.ndarray:
-        band = (self.before <= at[:, None]).sum(axis=1) - 1
-        ids = _LOW[band] + (at - self.before[self.lane, band]) // self.each[self.lane, band]
-        return np.minimum(ids, _END - 1)  # only damaged blocks lead further
+        """The ids whose shares hold the points ``at``."""
+        if self.owners is None:
+            self.owners = np.repeat(np.arange(self.limit), self.sizes)
+        within = at - self.end1[self.held]
+        ids = self.owners.take((within / self.rest[self.held]).astype(np.int64), mode="clip")
+        for entry, predicted in ((self.entry1, within < 0), (self.entry2, at < self.end2[self.held])):
+            here = np.flatnonzero(predicted)
+            ids[here] = entry[here] >> 3
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
-        self.counts[self.lane, _BAND[ids]] += 1
-        self.sums += 1
-
-    def keep(self, n: int) -> None:
-        """Go on with the first ``n`` blocks only."""
-        self.lane, self.counts, self.sums = self.lane[:n], self.counts[:n], self.sums[:n]
-
-
-class _Places:
-    """Ids of ``n`` blocks by their places among the distinct ids; the first unused place stands for a new id."""
-
-    def __init__(self, n: int):
-        self.lane = np.arange(n)
-        self.next1, self.next2 = np.zeros(n << _SLOTS, np.int16), np.zeros(n << _SLOTS, np.int16)
-        self.held1, self.held2 = np.zeros(n << _SLOTS, np.int8), np.zeros(n << _SLOTS, np.int8)
-        self.trust1, self.trust2 = np.tile(_TRUST, n), np.tile(_TRUST, n)
-        self.counts = np.zeros((n, BLOCK), np.int16)
-        self.sums = np.full((n, BLOCK + 1), 1 << 30, np.int32)  # of the counts before each place
-        self.sums[:, 0] = 0
-        self.known = np.zeros(n, np.int64)
-        self.last1 = self.last2 = np.zeros(n, np.int64)
-        self.step = self.due = self.width = 0
-
-    def _sum(self) -> None:
-        """Add up the counts for the next steps; ids that first appear in these count a little already."""
-        gap = min(_GAP, 4 + self.step // 8)
-        self.due += gap
-        n, upto = len(self.lane), np.minimum(self.known + gap, BLOCK)
-        self.width = max(self.width, int(upto.max()))
-        weights = 4 * self.counts[:n, : self.width] + (np.arange(self.width) < upto[:, None])
-        np.cumsum(weights, axis=1, out=self.sums[:n, 1 : self.width + 1])
-        self.total = self.sums[:n, self.width].astype(np.int64)
-        self.root = self.lane * (BLOCK + 1)
-
-    def predict(self) -> None:
-        """Set the predicted places with their shares, and the share of one count in order 0."""
-        if self.step == self.due:
-            self._sum()
-        self.step += 1
-        mixed = self.last1 * 40503 + self.last2 * 60493
-        base = self.lane << _SLOTS
-        self.slot1 = base + self.last1
-        self.slot2 = base + ((mixed ^ (mixed >> 11)) & ((1 << _SLOTS) - 1))
-        self.place1, self.place2 = self.next1[self.slot1].astype(np.int64), self.next2[self.slot2].astype(np.int64)
-        self.times1, self.times2 = self.held1[self.slot1], self.held2[self.slot2]
-        self.level1, self.level2 = self.lane * _LEVELS + self.times1, self.lane * _LEVELS + self.times2
-        self.share2 = self.trust2[self.level2] << (_TOTAL - 12)
-        self.share1 = self.trust1[self.level1] * ((1 << _TOTAL) - self.share2) >> 12
-        self.rest = (1 << _TOTAL) - self.share1 - self.share2
-        # New ids have appeared ``known`` times, and count as often.
-        self.each = self.rest // (self.total + 4 * self.known + 1)
-
-    def span(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the shares of ``places`` begin, and how large they are."""
-        sums, at = self.sums.reshape(-1), self.root + places
-        new, begin = places == self.known, sums[at]
-        size = (sums[at + 1] - begin) * self.each
-        begin = np.where(new, self.total, begin) * self.each
-        size = np.where(new, self.rest - begin, size)
-        begin += self.share1 * (self.place1 < places) + self.share2 * (self.place2 < places)
-        return begin, size + self.share1 * (self.place1 == places) + self.share2 * (self.place2 == places)
-
-    def find(self, at: np.ndarray) -> np.ndarray:
-        """The places whose shares hold the points ``at``."""
-        found, plain = [], at
-        for place, share in ((self.place1, self.share1), (self.place2, self.share2)):
-            begin, size = self.span(place)
-            found.append((place, (begin <= at) & (at < begin + size)))
-            plain = plain - share * (begin + size <= at)
-        count, sums, node = plain // self.each, self.sums.reshape(-1), self.root.copy()
-        for i in range(self.width.bit_length() - 1, -1, -1):
-            further = np.minimum(node + (1 << i), self.root + BLOCK)
-            node = np.where(sums[further] <= count, further, node)
-        places = np.where(count >= self.total, self.known, np.minimum(node - self.root, self.known))
-        for place, here in found:
-            places = np.where(here, place, places)
-        return places
-
-    def learn(self, places: np.ndarray) -> None:
-        for following, held, trust, slot, level, times, predicted in (
-            (self.next1, self.held1, self.trust1, self.slot1, self.level1, self.times1, self.place1),
-            (self.next2, self.held2, self.trust2, self.slot2, self.level2, self.times2, self.place2),
+        first = ids << 3 | 1
+        for after, slot, entry, (stays, change) in (
+            (self.after1, self.last1, self.entry1, _LESSON1),
+            (self.after2, self.slot2, self.entry2, _LESSON2),
         ):
-            hit, old = predicted == places, trust[level]
-            trust[level] = old + ((hit * 3968 - old) >> 5) * (times > 0)
-            times = np.where(hit, np.minimum(times + 1, _LEVELS - 1), times >> 1)
-            following[slot] = np.where(times == 0, places, predicted)
-            held[slot] = np.maximum(times, 1)
-        new = places == self.known
-        self.counts[self.lane, places] += np.where(new, 1, 2).astype(np.int16)
-        self.known = self.known + new
-        self.last1, self.last2 = places, self.last1
-
-    def keep(self, n: int) -> None:
-        """Go on with the first ``n`` blocks only."""
-        self.lane, self.root, self.total, self.known = self.lane[:n], self.root[:n], self.total[:n], self.known[:n]
-        self.last1, self.last2 = self.last1[:n], self.last2[:n]
-
-
-def _shifted(low, width, digit):
-    """Call ``digit`` for the blocks whose next 16 bits are settled, until none is left."""
-    active = np.arange(len(low))
-    while True:
-        a, w = low[active], width[active]
-        settled = (a ^ (a + w)) < _TOP
-        narrow = ~settled & (w < _BOTTOM)
-        w = np.where(narrow, (~a + _U(1)) & (_BOTTOM - _U(1)), w)
-        move = settled | narrow
-        active = active[move]
-        if not len(active):
-            return
-        digit(active, a[move])
-        low[active], width[active] = a[move] << _DIGIT, w[move] << _DIGIT
-
-
-def _running(sizes: np.ndarray, step: int) -> int:
-    """How many blocks have a symbol at ``step``; longer blocks come first."""
-    return int(np.searchsorted(-sizes, -step, side="left"))
-
-
-def _write(model, symbols: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """Code the symbols of several blocks, which follow each other in ``symbols``."""
-    order = np.argsort(-sizes, kind="stable")
-    starts, sizes, n = (np.cumsum(sizes) - sizes)[order], sizes[order], len(sizes)
+            after[slot] = first + (entry + change[self.case] - first) * stays[self.case]
+        self.seen.append(ids)
+        self.happened.append(self.case)
+        self.last1, self.last2 = ids, self.last1
+
+
+def _shape(ids: int) -> tuple[int, int]:
+    """Number of stretches in a block of ``ids`` ids, and steps in each."""
+    stretches = -(-ids // STRETCH)
+    return stretches, -(-ids // stretches)
+
+
+class _Digits:
+    """32-bit digits of several numbers that grow side by side, kept in the order in which a reader needs them."""
+
+    def __init__(self, numbers: int, most: int):
+        self.every = np.arange(numbers)
+        self.values, self.used = np.empty(most * numbers, _U), 0
+        self.latest = np.zeros(numbers, np.int64)
+        self.owners: list[np.ndarray] = []
+
+    def append(self, numbers: np.ndarray, values: np.ndarray) -> None:
+        upto = self.used + len(numbers)
+        self.values[self.used : upto] = values
+        self.latest[numbers] = np.arange(self.used, upto)
+        self.owners.append(numbers)
+        self.used = upto
+
+    def carry(self, numbers: np.ndarray) -> None:
+        """Add one to the latest digits of ``numbers``."""
+        self.values[self.latest[numbers]] += _U(1)
+
+    def coded(self) -> bytes:
+        """All digits; a reader starts with two of each number, and takes the next whenever one was appended."""
+        owners = np.concatenate(self.owners)
+        order = np.argsort(owners, kind="stable")
+        values = self.values[order]
+        over = np.flatnonzero(values >= _DIGIT_END)
+        while len(over):
+            values[over] -= _DIGIT_END
+            values[over - 1] += _U(1)
+            over = over[values[over - 1] >= _DIGIT_END] - 1
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        sizes = np.bincount(owners)
+        starts = np.cumsum(sizes) - sizes
+        wanted = np.concatenate([starts, starts + 1, place[: -2 * len(sizes)] + 2])
+        return values[wanted].astype("<u4").tobytes()
+
+
+def _encode(ids: np.ndarray) -> bytes:
+    largest = int(ids.max())
+    if largest >= _END:
+        raise ValueError("token ids must be below 2**19")
+    n, steps = _shape(len(ids))
+    columns = np.zeros(n * steps, np.int64)
+    columns[: len(ids)] = ids
+    model, digits = _Model(n, len(ids), largest), _Digits(n, steps + 2)
+    scale = _U(model.scale)
     low, width = np.zeros(n, _U), np.full(n, (1 << 64) - 1, _U)
-    out, length = np.zeros((n, 2 * int(sizes[0]) + 8), "<u2"), np.zeros(n, np.int64)
-
-    def put(active, a):
-        out[active, length[active]] = (a >> _TOP_SHIFT).astype("<u2")
-        length[active] += 1
-
-    def finish(first, last):
-        for _ in range(4):
-            put(np.arange(first, last), low[first:last])
-            low[first:last] <<= _DIGIT
-
-    for step in range(int(sizes[0])):
-        running = _running(sizes, step)
-        if running < n:
-            finish(running, n)
-            n = running
-            model.keep(n)
-            low, width = low[:n], width[:n]
-        current = symbols[starts[:n] + step]
+    for current in np.ascontiguousarray(columns.reshape(n, steps).T):
         model.predict()
         begin, size = model.span(current)
-        width >>= _U(_TOTAL)
-        low += begin.astype(_U) * width
-        width *= size.astype(_U)
-        _shifted(low, width, put)
+        width >>= scale
+        added = begin.view(_U) * width
+        low += added
+        digits.carry(np.flatnonzero(low < added))
+        width *= size.view(_U)
+        narrow = np.flatnonzero(width < _DIGIT_END)
+        settled = low[narrow]
+        digits.append(narrow, settled >> _DIGIT)
+        low[narrow] = settled << _DIGIT
+        width[narrow] <<= _DIGIT
         model.learn(current)
-    finish(0, n)
-    coded = [b""] * len(order)
-    for row, i in enumerate(order.tolist()):
-        coded[i] = out[row, : length[row]].tobytes()
-    return coded
-
-
-def _read(model, coded: list[bytes], sizes: np.ndarray) -> list[np.ndarray]:
-    """The symbols of each block."""
-    order = np.argsort(-sizes, kind="stable")
-    sizes, n = sizes[order], len(sizes)
-    data = np.zeros((n, max(len(x) for x in coded) // 2 + 8), np.uint64)
-    for row, i in enumerate(order.tolist()):
-        digits = np.frombuffer(coded[i], "<u2")
-        data[row, : len(digits)] = digits
-    low, width = np.zeros(n, _U), np.full(n, (1 << 64) - 1, _U)
-    code, at = np.zeros(n, _U), np.full(n, 4)
-    for i in range(4):
-        code = (code << _DIGIT) | data[:, i]
-
-    def take(active, a):
-        code[active] = (code[active] << _DIGIT) | data[active, at[active]]
-        at[active] = np.minimum(at[active] + 1, data.shape[1] - 1)  # only damaged blocks lead further
-
-    table = np.zeros((int(sizes[0]), n), np.int64)
-    for step in range(len(table)):
-        running = _running(sizes, step)
-        if running < n:
-            n = running
-            model.keep(n)
-            low, width, code, at = low[:n], width[:n], code[:n], at[:n]
+    # One more digit within the range is enough; what follows it is zero.
+    last = low + (_DIGIT_END - _U(1))
+    digits.carry(np.flatnonzero(last < low))
+    digits.append(digits.every, last >> _DIGIT)
+    digits.append(digits.every, np.zeros(n, _U))
+    return HEADER.pack(len(ids), zlib.crc32(ids.astype("<u4").tobytes()), largest) + digits.coded()
+
+
+def _quotient(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a // b`` for quotients of up to 32 bits, by way of floating point, which is far faster."""
+    near = (a / b).astype(np.int64)
+    left = (a - near.view(_U) * b).view(np.int64)
+    return near + (left >= b.view(np.int64)) - (left < 0)
+
+
+def _decode(block: bytes) -> np.ndarray:
+    count, checksum, largest = HEADER.unpack_from(block)
+    n, steps = _shape(count)
+    digits = np.frombuffer(block, "<u4", offset=HEADER.size).astype(_U)
+    model = _Model(n, count, largest)
+    scale, last = _U(model.scale), (1 << model.scale) - 1
+    # ``ahead`` is how far the coded number lies above the start of the current range.
+    ahead, width, at = digits[:n] << _DIGIT | digits[n : 2 * n], np.full(n, (1 << 64) - 1, _U), 2 * n
+    columns = np.zeros((steps, n), "<u4")
+    for column in columns:
         model.predict()
-        width >>= _U(_TOTAL)
-        point = np.minimum((code - low) // np.maximum(width, _U(1)), _U((1 << _TOTAL) - 1)).astype(np.int64)
-        current = model.find(point)
+        width >>= scale
+        current = model.find(np.minimum(_quotient(ahead, width), last))
         begin, size = model.span(current)
-        low += begin.astype(_U) * width
-        width *= size.astype(_U)
-        _shifted(low, width, take)
+        ahead -= begin.view(_U) * width
+        width *= size.view(_U)
+        narrow = np.flatnonzero(width < _DIGIT_END)
+        following = digits[at : at + len(narrow)]
+        if len(following) < len(narrow):
+            break  # only damaged blocks lead further
+        ahead[narrow] = ahead[narrow] << _DIGIT | following
+        width[narrow] <<= _DIGIT
+        at += len(narrow)
         model.learn(current)
-        table[step, :n] = current
-    symbols = [table[:0, 0]] * len(order)
-    for row, i in enumerate(order.tolist()):
-        symbols[i] = table[: sizes[row], row]
-    return symbols
+        column[:] = current
+    ids = columns.T.reshape(-1)[:count]
+    if zlib.crc32(ids.tobytes()) != checksum:
+        raise ValueError("a block is damaged: its checksum doesn't match")
+    return ids
 
 
 def encode(ids: np.ndarray) -> list[bytes]:
     """Code ``ids`` (below 2**19) as blocks of ``BLOCK`` ids; the last may be shorter."""
-    blocks = []
-    for at in range(0, len(ids), BLOCK * LANES):
-        blocks += _encode(ids[at : at + BLOCK * LANES].astype(np.int64))
-    return blocks
-
-
-def _encode(ids: np.ndarray) -> list[bytes]:
-    if int(ids.max()) >= _END:
-        raise ValueError("token ids must be below 2**19")
-    block = np.arange(len(ids)) // BLOCK
-    _, first, which = np.unique(block * _END + ids, return_index=True, return_inverse=True)
-    appearance = np.argsort(first)
-    place = np.empty(len(first), np.int64)
-    place[appearance] = np.arange(len(first))
-    sizes, distinct = np.bincount(block), np.bincount(first // BLOCK)
-    places = place[which] - (np.cumsum(distinct) - distinct)[block]
-    new = _write(_NewIds(len(sizes)), ids[first[appearance]], distinct)
-    old = _write(_Places(len(sizes)), places, sizes)
-    blocks = []
-    for i, (a, b) in enumerate(zip(new, old, strict=True)):
-        own = ids[i * BLOCK : (i + 1) * BLOCK].astype("<u4")
-        blocks.append(HEADER.pack(len(own), zlib.crc32(own.tobytes()), distinct[i], len(a) // 2) + a + b)
-    return blocks
+    return [_encode(ids[at : at + BLOCK]) for at in range(0, len(ids), BLOCK)]
 
 
 def decode(blocks: list[bytes]) -> np.ndarray:
     """The ids of ``blocks``, in order; raises ``ValueError`` if a checksum doesn't match."""
-    parts = [_decode(blocks[i : i + LANES]) for i in range(0, len(blocks), LANES)]
-    return np.concatenate(parts) if parts else np.zeros(0, np.uint32)
-
-
-def _decode(blocks: list[bytes]) -> np.ndarray:
-    sizes, checksums, distinct, digits = np.array([HEADER.unpack_from(x) for x in blocks]).T
-    ends = HEADER.size + 2 * digits
-    new = _read(_NewIds(len(blocks)), [x[HEADER.size : end] for x, end in zip(blocks, ends, strict=True)], distinct)
-    old = _read(_Places(len(blocks)), [x[end:] for x, end in zip(blocks, ends, strict=True)], sizes)
-    parts = []
-    for i, (ids, places) in enumerate(zip(new, old, strict=True)):
-        part = ids[np.minimum(places, len(ids) - 1)].astype("<u4")
-        if zlib.crc32(part.tobytes()) != checksums[i]:
-            raise ValueError(f"block {i} is damaged: its checksum doesn't match")
-        parts.append(part)
-    return np.concatenate(parts)
+    return np.concatenate([np.zeros(0, "<u4"), *map(_decode, blocks)])

@@ -10,14 +10,15 @@ from __future__ import annotations
 import functools
 import os
 import re
-
-import numpy as np
+import string
+from array import array
 
 #: Latin letters of these code points are single, normalised letters to every tokenizer here.
 LAST_LATIN = "ɏ"
-CLOSING = frozenset(".,;:!?")
 #: A space between other white space (or at the end) joins it instead of the next word.
 JOINED_SPACE = re.compile(r"(?:^|\s) (?:\s|$)")
+#: What every such space looks like from its right; far quicker to search for.
+SPACE_BEFORE_SPACE = re.compile(r" (?:\s|$)")
 
 
 def _byte_alphabet() -> dict[int, str]:
@@ -48,38 +49,60 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.most = most
+        self.tokenize = self.tokenizer.model.tokenize
+        self.half = max(most // 2, 1)
+        self.earlier: dict[str, bytes] = {}
         self.alphabet = _byte_alphabet()
         self.lowers = self._whole("A") == self._whole("a")
         self.spaces = bool(self._whole(" "))
         self.space = self.alphabet[32] if self.spaces else ""
-        self.closing = {x: self._whole(x) for x in CLOSING}
+        self.line_end = self._whole("\n")
+        self.signs = functools.lru_cache(10_000)(self._whole)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, word: str, space: str) -> bytes | None:
+        """The ids of plain letters and the signs after them, or None if ``word`` has anything else."""
+        letters = word.rstrip(string.punctuation)
+        if not letters.isalpha() or not (letters.isascii() or max(letters) <= LAST_LATIN and "İ" not in letters):
+            return None
+        if letters != word:
+            known = self.get(letters) if space == self.space else None
+            return (known or self._letters(letters, space)) + self.signs(word[len(letters) :])
+        symbols = letters.lower() if self.lowers else letters
+        if not letters.isascii():
+            symbols = symbols.encode().decode("latin-1").translate(self.alphabet)
+        return array("I", [x.id for x in self.tokenize(space + symbols)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        if word.isalpha() and (word.isascii() or max(word) <= LAST_LATIN and "İ" not in word):
-            symbols = word.lower() if self.lowers else word
-            if not word.isascii():
-                symbols = symbols.encode().decode("latin-1").translate(self.alphabet)
-            ids = np.array([x.id for x in self.tokenizer.model.tokenize(self.space + symbols)], "<u4").tobytes()
-        elif len(word) > 1 and word[-1] in CLOSING and word[-2].isalpha() and word[-2] <= LAST_LATIN and word[-2] != "İ":
-            ids = self[word[:-1]] + self.closing[word[-1]]
-        else:
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = self._letters(word, self.space)
+        if ids is None:
+            ids = self._lines(word)
+        if ids is None:
             ids = self._whole(" " + word if self.spaces else word)
+        if len(self) >= self.half:
+            # Words that are still in use come back from here; the others are forgotten with the next half.
+            self.earlier = dict(self)
+            self.clear()
         self[word] = ids
         return ids
 
+    def _lines(self, word: str) -> bytes | None:
+        """The ids of two words with a line end between them, or None if ``word`` is anything else."""
+        last, _, first = word.partition("\n")
+        following = self._letters(first, "") if last and last[-1] <= LAST_LATIN and not last[-1].isspace() else None
+        return None if following is None else self[last] + self.line_end + following
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` without special tokens, as the library gives them."""
         if not self.spaces:
             if self.lowers:
                 text = text.encode().lower().decode()
             return b"".join(map(self.__getitem__, text.split(" ")))
-        if JOINED_SPACE.search(text):
+        if SPACE_BEFORE_SPACE.search(text) and JOINED_SPACE.search(text):
             return self._whole(text)
         first, *words = text.split(" ")
         return self._whole(first) + b"".join(map(self.__getitem__, words))

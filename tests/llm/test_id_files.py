@@ -31,6 +31,16 @@ def test_damage_is_noticed():
     assert len(range_coder.encode(np.tile(np.arange(8), 128))[0]) < 300, "repetition is learned"
 
 
+def test_a_block_learns_from_all_of_its_stretches():
+    # Made-up ids: few and frequent, many and rare, each followed by one of two.
+    draw = np.random.default_rng(7)
+    first = np.minimum(draw.zipf(1.3, 100_000), 20_000)
+    ids = np.stack([first, first * 2 + (draw.random(len(first)) < 0.1)], axis=1).reshape(-1)
+    blocks = range_coder.encode(ids)
+    assert (range_coder.decode(blocks) == ids).all()
+    assert sum(map(len, blocks)) * 8 / len(ids) < 5.5
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_give_the_ids_of_whole_texts(name):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, name))
