@@ -59,9 +59,9 @@ class _Model:
         self.scale = self.bits + _MIX
         self.counts = np.zeros(self.limit, np.int64)
         # An entry is the id that followed, times 8, plus how often that has held.
-        self.after1 = np.zeros(self.limit, np.int64)
+        self.after1 = np.zeros(self.limit, np.int32)
         self.mask = (1 << min(17, ids.bit_length() + 1)) - 1
-        self.after2 = np.zeros(self.mask + 1, np.int64)
+        self.after2 = np.zeros(self.mask + 1, np.int32)
         self.last1 = self.last2 = np.zeros(stretches, np.int64)
         held2 = _TRUST[_HELD2] >> 8
         held1 = (16 - held2) * _TRUST[_HELD1] >> 12
@@ -81,7 +81,8 @@ class _Model:
         known, total = max(int(np.count_nonzero(self.counts)), 1), int(self.counts.sum())
         weights = self.counts * self.limit + known
         self.sizes = weights * ((1 << self.bits) - self.limit) // ((total + known) * self.limit) + 1
-        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.begins = (np.cumsum(self.sizes) - self.sizes).astype(np.int32)
+        self.sizes = self.sizes.astype(np.int32)  # small tables stay in the processor's cache
         self.owners = None
         neither, one, two, both = self.cases.reshape(-1, 4).T
         every = neither + one + two + both
@@ -102,7 +103,7 @@ class _Model:
         self.step += 1
         self.slot2 = (self.last2 * 0x9E3779B1 + self.last1 * 0x85EBCA6B >> 11) & self.mask
         self.entry1, self.entry2 = self.after1[self.last1], self.after2[self.slot2]
-        self.held = (self.entry2 & 7) << 3 | self.entry1 & 7
+        self.held = ((self.entry2 & 7) << 3 | self.entry1 & 7).astype(np.int64)
 
     def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the shares of ``ids`` begin, and how large they are."""
@@ -113,9 +114,9 @@ class _Model:
     def find(self, at: np.ndarray) -> np.ndarray:
         """The ids whose shares hold the points ``at``."""
         if self.owners is None:
-            self.owners = np.repeat(np.arange(self.limit), self.sizes)
+            self.owners = np.repeat(np.arange(self.limit, dtype=np.int32), self.sizes)
         within = at - self.end1[self.held]
-        ids = self.owners.take((within / self.rest[self.held]).astype(np.int64), mode="clip")
+        ids = self.owners.take((within / self.rest[self.held]).astype(np.int64), mode="clip").astype(np.int64)
         for entry, predicted in ((self.entry1, within < 0), (self.entry2, at < self.end2[self.held])):
             here = np.flatnonzero(predicted)
             ids[here] = entry[here] >> 3
@@ -161,7 +162,7 @@ class _Digits:
 
     def coded(self) -> bytes:
         """All digits; a reader starts with two of each number, and takes the next whenever one was appended."""
-        owners = np.concatenate(self.owners)
+        owners = np.concatenate(self.owners).astype(np.int16)  # so that sorting takes one pass a byte
         order = np.argsort(owners, kind="stable")
         values = self.values[order]
         over = np.flatnonzero(values >= _DIGIT_END)
